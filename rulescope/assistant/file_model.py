@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rulescope.enrichment.inference import OUTCOME_TYPE, PROMPTS_PER_CALL, try_model
 from rulescope.functions import text
 from rulescope.functions.expressions import first_match
-from rulescope.operators.joins import join_lookup, task_count
+from rulescope.operators.joins import deal, join_large, join_lookup
 from rulescope.sources.document_store import DocumentStore
 from rulescope.storage.scratch import materialize
 
@@ -50,10 +50,10 @@ def answer_with_model(
         ]
         return pa.array(outcomes, pa.list_(OUTCOME_TYPE))
 
+    packs = _pack_questions(distinct, prompts_per_call)
+    calls = join_large(packs, store.read(distinct), ["document_number"])
     answers = (
-        _pack_questions(distinct, prompts_per_call)
-        .join(store.read(distinct), "document_number")
-        .repartition(task_count(questions.sparkSession), "document_number", "pack")
+        deal(calls, "document_number", "pack")
         .withColumn("outcome", consult.asNondeterministic()("content", "question"))
         .select("document_number", F.inline(F.arrays_zip("question", "outcome")))
         .withColumnRenamed("document_number", "doc_number")

@@ -12,7 +12,7 @@ from rulescope.functions import text
 from rulescope.functions.dates import WRITTEN_DATE, written_date
 from rulescope.functions.expressions import let
 from rulescope.functions.payloads import member_text, parse_payload
-from rulescope.operators.joins import join_lookup, task_count
+from rulescope.operators.joins import deal, join_lookup
 from rulescope.storage.scratch import materialize
 from rulescope.taxonomy import OTHER_TOPIC, TOPICS
 
@@ -53,9 +53,7 @@ class ModelEnricher:
         """
         key = F.coalesce(F.sha2("abstract", 256), F.lit("missing"))
         keyed = materialize(rows.withColumn("_text_key", key))
-        # Few bytes can mean much model time, so fix the task count instead of letting size set it.
-        abstracts = keyed.select("_text_key", "abstract").distinct()
-        abstracts = abstracts.repartition(task_count(rows.sparkSession), "_text_key")
+        abstracts = deal(keyed.select("_text_key", "abstract").distinct(), "_text_key")
         answers = self._interpret(self._ask(abstracts))
         return join_lookup(keyed, answers, ["_text_key"]).drop("_text_key")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rulescope.functions import text
 from rulescope.functions.dates import WRITTEN_DATE, written_date
-from rulescope.functions.expressions import let
+from rulescope.functions.expressions import constant, let
 from rulescope.operators.joins import join_lookup
 from rulescope.storage.scratch import materialize
 from rulescope.taxonomy import OTHER_TOPIC, TOPICS
@@ -72,17 +72,18 @@ class WordListClassifier:
             scored = rows.withColumn("_scores", self._score_inline(subject))
         # With a leading zero, the first highest score is 'other' exactly when nothing matched.
         scores = F.array_prepend(F.coalesce("_scores", F.array()), 0)
+        topics = constant([OTHER_TOPIC, *self._topics], "array<string>")
         winner = let(scores, lambda s: F.array_position(s, F.array_max(s)).cast("int"))
         return scored.select(
             *rows.columns,
-            F.element_at(F.lit([OTHER_TOPIC, *self._topics]), winner).alias("primary_topic"),
+            F.element_at(topics, winner).alias("primary_topic"),
             F.array_max(scores).alias("matched_terms"),
         )
 
     def _score_inline(self, subject: Column) -> Column:
         def terms_of(*topics: str) -> Column:
             terms = {row.term for row in self._inline_terms if row.topic in topics}
-            return F.lit(sorted(terms)).cast("array<string>")
+            return constant(sorted(terms), "array<string>")
 
         return let(
             F.array_intersect(text.tokens(subject), terms_of(*self._topics)),

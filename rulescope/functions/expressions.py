@@ -1,11 +1,17 @@
 """Small building blocks for composing column expressions."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A literal array or map. Spark folds it while planning; ``F.lit`` sends elements one by one."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` mentions it.
 
@@ -23,10 +29,9 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object) -> Colu
     return chain.otherwise(default)
 
 
-def translate(key: Column | str, mapping: Mapping[str, object]) -> Column:
+def translate(key: Column | str, mapping: Mapping[str, str]) -> Column:
     """The value that a literal mapping has for ``key``, null if it has none."""
-    entries = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
-    return F.try_element_at(entries, key)
+    return F.try_element_at(constant(dict(mapping), "map<string,string>"), key)
 
 
 def zero_if_null(count: Column | str) -> Column:

@@ -50,7 +50,7 @@ class TopicClassifier:
             vectorizer.write().overwrite().save(_model_path(warehouse, "vocabulary"))
             model.write().overwrite().save(_model_path(warehouse, "weights"))
         rows = [(position, *count) for position, count in enumerate(counts)]
-        warehouse.replace(CLASSIFIER_TOPICS, warehouse.from_rows(CLASSIFIER_TOPICS, rows))
+        warehouse.replace_with(CLASSIFIER_TOPICS, rows)
         return cls.load(warehouse)
 
     @classmethod

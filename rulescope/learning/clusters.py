@@ -28,7 +28,7 @@ def cluster_vectors(
         for cluster, (mean, size) in enumerate(zip(division.means, division.sizes, strict=True))
         if size
     ]
-    warehouse.replace(CLUSTER_CENTRES, warehouse.from_rows(CLUSTER_CENTRES, centres))
+    warehouse.replace_with(CLUSTER_CENTRES, centres)
     return kmeans.assign(usable, division.centres, division.means).select(
         "document_number", F.col("cell").alias("cluster"), "distance"
     )

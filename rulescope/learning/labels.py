@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulescope.operators.joins import join_large
 from rulescope.taxonomy import TOPICS
 
 
@@ -19,13 +20,13 @@ def agreed_labels(topic_labels: DataFrame) -> DataFrame:
 
 def with_labels(documents: DataFrame, topic_labels: DataFrame) -> DataFrame:
     """Add ``label``, null for a document whose labels are missing or in conflict."""
-    return documents.join(agreed_labels(topic_labels), "document_number", "left")
+    return join_large(documents, agreed_labels(topic_labels), ["document_number"], "left")
 
 
 def label_agreement(documents: DataFrame, topic_labels: DataFrame) -> DataFrame:
     """The confusion matrix of label and topic. On its diagonal the shares are recall and precision."""
     matrix = (
-        documents.join(agreed_labels(topic_labels), "document_number")
+        join_large(documents, agreed_labels(topic_labels), ["document_number"])
         .groupBy("label", "primary_topic")
         .agg(F.count("*").alias("document_count"))
     )

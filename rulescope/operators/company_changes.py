@@ -52,7 +52,7 @@ def apply_ticker_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
     tickers = latest.select("company_id", "change_id", "value")
     ticker = F.when(F.col("change_id").isNull(), F.col("primary_ticker")).otherwise(F.col("value"))
     return (
-        companies.join(tickers, "company_id", "left")
+        join_lookup(companies, tickers, ["company_id"], "left")
         .withColumn("primary_ticker", ticker)
         .select(*companies.columns)
     )

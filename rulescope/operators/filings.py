@@ -15,7 +15,8 @@ from rulescope.functions.expressions import zero_if_null
 from rulescope.operators.exposure import CATEGORY, headings
 from rulescope.operators.joins import fan_out, join_lookup
 from rulescope.operators.spans import Span, totals_by_day
-from rulescope.storage.tables import LISTED_REPORTS, RELATED_FILINGS
+from rulescope.storage.tables import LISTED_MEMBERS, LISTED_REPORTS, RELATED_FILINGS
+from rulescope.storage.warehouse import Warehouse
 from rulescope.taxonomy import RELATED_FORMS
 
 CIK_LENGTH = 10
@@ -48,6 +49,11 @@ class Market:
     window: FilingWindow = FilingWindow()
     forms: Sequence[str] = RELATED_FORMS
 
+    @classmethod
+    def read(cls, warehouse: Warehouse) -> "Market":
+        """The listed members and their reports, as the last build or refresh stored them."""
+        return cls(warehouse.read(LISTED_MEMBERS), warehouse.read(LISTED_REPORTS))
+
     def listed_reports(self) -> DataFrame:
         """The part of the filing index that can be related to some regulation."""
         filers = self.members.select(F.col("cik").alias("_filer")).distinct()

@@ -1,13 +1,13 @@
 """Industry groups, their regulatory categories and the companies in them."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import first_match
+from rulescope.operators.joins import join_large, join_lookup
 from rulescope.storage.tables import LISTED_MEMBERS
 from rulescope.taxonomy import CATEGORY_SUBSTRINGS, INDUSTRY_RELATIONSHIP, OTHER_CATEGORY
 
@@ -17,9 +17,9 @@ CategoryRules = Mapping[str, Sequence[str]]
 def industry_category(group: Column | str, rules: CategoryRules = CATEGORY_SUBSTRINGS) -> Column:
     """The first category with a substring in the lower-cased group name, else 'Other'."""
     name = F.lower(group)
+    patterns = {category: "|".join(map(re.escape, parts)) for category, parts in rules.items()}
     return first_match(
-        [(reduce(or_, map(name.contains, parts)), category) for category, parts in rules.items()],
-        OTHER_CATEGORY,
+        [(name.rlike(pattern), category) for category, pattern in patterns.items()], OTHER_CATEGORY
     )
 
 
@@ -41,11 +41,16 @@ def listed_only(companies: DataFrame) -> DataFrame:
     return companies.where(F.col("primary_ticker").isNotNull())
 
 
-def count_companies(memberships: DataFrame, rules: CategoryRules = CATEGORY_SUBSTRINGS) -> DataFrame:
-    """The industry table: each regulated group and its distinct companies, listed or not."""
+def count_companies(
+    memberships: DataFrame, rules: CategoryRules = CATEGORY_SUBSTRINGS, within: Sequence[str] = ()
+) -> DataFrame:
+    """The industry table: each regulated group and its distinct companies, listed or not.
+
+    ``within`` names further columns to count by.
+    """
     return (
         regulated(memberships, rules)
-        .groupBy("regulatory_category", "sec_industry_group")
+        .groupBy(*within, "regulatory_category", "sec_industry_group")
         .agg(F.count_distinct("company_id").alias("company_count"))
     )
 
@@ -59,7 +64,8 @@ def listed_members(
     company half of all exposure. Repeats stay, because they repeat in the exposure too.
     """
     memberships = regulated(industry_rows(characteristics), rules)
-    return memberships.join(listed_only(companies), "company_id").select(*LISTED_MEMBERS.columns)
+    members = join_lookup(memberships, listed_only(companies), ["company_id"])
+    return members.select(*LISTED_MEMBERS.columns)
 
 
 def all_members(
@@ -73,7 +79,8 @@ def all_members(
         .agg(F.count("*").alias("membership_rows"))
     )
     listing = F.when(F.col("primary_ticker").isNull(), "unlisted").otherwise("listed")
-    return memberships.join(companies.withColumn("listing", listing), "company_id", "left").select(
+    known = companies.withColumn("listing", listing)
+    return join_large(memberships, known, ["company_id"], "left").select(
         *memberships.columns,
         F.coalesce("listing", F.lit("unknown")).alias("listing"),
         "company_name",

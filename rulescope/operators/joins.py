@@ -36,6 +36,15 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def deal(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows evenly over all tasks by a hash of ``columns``, by default of all.
+
+    For rows that are small but cause much work, such as a download or a model call. Adaptive
+    execution would judge them by their bytes and merge them into a few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*(columns or rows.columns)))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -50,6 +59,17 @@ def join_lookup(
     return salted_join(rows, lookup, on, how)
 
 
+def join_large(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join of two tables that both grow with the data.
+
+    Spark sizes rows unpacked from pages or files by their compressed source, and would broadcast
+    them on that estimate. The hint rules this out; adaptive execution still splits skewed keys.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that splits each key holding more than one task's share of ``rows``.
 
@@ -71,7 +91,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     right = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_large(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -81,8 +101,7 @@ def fan_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     to partition by. So the rows are dealt evenly over all tasks, and sorted by the first key and
     then by their own columns. The result inherits that order and is never shuffled or sorted.
     """
-    dealt = rows.repartition(task_count(rows.sparkSession), *rows.columns)
-    return join_lookup(dealt.sortWithinPartitions(on[0], *rows.columns), lookup, on)
+    return join_lookup(deal(rows).sortWithinPartitions(on[0], *rows.columns), lookup, on)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -79,13 +79,13 @@ def build_company_tables(
     members = warehouse.replace(tables.LISTED_MEMBERS, members)
     warehouse.replace(tables.EXPOSURE, link_companies(documents, members))
     warehouse.replace(tables.LISTED_REPORTS, Market(members, data.reports).listed_reports())
-    market = stored_market(warehouse)
+    market = Market.read(warehouse)
     warehouse.replace(tables.RELATED_FILINGS, link_filings(documents, market))
     return warehouse.replace(tables.ENRICHED, with_market_impact(documents, market))
 
 
 def refresh_companies(
-    warehouse: Warehouse, delivered: CompanyData, changes: DataFrame
+    warehouse: Warehouse, delivered: CompanyData, changes: DataFrame | None
 ) -> DataFrame:
     """The daily refresh: store the company data with its changes, and renew what depends on it.
 
@@ -93,6 +93,9 @@ def refresh_companies(
     previous copies with the day's changes. That keeps a late, older change from undoing a newer
     one, and lets a stopped refresh be run again.
     """
+    documents = warehouse.read(tables.DOCUMENTS)
+    if changes is None:
+        changes = warehouse.empty(tables.COMPANY_CHANGES)
     companies = apply_ticker_changes(delivered.companies, changes)
     characteristics = apply_industry_changes(delivered.characteristics, changes)
     changed = CompanyData(
@@ -100,12 +103,7 @@ def refresh_companies(
         warehouse.replace(tables.CURRENT_CHARACTERISTICS, characteristics),
         delivered.reports,
     )
-    return build_company_tables(warehouse, warehouse.read(tables.DOCUMENTS), changed)
-
-
-def stored_market(warehouse: Warehouse) -> Market:
-    """The listed members and their reports as the last build or refresh stored them."""
-    return Market(warehouse.read(tables.LISTED_MEMBERS), warehouse.read(tables.LISTED_REPORTS))
+    return build_company_tables(warehouse, documents, changed)
 
 
 def count_rows(warehouse: Warehouse, *stored: tables.Table) -> DataFrame:

@@ -16,14 +16,14 @@ from rulescope.streaming.feed import Feed
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land each arriving response exactly once, and show where it went."""
     warehouse = Warehouse.scratch(spark)
-    layers.keep_landing(warehouse, Feed.of_table(spark, folder, tables.LANDING)).awaitTermination()
+    layers.keep_landing(warehouse, _feed(spark, folder, tables.LANDING)).awaitTermination()
     stored = Load(warehouse.read(tables.LANDING), warehouse.read(tables.QUARANTINE))
     return stored.receipts().drop("result_count")
 
 
 def stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table, kept by enriching only newly landed rows."""
-    warehouse, pages = Warehouse.scratch(spark), Feed.of_table(spark, folder, tables.LANDING)
+    warehouse, pages = Warehouse.scratch(spark), _feed(spark, folder, tables.LANDING)
     layers.keep_silver(warehouse, pages, Lineage(spark, folder).enricher).awaitTermination()
     return warehouse.read(tables.SILVER).drop("agencies_json")
 
@@ -63,7 +63,7 @@ def stream_industry_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The industry table, kept current from the stream of company changes."""
     warehouse = Warehouse.scratch(spark)
     characteristics = Inputs(spark, folder).read(tables.COMPANY_CHARACTERISTICS)
-    changes = Feed.of_table(spark, folder, tables.COMPANY_CHANGES)
+    changes = _feed(spark, folder, tables.COMPANY_CHANGES)
     companies.keep_industries(warehouse, changes, characteristics).awaitTermination()
     return warehouse.read(tables.INDUSTRIES)
 
@@ -71,13 +71,17 @@ def stream_industry_reference(spark: SparkSession, folder: str) -> DataFrame:
 def stream_filing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each regulation's count of related filings, kept current as filings arrive."""
     lineage, warehouse = Lineage(spark, folder), Warehouse.scratch(spark)
-    reports = Feed.of_table(spark, folder, tables.REPORT_INDEX)
+    reports = _feed(spark, folder, tables.REPORT_INDEX)
     companies.keep_filing_counts(warehouse, reports, lineage.members).awaitTermination()
     return companies.filing_counts_of(warehouse, lineage.documents)
 
 
+def _feed(spark: SparkSession, folder: str, table: tables.Table) -> Feed:
+    return Feed.of_input(Inputs(spark, folder), table)
+
+
 def _silver_feed(spark: SparkSession, folder: str) -> Feed:
-    pages = Feed.of_table(spark, folder, tables.LANDING)
+    pages = _feed(spark, folder, tables.LANDING)
     return layers.enriched_feed(pages, Lineage(spark, folder).enricher)
 
 

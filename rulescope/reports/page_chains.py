@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import first_match, let
 from rulescope.functions.payloads import member_string, parse_payload, results
+from rulescope.operators.joins import join_large, join_lookup
 from rulescope.storage.scratch import materialize, materialize_with
 
 
@@ -34,7 +35,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """For each page that nothing links to: whether its chain is complete, broken or a loop."""
     links = materialize(links)
     targets = links.select(F.col("page").alias("link"), F.lit(True).alias("continues"))
-    pages = materialize(links.join(targets, "link", "left"))
+    pages = materialize(join_large(links, targets, ["link"], "left"))
     loops = _loop_pages(pages.where("continues"))
 
     status = first_match(
@@ -46,7 +47,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         None,
     )
     # A page that ends a walk knows its outcome. Any other has visited itself and points onward.
-    walks = pages.join(loops, "page", "left").select(
+    walks = join_large(pages, loops, ["page"], "left").select(
         "page",
         F.col("link").alias("ahead"),
         status.alias("status"),
@@ -54,16 +55,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
         F.coalesce("closes_loop", "page").alias("last_page"),
     )
     linked_to = links.select(F.col("link").alias("page")).distinct()
-    return (
-        _finish_walks(walks)
-        .join(linked_to, "page", "left_anti")
-        .select(
-            F.col("page").alias("first_page"),
-            "status",
-            "page_count",
-            "last_page",
-            F.when(F.col("status") == "broken", F.col("ahead")).alias("resume_url"),
-        )
+    return join_large(_finish_walks(walks), linked_to, ["page"], "left_anti").select(
+        F.col("page").alias("first_page"),
+        "status",
+        "page_count",
+        "last_page",
+        F.when(F.col("status") == "broken", F.col("ahead")).alias("resume_url"),
     )
 
 
@@ -74,7 +71,7 @@ def _finish_walks(walks: DataFrame) -> DataFrame:
     finished = latest.where(F.isnotnull("status"))
     while seen["unfinished"]:
         open_walks = latest.where(F.isnull("status"))
-        extended = open_walks.join(_as_next(finished.unionByName(open_walks)), "ahead").select(
+        extended = _with_next(open_walks, finished.unionByName(open_walks)).select(
             "page",
             "next.ahead",
             "next.status",
@@ -96,8 +93,8 @@ def _loop_pages(linked: DataFrame) -> DataFrame:
     pages_before = None
     while True:
         targets = state.select(F.col("ahead").alias("page")).distinct()
-        pointed_at = state.join(targets, "page", "left_semi")
-        doubled = pointed_at.join(_as_next(state.select("page", "ahead", "loop")), "ahead").select(
+        pointed_at = join_large(state, targets, ["page"], "left_semi")
+        doubled = _with_next(pointed_at, state.select("page", "ahead", "loop")).select(
             "page",
             "link",
             "next.ahead",
@@ -109,12 +106,12 @@ def _loop_pages(linked: DataFrame) -> DataFrame:
             break
         pages_before = seen["pages"]
     lengths = state.groupBy("loop").agg(F.count("*").alias("loop_length"))
-    return state.join(lengths, "loop").select(
+    return join_lookup(state, lengths, ["loop"]).select(
         F.col("link").alias("page"), F.col("page").alias("closes_loop"), "loop_length"
     )
 
 
-def _as_next(rows: DataFrame) -> DataFrame:
-    """The rows as ``next`` structs, keyed for a join by the pointer that leads to them."""
-    details = F.struct(*rows.drop("page").columns)
-    return rows.select(F.col("page").alias("ahead"), details.alias("next"))
+def _with_next(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the row of ``pages`` that each row points to, as the struct ``next``."""
+    pointed_at = pages.select(F.col("page").alias("ahead"), F.struct("*").alias("next"))
+    return join_large(rows, pointed_at, ["ahead"])

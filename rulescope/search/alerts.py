@@ -5,23 +5,31 @@ from pyspark.sql import functions as F
 
 from rulescope.functions import text
 from rulescope.operators.joins import join_lookup
-from rulescope.search.filters import ATTRIBUTES, passes
-from rulescope.search.keyword import request_terms
+from rulescope.search.filters import ATTRIBUTES, FILTERS, passes
 
 
 def match_requests(silver: DataFrame, requests: DataFrame) -> DataFrame:
-    """An alert for each request and document with a version that has all its terms and passes it."""
-    tokens = silver.where(F.col("document_number").isNotNull()).select(
-        "document_number", "_ingested_at", *ATTRIBUTES, F.md5("abstract").alias("wording"), "abstract"
+    """An alert for each request and document with a version that passes it and has all its terms.
+
+    A match needs every term, so a request is looked up by just one: its longest, as the likeliest
+    to be rare. The other terms and the filters are then checked inside the row.
+    """
+    by_length = F.transform("wanted", lambda term: F.struct(F.length(term), term.alias("term")))
+    watches = requests.withColumn("wanted", text.distinct_tokens("query_text")).select(
+        "request_id",
+        "wanted",
+        F.array_max(by_length)["term"].alias("term"),
+        F.struct(*FILTERS).alias("filters"),
     )
-    tokens = tokens.withColumn("term", F.explode(text.distinct_tokens("abstract"))).drop("abstract")
-    wordings = (
-        join_lookup(tokens, request_terms(requests), ["term"])
-        .where(passes(F.col("filters")))
-        .groupBy("request_id", "document_number", "wording", "term_total")
-        .agg(F.count_distinct("term").alias("held"), F.min("_ingested_at").alias("first_ingested_at"))
+    versions = silver.where(F.isnotnull("document_number")).select(
+        "document_number",
+        F.col("_ingested_at").alias("first_ingested_at"),
+        *ATTRIBUTES,
+        text.distinct_tokens("abstract").alias("held"),
     )
-    return earliest_alerts(wordings.where(F.col("held") == F.col("term_total")))
+    likely = join_lookup(versions.withColumn("term", F.explode_outer("held")), watches, ["term"])
+    has_all = F.size(F.array_except("wanted", "held")) == 0
+    return earliest_alerts(likely.where(passes(F.col("filters")) & has_all))
 
 
 def earliest_alerts(alerts: DataFrame) -> DataFrame:

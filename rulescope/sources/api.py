@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlencode
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rulescope.functions.payloads import parse_payload, results
 from rulescope.operators.bronze import parse_documents
-from rulescope.operators.joins import task_count
+from rulescope.operators.joins import deal, join_large
 from rulescope.sources.fetching import Fetcher, FetchError, fetch_body
 from rulescope.sources.landing import load_time, new_load
 from rulescope.storage.scratch import materialize, materialize_with
@@ -73,7 +73,7 @@ def fetch_listing(
         numbers = spark.range(first, min(first + pages_per_load, page_count + 1))
         urls = numbers.select(F.concat(F.lit(listing.url_prefix), "id").alias("_source_file"))
         pages, seen = materialize_with(
-            _fetch(urls.join(landed, "_source_file", "left_anti"), fetcher),
+            _fetch(join_large(urls, landed, ["_source_file"], "left_anti"), fetcher),
             asked=F.count("*"),
             good=F.count_if("is_page"),
         )
@@ -98,17 +98,16 @@ def listed_documents(pages: DataFrame) -> DataFrame:
 
 
 def _fetch(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
-    def text_or_none(url: str) -> str | None:
-        try:
-            return fetch_body(fetcher, url).decode()
-        except (FetchError, OSError, UnicodeDecodeError):
-            return None
-
-    @F.arrow_udf("string")
-    def fetch(batch: pa.Array) -> pa.Array:
-        return pa.array([text_or_none(url) for url in batch.to_pylist()], pa.string())
-
-    dealt = urls.repartition(task_count(urls.sparkSession), "_source_file")
-    return dealt.select(
-        fetch.asNondeterministic()("_source_file").alias("raw_json"), load_time(), "_source_file"
-    ).withColumn("is_page", F.isnotnull(results(parse_payload("raw_json"))))
+    """Landing rows for the URLs, with whether each ``is_page``. A failure leaves a null payload."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for url in (url for batch in batches for url in batch["_source_file"].to_pylist()):
+            try:
+                page = fetch_body(fetcher, url).decode()
+            except (FetchError, OSError, UnicodeDecodeError):
+                page = None
+            yield pa.record_batch({"raw_json": pa.array([page], "string"), "_source_file": [url]})
+
+    pages = deal(urls).mapInArrow(fetch, "raw_json string, _source_file string")
+    is_page = F.isnotnull(results(parse_payload("raw_json")))
+    return pages.select("*", load_time(), is_page.alias("is_page"))

@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescope.operators.joins import join_lookup, spread_scan, task_count
+from rulescope.operators.joins import deal, join_large, join_lookup, spread_scan, task_count
 from rulescope.storage import files
 from rulescope.storage.tables import STORED_FILES
 from rulescope.storage.warehouse import Warehouse
 
 FILE_ENDING = ".pdf"
 
+_WAVES = 2
 _BATCH_BYTES = 32 * 1024 * 1024
 
 
@@ -54,12 +55,14 @@ class FolderStore:
         """Every stored document. Files are opened only if the caller goes on to use ``content``."""
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{FILE_ENDING}")
         named = reader.load(self.folder).withColumn("file_name", F.substring_index("path", "/", -1))
-        return _stored_documents(named.withColumnRenamed("length", "size_bytes"))
+        documents = _stored_documents(named.withColumnRenamed("length", "size_bytes"))
+        # Spark would start a task for every few dozen files, however small they are.
+        return documents.coalesce(_WAVES * task_count(self.spark))
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """The ``content`` of the wanted documents. No other file is opened."""
         names = _only(self.scan().select("document_number", "file_name"), wanted)
-        return names.repartition(task_count(self.spark), "file_name").mapInArrow(
+        return deal(names).mapInArrow(
             partial(_read_files, self.location), "document_number string, content binary"
         )
 
@@ -75,8 +78,8 @@ def digests(store: DocumentStore) -> DataFrame:
 def write_listing(warehouse: Warehouse, store: DocumentStore, bronze: DataFrame) -> DataFrame:
     """Store and return the directory listing: the ``digests``, and whether each document landed."""
     known = bronze.select("document_number").distinct().withColumn("is_known", F.lit(True))
-    listing = digests(store).join(known, "document_number", "left").fillna({"is_known": False})
-    return warehouse.replace(STORED_FILES, listing)
+    listing = join_large(digests(store), known, ["document_number"], "left")
+    return warehouse.replace(STORED_FILES, listing.fillna({"is_known": False}))
 
 
 def _stored_documents(all_files: DataFrame) -> DataFrame:

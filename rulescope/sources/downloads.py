@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import first_match
-from rulescope.operators.joins import stack, task_count
+from rulescope.operators.joins import deal, join_large, stack
 from rulescope.sources.document_store import FILE_ENDING, FolderStore, digests
 from rulescope.sources.fetching import Fetcher, fetch_body
 from rulescope.storage import files
@@ -42,17 +42,12 @@ def sync_files(
         None,
     )
     # Decided before the first download, so that a retried task sees the store as it was.
+    urls = documents.select("document_number", "pdf_url")
     planned = materialize(
-        documents.select("document_number", "pdf_url")
-        .join(digests(store), "document_number", "left")
-        .withColumn("status", status)
-    )
-    fetched = (
-        planned.where(F.isnull("status"))
-        .select("document_number", "pdf_url")
-        .repartition(task_count(store.spark), "document_number")
-        .mapInArrow(partial(_download, store.location, fetcher), DOWNLOAD_STATUS.ddl)
+        join_large(urls, digests(store), ["document_number"], "left").withColumn("status", status)
     )
+    missing = deal(planned.where(F.isnull("status")).select("document_number", "pdf_url"))
+    fetched = missing.mapInArrow(partial(_download, store.location, fetcher), DOWNLOAD_STATUS.ddl)
     return warehouse.replace(DOWNLOAD_STATUS, stack(fetched, planned.where(F.isnotnull("status"))))
 
 

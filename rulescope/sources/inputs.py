@@ -30,7 +30,12 @@ class Inputs:
         return files.exists(self.spark, table_path(self.folder, table))
 
     def read(self, table: Table) -> DataFrame:
-        """The declared columns of a table. Extra columns are ignored and no value is converted.
+        """The declared columns of a table. Extra columns are ignored and no value is converted."""
+        rows = self.spark.read.schema(table.ddl).parquet(self.checked_path(table))
+        return rows.select(*table.columns)
+
+    def checked_path(self, table: Table) -> str:
+        """Where a table is, once its schema is known to match the declaration.
 
         Raises ``TableError`` for a missing table, a missing column or a column of another type: a
         filer number delivered as an integer has already lost its leading zeros.
@@ -38,8 +43,11 @@ class Inputs:
         path = table_path(self.folder, table)
         if not self.has(table):
             raise TableError(f"Input table {table.name} is missing: nothing at {path}")
-        rows = self.spark.read.parquet(path)
-        found = dict(rows.dtypes)
+        # Whether Spark infers a zone for Parquet timestamps depends on a session setting.
+        found = {
+            column: "timestamp_ntz" if kind == "timestamp" else kind
+            for column, kind in self.spark.read.parquet(path).dtypes
+        }
         problems = [
             f"{column} must be {expected} but is {found.get(column, 'missing')}"
             for column, expected in table.types.items()
@@ -47,7 +55,7 @@ class Inputs:
         ]
         if problems:
             raise TableError(f"Input table {table.name} at {path}: {'; '.join(problems)}")
-        return rows.select(*table.columns)
+        return path
 
     def read_optional(self, table: Table) -> DataFrame | None:
         """Like ``read``, but None for a table that was not delivered."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescope.functions.payloads import is_bare_document, parse_payload, result_count, results
-from rulescope.operators.joins import stack
+from rulescope.operators.joins import stack, task_count
 from rulescope.storage import files
 from rulescope.storage.scratch import local_frame, materialize
 from rulescope.storage.tables import LANDING, QUARANTINE
@@ -81,10 +81,12 @@ def read_payload_files(spark: SparkSession, folder: str, now: datetime | None =
         for file_name in files.TaskFolder(files.qualified(spark, folder)).empty_files()
         if not file_name.startswith((".", "_")) and not file_name.endswith(BUNDLE_ENDING)
     ]
-    payloads = local_frame(spark, "raw_json string, _source_file string", empty)
-    for texts in (singles, bundled):
-        payloads = payloads.union(texts.select("value", name))
-    return payloads.select("raw_json", load_time(now), "_source_file")
+    return (
+        local_frame(spark, "raw_json string, _source_file string", empty)
+        .union(singles.select("value", name).coalesce(task_count(spark)))
+        .union(bundled.select("value", name))
+        .select("raw_json", load_time(now), "_source_file")
+    )
 
 
 def as_page(document_json: Column, origin: Column) -> Column:

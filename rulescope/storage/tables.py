@@ -268,6 +268,11 @@ EXPOSURE_SKETCHES = Table(
     "exposure_sketches",
     {"month": "date", "sec_industry_group": "string", "companies": "binary", "regulations": "binary"},
 )
+
+# Kept by streams
+
+MEMBERSHIP_LAYOUT = Table("industry_membership_layout", {"slices": "int"})
+MEMBERSHIP_COUNTS = Table("industry_membership_counts", {**INDUSTRIES.types, "slice": "int"})
 MEMBERSHIPS = Table(
     "industry_memberships",
     {

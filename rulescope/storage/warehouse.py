@@ -63,15 +63,19 @@ class Warehouse:
         """The table's rows, with exactly the declared columns."""
         return self.scan(table).select(*table.columns)
 
-    def from_rows(self, table: Table, rows: Sequence[tuple] = ()) -> DataFrame:
-        """A few local rows, or none, with the table's columns."""
-        return local_frame(self.spark, table.ddl, rows)
+    def empty(self, table: Table) -> DataFrame:
+        """No rows, with the table's columns."""
+        return local_frame(self.spark, table.ddl, [])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier content, and read them back."""
         writer(table, rows).parquet(self.path(table))
         return self.read(table)
 
+    def replace_with(self, table: Table, rows: Sequence[tuple]) -> DataFrame:
+        """Like ``replace``, for a few local rows such as a model's parameters."""
+        return self.replace(table, local_frame(self.spark, table.ddl, rows))
+
     def append(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
         """Add ``rows`` as the named load, unless that load is finished already, and read it back.
 
@@ -93,7 +97,7 @@ class Warehouse:
         """The rows of the loads whose name starts with ``prefix``; none before the first load."""
         rows = self.scan(table) if self.has(table) else None
         if rows is None or _LOAD not in rows.columns:
-            return self.from_rows(table)
+            return self.empty(table)
         return rows.where(F.col(_LOAD).cast("string").startswith(prefix)).select(*table.columns)
 
     def _load_path(self, table: Table, load: str) -> str:

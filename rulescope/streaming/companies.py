@@ -9,38 +9,57 @@ from rulescope.operators.company_changes import latest_change, membership_decisi
 from rulescope.operators.exposure import CATEGORY
 from rulescope.operators.filings import Market, filings_per_publication_day, latest_filing_day
 from rulescope.operators.industries import count_companies, industry_rows
-from rulescope.operators.joins import join_lookup, stack
+from rulescope.operators.joins import join_large, join_lookup, stack
 from rulescope.storage import tables
 from rulescope.storage.scratch import materialize
 from rulescope.storage.warehouse import Warehouse
 from rulescope.streaming.feed import Batch, Feed
-from rulescope.streaming.merge import merge, sliced, touched_slices
+from rulescope.streaming.merge import SLICE, merge, read_slices, sliced, touched_slices
 
-MEMBERSHIPS = sliced(tables.MEMBERSHIPS, "pmod(hash(company_id), 32)")
 FILING_COUNTS = sliced(tables.FILING_COUNTS, "year(publication_date)")
+MEMBERSHIPS_PER_SLICE = 250_000
 
 _DAY = [CATEGORY, "publication_date"]
 
 
 def keep_industries(
-    warehouse: Warehouse, changes: Feed, characteristics: DataFrame
+    warehouse: Warehouse,
+    changes: Feed,
+    characteristics: DataFrame,
+    memberships_per_slice: int = MEMBERSHIPS_PER_SLICE,
 ) -> StreamingQuery:
     """Keep industry membership and the industry table current, starting from ``characteristics``.
 
     A dropped membership is stored as such, with its time, so no late older addition can revive it.
+    Memberships are sliced by company, so the slices' company counts add up and only the changed
+    slices are counted again. The first batch fixes the number of slices by the size of the data.
     """
 
     def handle(batch: Batch) -> None:
+        initial = industry_rows(characteristics).withColumn("is_member", F.lit(True))
+        if batch.is_first:
+            layout = [(initial.count() // memberships_per_slice + 1,)]
+            warehouse.replace_with(tables.MEMBERSHIP_LAYOUT, layout)
+        (slice_count,) = warehouse.read(tables.MEMBERSHIP_LAYOUT).first()
+        by_company = f"pmod(hash(company_id), {slice_count})"
+        memberships = sliced(tables.MEMBERSHIPS, by_company)
+
         decided = materialize(membership_decisions(batch.rows))
+        slices = touched_slices(memberships, decided, batch)
 
         def decide(stored: DataFrame) -> DataFrame:
-            if batch.is_first:
-                stored = industry_rows(characteristics).withColumn("is_member", F.lit(True))
-            return latest_change(stack(stored, decided), "company_id", "sec_industry_group")
+            known = stack(initial if batch.is_first else stored, decided)
+            return latest_change(known, "company_id", "sec_industry_group")
+
+        def recount(_: DataFrame) -> DataFrame:
+            members = read_slices(warehouse, memberships, slices).where("is_member")
+            return count_companies(members.withColumn(SLICE, F.expr(by_company)), within=[SLICE])
 
-        merge(warehouse, MEMBERSHIPS, batch, touched_slices(MEMBERSHIPS, decided, batch), decide)
-        memberships = warehouse.read(MEMBERSHIPS).where("is_member")
-        warehouse.replace(tables.INDUSTRIES, count_companies(memberships))
+        merge(warehouse, memberships, batch, slices, decide)
+        merge(warehouse, sliced(tables.MEMBERSHIP_COUNTS, SLICE), batch, slices, recount)
+        groups = warehouse.read(tables.MEMBERSHIP_COUNTS).groupBy(CATEGORY, "sec_industry_group")
+        industries = groups.agg(F.sum("company_count").alias("company_count"))
+        warehouse.replace(tables.INDUSTRIES, industries)
 
     return changes.start(warehouse, "industries", handle)
 
@@ -55,11 +74,9 @@ def keep_filing_counts(warehouse: Warehouse, reports: Feed, members: DataFrame)
     def handle(batch: Batch) -> None:
         market = Market(members, batch.rows)
         days = materialize(market.daily_filings())
-        added = (
-            filings_per_publication_day(days, market)
-            .join(latest_filing_day(days, market.window), _DAY)
-            .withColumnRenamed("filed_date", "latest_filed_date")
-        )
+        added = join_large(
+            filings_per_publication_day(days, market), latest_filing_day(days, market.window), _DAY
+        ).withColumnRenamed("filed_date", "latest_filed_date")
 
         def add(stored: DataFrame) -> DataFrame:
             both = stack(stored, added).groupBy(*_DAY)

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rulescope.operators.joins import spread_scan
+from rulescope.sources.inputs import Inputs
 from rulescope.storage import files
 from rulescope.storage.tables import Table, TableError
-from rulescope.storage.warehouse import Warehouse, table_path
+from rulescope.storage.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
 
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -31,6 +35,13 @@ class Batch:
         """Whether the stream starts here. It reads all input, so nothing stored earlier counts."""
         return self.number == 0
 
+    def lost_table(self, table: Table) -> TableError:
+        """The error for a table that no longer holds what the earlier batches wrote."""
+        return TableError(
+            f"Table {table.name} was replaced, or not kept from this stream's start. "
+            f"Retire {self.checkpoint} so that the stream rebuilds it."
+        )
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,23 +56,19 @@ class Feed:
     steps: tuple[Step, ...] = ()
 
     @classmethod
-    def of_table(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        table: Table,
-        every: str | None = None,
-        files_per_batch: int = 10_000,
-    ) -> "Feed":
-        """The files that appear in an append-only table, read with its declared schema."""
-        path = table_path(folder, table)
-        if not files.exists(spark, path):
-            raise TableError(f"Table {table.name} is missing: nothing at {path}")
-        if files.is_file(spark, path):
+    def of_input(cls, inputs: Inputs, table: Table, every: str | None = None) -> "Feed":
+        """The files that are added to a delivered table, whose schema is checked first."""
+        path = inputs.checked_path(table)
+        if files.is_file(inputs.spark, path):
             # The file source takes a folder or a pattern, but not the name of a single file.
-            path = files.join(folder, f"{{{table.name}}}.parquet")
-        reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-        return cls(reader.parquet(path, recursiveFileLookup=True), every, (spread_scan,))
+            path = files.join(inputs.folder, f"{{{table.name}}}.parquet")
+        return cls(_file_stream(inputs.spark, path, table), every, (spread_scan,))
+
+    @classmethod
+    def of_stored(cls, warehouse: Warehouse, table: Table, every: str | None = None) -> "Feed":
+        """The loads that another job appends to a table of the warehouse."""
+        stream = _file_stream(warehouse.spark, warehouse.path(table), table)
+        return cls(stream, every, (spread_scan,))
 
     def map(self, step: Step) -> "Feed":
         """The feed with one more step. It sees plain DataFrames, so any operator will do."""
@@ -81,3 +88,9 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         sink = self.stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         return sink.option("checkpointLocation", checkpoint).start()
+
+
+def _file_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    # By default Spark would ignore a file dated more than a week before the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+    return reader.schema(table.ddl).parquet(path, recursiveFileLookup=True)

@@ -20,7 +20,7 @@ def keep_landing(warehouse: Warehouse, responses: Feed) -> StreamingQuery:
     """Append each arriving response to the landing table, or to the quarantine, exactly once."""
 
     def handle(batch: Batch) -> None:
-        land(warehouse, batch.rows, _load_name(warehouse, batch))
+        land(warehouse, batch.rows, f"{_stream_name(warehouse, batch)}-{batch.number}")
 
     return responses.start(warehouse, "landing", handle)
 
@@ -29,12 +29,15 @@ def keep_silver(warehouse: Warehouse, landing: Feed, enricher: Enricher) -> Stre
     """Append newly landed documents to bronze and silver. Only they reach the enricher."""
 
     def handle(batch: Batch) -> None:
-        load = _load_name(warehouse, batch)
+        stream = _stream_name(warehouse, batch)
+        load = f"{stream}-{batch.number}"
         if warehouse.has_load(tables.SILVER, load):
             return
         if batch.is_first:
             for table in filter(warehouse.has, (tables.BRONZE, tables.SILVER)):
-                warehouse.replace(table, warehouse.from_rows(table))
+                warehouse.replace_with(table, [])
+        elif not warehouse.has_load(tables.SILVER, f"{stream}-{batch.number - 1}"):
+            raise batch.lost_table(tables.SILVER)
         bronze = warehouse.append(tables.BRONZE, parse_documents(batch.rows), load)
         warehouse.append(tables.SILVER, enrich_documents(bronze, enricher), load)
 
@@ -60,8 +63,7 @@ def enriched_feed(landing: Feed, enricher: Enricher) -> Feed:
     return landing.map(lambda pages: enrich_documents(parse_documents(pages), enricher))
 
 
-def _load_name(warehouse: Warehouse, batch: Batch) -> str:
-    """Batch numbers start again with a new checkpoint, so the name includes the stream's own id."""
+def _stream_name(warehouse: Warehouse, batch: Batch) -> str:
+    """Batch numbers start again with a new checkpoint, so loads are named by the stream's id."""
     metadata = files.join(batch.checkpoint, "metadata")
-    stream = warehouse.spark.read.schema("id string").json(metadata).first()
-    return f"stream-{stream.id}-{batch.number}"
+    return "stream-" + warehouse.spark.read.schema("id string").json(metadata).first().id

@@ -54,9 +54,13 @@ def merge(
     copied over the table. A replayed batch finds the mark and just copies again, so it neither
     applies its changes twice nor reads a table that a stop left half written.
     """
+    owner_mark = files.join(warehouse.path(table), "_KEPT_BY_STREAM")
     if slices is None:
-        warehouse.replace(table, combine(warehouse.from_rows(table)))
+        warehouse.replace(table, combine(warehouse.empty(table)))
+        files.touch(warehouse.spark, owner_mark)
         return
+    if not files.exists(warehouse.spark, owner_mark):
+        raise batch.lost_table(table)
     if not slices:
         return
 
@@ -79,4 +83,4 @@ def _publish(pending: Warehouse, warehouse: Warehouse, table: Table, slices: Seq
         stored = files.join(warehouse.path(table), folder)
         rewritten = files.exists(warehouse.spark, files.join(pending.path(table), folder))
         if not rewritten and files.exists(warehouse.spark, stored):
-            warehouse.from_rows(table).drop(SLICE).write.mode("overwrite").parquet(stored)
+            warehouse.empty(table).drop(SLICE).write.mode("overwrite").parquet(stored)
