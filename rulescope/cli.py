@@ -124,15 +124,13 @@ class Commands:
         return {"documents": status.groupBy("status").count()}
 
     def search(self) -> Results:
-        """Search the stored index for a text or, without one, for all saved searches."""
-        table = tables.SEARCH_REQUESTS
-        if self.options.query_text is None:
-            requests = self._inputs.read(table)
-        else:
-            given = {**vars(self.options), "request_id": 1}
-            requests = local_frame(self.spark, table.ddl, [tuple(map(given.get, table.columns))])
-        hits = hybrid.search(SearchIndex.read(self._warehouse), requests)
-        return {"hits": hits.orderBy("request_id", "rank")}
+        """Search the stored index for a text."""
+        table, given = tables.SEARCH_REQUESTS, {**vars(self.options), "request_id": 1}
+        return self._hits(local_frame(self.spark, table.ddl, [tuple(map(given.get, table.columns))]))
+
+    def saved_searches(self) -> Results:
+        """Answer all saved searches from the stored index."""
+        return self._hits(self._inputs.read(tables.SEARCH_REQUESTS))
 
     def ask(self) -> Results:
         """Have the assistant reply to every question in the log."""
@@ -178,6 +176,10 @@ class Commands:
         name = self.options.name
         return {name: named_queries()[name](self.spark, self.options.inputs)}
 
+    def _hits(self, requests: DataFrame) -> Results:
+        hits = hybrid.search(SearchIndex.read(self._warehouse), requests)
+        return {"hits": hits.orderBy("request_id", "rank")}
+
 
 def make_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -205,12 +207,13 @@ def make_parser() -> argparse.ArgumentParser:
     command(Commands.verify, "--inputs", "--warehouse")
     command(Commands.sync_files, "--warehouse", "--fetcher").add_argument("store")
 
-    search = command(Commands.search, "--inputs", "--warehouse")
-    search.add_argument("query_text", nargs="?")
+    search = command(Commands.search, "--warehouse")
+    search.add_argument("query_text")
     for flag in ("--agency-name", "--regulation-type", "--primary-topic"):
         search.add_argument(flag)
     for flag in ("--date-from", "--date-to"):
         search.add_argument(flag, type=date.fromisoformat)
+    command(Commands.saved_searches, "--inputs", "--warehouse")
     command(Commands.ask, "--inputs", "--warehouse", "--model").add_argument(
         "--store", help="folder of document files, in place of the file table"
     )

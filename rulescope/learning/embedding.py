@@ -43,17 +43,17 @@ class TextEmbedder:
 
     def embed(self, column: Column | str) -> Column:
         """The embedding of a query or an abstract; all zero if none of its tokens is known."""
-        return self.embed_counts(text.term_counts(column))
+        return self.embed_tokens(text.tokens(column))
 
-    def embed_counts(self, term_counts: Column | str) -> Column:
-        """Like ``embed``, for a text whose terms are already counted."""
+    def embed_tokens(self, column: Column | str) -> Column:
+        """Like ``embed``, for a text that is already split into tokens."""
 
         @F.arrow_udf("array<float>")
-        def embedding(counted: pa.Array) -> pa.Array:
-            sums = _SparseRows.of(counted, self.terms).times(self.vectors)
+        def embedding(tokens: pa.Array) -> pa.Array:
+            sums = _SparseRows.of(tokens, self.terms).times(self.vectors)
             return to_column(unit_rows(sums).astype(np.float32))
 
-        return embedding(term_counts)
+        return embedding(column)
 
 
 def learn_embeddings(
@@ -62,7 +62,7 @@ def learn_embeddings(
     """Learn and save a model from the abstracts that have a token; store and return their vectors."""
     abstracts = documents.where(text.has_token("abstract"))
     corpus, totals = materialize_with(
-        abstracts.select("document_number", text.term_counts("abstract").alias("counted")),
+        abstracts.select("document_number", text.tokens("abstract").alias("tokens")),
         size=F.count("*"),
     )
     terms, idf = _vocabulary(corpus, totals["size"])
@@ -74,20 +74,21 @@ def learn_embeddings(
 
     model = pa.table({"term": terms, "vector": to_column(vectors)})
     warehouse.replace(TERM_VECTORS, warehouse.spark.createDataFrame(model))
-    embedding = TextEmbedder.load(warehouse, dimensions).embed_counts("counted")
+    embedding = TextEmbedder.load(warehouse, dimensions).embed_tokens("tokens")
     return warehouse.replace(LEARNED_VECTORS, corpus.withColumn("embedding", embedding))
 
 
 def _vocabulary(corpus: DataFrame, corpus_size: int) -> tuple[pa.Array, np.ndarray]:
     """The commonest terms and their inverse document frequencies."""
-    frequencies = corpus.select(F.explode("counted.term").alias("term")).groupBy("term").count()
+    held = corpus.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    frequencies = held.groupBy("term").count()
     kept = frequencies.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).toArrow()
     return kept["term"].combine_chunks(), np.log((corpus_size + 1) / kept["count"].to_numpy())
 
 
 def _gram_times(corpus: DataFrame, terms: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``, where the rows of ``A`` are the TF-IDF vectors scaled to length 1."""
-    shares = corpus.select("counted").mapInArrow(
+    shares = corpus.select("tokens").mapInArrow(
         partial(_task_share, terms, idf, basis), "term long, share array<double>"
     )
     total = F.array(*[F.sum(F.col("share")[i]) for i in range(basis.shape[1])])
@@ -99,7 +100,7 @@ def _task_share(
 ) -> Iterator[pa.RecordBatch]:
     share, seen = np.zeros_like(basis), np.zeros(len(basis), dtype=bool)
     for batch in batches:
-        rows = _SparseRows.of(batch.column("counted"), terms).weighted(idf)
+        rows = _SparseRows.of(batch["tokens"], terms).weighted(idf)
         share += rows.transposed().times(rows.times(basis))
         seen[rows.column] = True
     yield pa.record_batch({"term": np.flatnonzero(seen), "share": to_column(share[seen])})
@@ -115,12 +116,12 @@ class _SparseRows:
     value: np.ndarray
 
     @classmethod
-    def of(cls, counted: pa.Array, terms: pa.Array) -> "_SparseRows":
-        entries = pc.list_flatten(counted)
-        column = pc.index_in(entries.field("term"), terms)
-        parts = (pc.list_parent_indices(counted), column, entries.field("term_count"))
-        known = column.is_valid()
-        return cls((len(counted), len(terms)), *[part.filter(known).to_numpy() for part in parts])
+    def of(cls, tokens: pa.Array, terms: pa.Array) -> "_SparseRows":
+        column = pc.index_in(pc.list_flatten(tokens), terms)
+        row = pc.list_parent_indices(tokens).filter(column.is_valid())
+        places = row.to_numpy() * len(terms) + column.drop_null().to_numpy()
+        places, counts = np.unique(places, return_counts=True)
+        return cls((len(tokens), len(terms)), *np.divmod(places, len(terms)), counts)
 
     def weighted(self, idf: np.ndarray) -> "_SparseRows":
         value = self.value * idf[self.column]

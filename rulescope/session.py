@@ -7,6 +7,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop a checkpoint once no DataFrame uses it, which matters for a long stream.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
