@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from rulescope.assistant.file_model import answer_with_model
 from rulescope.assistant.replies import Assistant
 from rulescope.enrichment.language_model import ModelEnricher
+from rulescope.learning.classifier import TopicClassifier, train_and_classify
+from rulescope.learning.embedding import learn_embeddings
 from rulescope.operators.documents import Enricher
 from rulescope.operators.filings import Market
 from rulescope.plans import build, pages, upkeep
@@ -34,6 +36,8 @@ from rulescope.sources.inputs import Inputs
 from rulescope.storage import files, tables
 from rulescope.storage.scratch import local_frame
 from rulescope.storage.warehouse import Warehouse
+from rulescope.streaming.feed import Feed
+from rulescope.streaming.layers import keep_landing
 
 Results = dict[str, DataFrame]
 
@@ -42,6 +46,7 @@ _SHARED_OPTIONS = {
     "--inputs": {"required": True, "help": "folder of the landing table and the delivered tables"},
     "--warehouse": {"required": True, "help": "folder of the derived tables"},
     "--model": {**_PLUG_IN, "help": "a language model, in place of the offline rules"},
+    "--learned-topics": {"action": "store_true", "help": "use the classifier, not the word list"},
     "--fetcher": {**_PLUG_IN, "help": "a fetcher, in place of plain HTTP"},
     "--output": {"help": "store the results in this folder instead of showing them"},
     "--rows": {"type": int, "default": 20, "help": "how many rows of each result to show"},
@@ -69,7 +74,9 @@ class Commands:
 
     @cached_property
     def _enricher(self) -> Enricher | None:
-        return self.options.model and ModelEnricher(self.options.model)
+        if self.options.model:
+            return ModelEnricher(self.options.model)
+        return TopicClassifier.load(self._warehouse).enrich if self.options.learned_topics else None
 
     @cached_property
     def _fetcher(self) -> Fetcher:
@@ -80,6 +87,12 @@ class Commands:
         load = landing.land_folder(self._landing_area, self.options.folder)
         return {"payloads": load.receipts().groupBy("status").count()}
 
+    def watch(self) -> Results:
+        """Land the response files that appear in a folder, each exactly once."""
+        arrivals = Feed.of_responses(self.spark, self.options.folder, self.options.every)
+        keep_landing(self._landing_area, arrivals).awaitTermination()
+        return {}
+
     def fetch(self) -> Results:
         """Fetch all pages of the publisher's API into the landing table."""
         listing = api.Listing(self.options.endpoint)
@@ -123,14 +136,32 @@ class Commands:
         write_listing(self._warehouse, store, documents)
         return {"documents": status.groupBy("status").count()}
 
+    def learn_topics(self) -> Results:
+        """Train the topic classifier on the hand labels, for later use with --learned-topics."""
+        labels = self._inputs.read(tables.TOPIC_LABELS)
+        train_and_classify(self._warehouse, self._warehouse.read(tables.DOCUMENTS), labels)
+        return {"accuracy": self._warehouse.read(tables.CLASSIFIER_ACCURACY)}
+
+    def learn_vectors(self) -> Results:
+        """Learn vectors from the abstracts, so that a search for a text also goes by meaning."""
+        learn_embeddings(self._warehouse, self._warehouse.read(tables.DOCUMENTS))
+        return {"tables": build.count_rows(self._warehouse, tables.LEARNED_VECTORS)}
+
     def search(self) -> Results:
         """Search the stored index for a text."""
         table, given = tables.SEARCH_REQUESTS, {**vars(self.options), "request_id": 1}
-        return self._hits(local_frame(self.spark, table.ddl, [tuple(map(given.get, table.columns))]))
+        request = local_frame(self.spark, table.ddl, [tuple(map(given.get, table.columns))])
+        if self._warehouse.has(tables.LEARNED_VECTORS):
+            hits = hybrid.search_with_learned_vectors(self._warehouse, request)
+        else:
+            hits = hybrid.search(SearchIndex.read(self._warehouse), request)
+        return {"hits": hits.orderBy("rank")}
 
     def saved_searches(self) -> Results:
         """Answer all saved searches from the stored index."""
-        return self._hits(self._inputs.read(tables.SEARCH_REQUESTS))
+        requests = self._inputs.read(tables.SEARCH_REQUESTS)
+        hits = hybrid.search(SearchIndex.read(self._warehouse), requests)
+        return {"hits": hits.orderBy("request_id", "rank")}
 
     def ask(self) -> Results:
         """Have the assistant reply to every question in the log."""
@@ -176,10 +207,6 @@ class Commands:
         name = self.options.name
         return {name: named_queries()[name](self.spark, self.options.inputs)}
 
-    def _hits(self, requests: DataFrame) -> Results:
-        hits = hybrid.search(SearchIndex.read(self._warehouse), requests)
-        return {"hits": hits.orderBy("request_id", "rank")}
-
 
 def make_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -195,17 +222,23 @@ def make_parser() -> argparse.ArgumentParser:
         return sub
 
     command(Commands.land, "--inputs").add_argument("folder")
+    watch = command(Commands.watch, "--inputs")
+    watch.add_argument("folder")
+    watch.add_argument("--every", help="keep running at an interval such as '1 minute'")
     fetch = command(Commands.fetch, "--inputs", "--fetcher")
     fetch.add_argument("endpoint", help="URL of the API's document listing")
     fetch.add_argument("--crawl", default=str(date.today()), help="name under which to resume")
     command(Commands.seed, "--inputs")
-    command(Commands.build, "--inputs", "--warehouse", "--model").add_argument(
+    enriching = ("--inputs", "--warehouse", "--model", "--learned-topics")
+    command(Commands.build, *enriching).add_argument(
         "--strict-dates", action="store_true", help="fail on an unreadable publication date"
     )
-    command(Commands.catch_up, "--inputs", "--warehouse", "--model")
+    command(Commands.catch_up, *enriching)
     command(Commands.refresh, "--inputs", "--warehouse")
     command(Commands.verify, "--inputs", "--warehouse")
     command(Commands.sync_files, "--warehouse", "--fetcher").add_argument("store")
+    command(Commands.learn_topics, "--inputs", "--warehouse")
+    command(Commands.learn_vectors, "--warehouse")
 
     search = command(Commands.search, "--warehouse")
     search.add_argument("query_text")

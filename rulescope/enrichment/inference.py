@@ -65,7 +65,8 @@ def completion(
                 for start in range(0, len(prompts), prompts_per_call)
                 for outcome in ask(model, prompts[start : start + prompts_per_call])
             )
-            outcomes = [next(answered) if sent else Outcome(None) for sent in batch.is_valid().tolist()]
+            were_sent = batch.is_valid().to_pylist()
+            outcomes = [next(answered) if sent else Outcome(None) for sent in were_sent]
             yield pa.array(outcomes, OUTCOME_TYPE)
 
     return replies.asNondeterministic()(prompt)

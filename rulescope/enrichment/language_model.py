@@ -37,7 +37,7 @@ def summary_prompt() -> Column:
 class ModelEnricher:
     """An enricher that asks ``model`` once per distinct abstract, so equal abstracts always agree.
 
-    A reply that isn't JSON leaves the entities null, and a label outside ``topics`` becomes 'other'.
+    A reply that isn't JSON leaves the entities null, and a label outside ``topics`` gives 'other'.
     With ``tolerate_failures``, a prompt that fails is treated likewise and gives an empty summary.
     """
 

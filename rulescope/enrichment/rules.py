@@ -39,7 +39,7 @@ def with_summary(rows: DataFrame) -> DataFrame:
 
 
 def with_entities(rows: DataFrame, patterns: Mapping[str, str] = ENTITY_PATTERNS) -> DataFrame:
-    """Add the ``industry``, ``affected_parties`` and ``compliance_deadline`` that an abstract names."""
+    """Add the abstract's ``industry``, ``affected_parties`` and ``compliance_deadline``."""
     found = {name: text.first_group("_folded", pattern) for name, pattern in patterns.items()}
     return (
         rows.withColumn("_folded", text.fold("abstract"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """A literal array or map. Spark folds it while planning; ``F.lit`` sends elements one by one."""
+    """A literal array or map, sent in one piece where ``F.lit`` would send each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

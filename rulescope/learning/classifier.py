@@ -12,6 +12,7 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulescope.enrichment.rules import with_entities, with_summary
 from rulescope.functions import text
 from rulescope.learning.labels import with_labels
 from rulescope.storage import files
@@ -37,12 +38,12 @@ class TopicClassifier:
 
     @classmethod
     def train(cls, warehouse: Warehouse, examples: DataFrame) -> "TopicClassifier":
-        """Learn from each example's ``abstract`` and ``label``, save the result and load it back."""
+        """Learn from each example's ``abstract`` and ``label``; save the result and load it."""
         counts = sorted(examples.groupBy("label").count().collect())
         topics = [topic for topic, _ in counts]
         if len(topics) > 1:
             position = F.array_position(F.lit(topics), F.col("label")) - 1
-            encoded = examples.select(text.tokens("abstract").alias("_tokens"), position.alias("label"))
+            encoded = examples.withColumns({"_tokens": text.tokens("abstract"), "label": position})
             vectorizer = CountVectorizer(
                 inputCol="_tokens", outputCol="features", vocabSize=VOCABULARY_SIZE
             ).fit(encoded)
@@ -66,14 +67,21 @@ class TopicClassifier:
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted_topic`` of each row's abstract."""
-        if self.model is None:
-            return rows.withColumn("predicted_topic", F.lit(self.topics[0]))
+        """Add the ``predicted_topic`` of each row's abstract; 'other' if it has no token."""
         tokenized = rows.withColumn("_tokens", text.tokens(F.coalesce("abstract", F.lit(""))))
-        scored = self.model.transform(self.vectorizer.transform(tokenized))
-        topic = F.get(F.lit(self.topics), F.col("prediction").cast("int"))
+        if self.model is None:
+            scored = tokenized.withColumn("prediction", F.lit(0))
+        else:
+            scored = self.model.transform(self.vectorizer.transform(tokenized))
+        learned = F.get(F.lit(self.topics), F.col("prediction").cast("int"))
+        topic = F.when(F.size("_tokens") > 0, learned).otherwise(OTHER_TOPIC)
         return scored.select(*rows.columns, topic.alias("predicted_topic"))
 
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """An enricher that takes the topic from this classifier and the rest from the rules."""
+        classified = self.predict(rows).withColumnRenamed("predicted_topic", "primary_topic")
+        return with_entities(with_summary(classified))
+
 
 def train_and_classify(
     warehouse: Warehouse, documents: DataFrame, topic_labels: DataFrame

@@ -59,7 +59,7 @@ class TextEmbedder:
 def learn_embeddings(
     warehouse: Warehouse, documents: DataFrame, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Learn and save a model from the abstracts that have a token; store and return their vectors."""
+    """Learn and save a model of the abstracts that have a token; store and return their vectors."""
     abstracts = documents.where(text.has_token("abstract"))
     corpus, totals = materialize_with(
         abstracts.select("document_number", text.tokens("abstract").alias("tokens")),
@@ -86,13 +86,16 @@ def _vocabulary(corpus: DataFrame, corpus_size: int) -> tuple[pa.Array, np.ndarr
     return kept["term"].combine_chunks(), np.log((corpus_size + 1) / kept["count"].to_numpy())
 
 
-def _gram_times(corpus: DataFrame, terms: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram_times(
+    corpus: DataFrame, terms: pa.Array, idf: np.ndarray, basis: np.ndarray
+) -> np.ndarray:
     """``A.T @ A @ basis``, where the rows of ``A`` are the TF-IDF vectors scaled to length 1."""
     shares = corpus.select("tokens").mapInArrow(
         partial(_task_share, terms, idf, basis), "term long, share array<double>"
     )
     total = F.array(*[F.sum(F.col("share")[i]) for i in range(basis.shape[1])])
-    return to_matrix(shares.groupBy("term").agg(total.alias("row")).toArrow().sort_by("term")["row"])
+    product = shares.groupBy("term").agg(total.alias("row")).toArrow()
+    return to_matrix(product.sort_by("term")["row"])
 
 
 def _task_share(

@@ -24,7 +24,7 @@ def with_labels(documents: DataFrame, topic_labels: DataFrame) -> DataFrame:
 
 
 def label_agreement(documents: DataFrame, topic_labels: DataFrame) -> DataFrame:
-    """The confusion matrix of label and topic. On its diagonal the shares are recall and precision."""
+    """The confusion matrix of label and topic. Its diagonal shares are recall and precision."""
     matrix = (
         join_large(documents, agreed_labels(topic_labels), ["document_number"])
         .groupBy("label", "primary_topic")

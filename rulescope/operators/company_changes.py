@@ -37,7 +37,7 @@ def membership_decisions(changes: DataFrame) -> DataFrame:
 
 
 def apply_industry_changes(characteristics: DataFrame, changes: DataFrame) -> DataFrame:
-    """The characteristics with exactly one row for an added membership and none for a dropped one."""
+    """The characteristics with one row for each added membership and none for a dropped one."""
     columns = characteristics.columns
     decided = membership_decisions(changes).withColumns(
         {"relationship_type": F.lit(INDUSTRY_RELATIONSHIP), "value": F.col("sec_industry_group")}

@@ -81,7 +81,8 @@ class Market:
     def reach(self, weight: Column) -> Span:
         """The publication dates to which a row's ``filed_date`` is related."""
         filed = F.col("filed_date")
-        return Span(self.window.first_publication(filed), self.window.last_publication(filed), weight)
+        first, last = self.window.first_publication(filed), self.window.last_publication(filed)
+        return Span(first, last, weight)
 
     def _dated_reports(self) -> DataFrame:
         usable = keep_forms(self.reports, self.forms).where(F.col("filed_date").isNotNull())

@@ -10,6 +10,8 @@ from rulescope.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_EARLIER = (Window.unboundedPreceding, -1)
+
 
 def ascending(*columns: str) -> list[Column]:
     """Sort keys that go up by code point, with nulls last."""
@@ -50,27 +52,25 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 def count_earlier(rows: DataFrame, order: Order, conditions: Mapping[str, Column]) -> DataFrame:
     """For each named condition, add how many earlier rows in a total order meet it."""
     blocks = _sorted_blocks(rows, order)
-    hits = {name: F.count(F.when(condition, 1)) for name, condition in conditions.items()}
-    totals = blocks.groupBy("_block").agg(F.struct(*[c.alias(n) for n, c in hits.items()]).alias("t"))
-    offset = F.struct(*[_in_earlier_blocks(F.col("t")[name]).alias(name) for name in hits])
-    earlier = Window.partitionBy("_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    return _join_blocks(blocks, totals.select("_block", offset.alias("_offset"))).select(
-        *rows.columns,
-        *[(F.col("_offset")[name] + count.over(earlier)).alias(name) for name, count in hits.items()],
-    )
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    totals = blocks.groupBy("_block").agg(*[count.alias(name) for name, count in counts.items()])
+    offset = F.struct(*[_in_earlier_blocks(name).alias(name) for name in counts])
+    own_block = Window.partitionBy("_block").orderBy("_row").rowsBetween(*_EARLIER)
+    earlier = {name: F.col("_offset")[name] + counts[name].over(own_block) for name in counts}
+    placed = _join_blocks(blocks, totals.select("_block", offset.alias("_offset")))
+    return placed.withColumns(earlier).select(*rows.columns, *earlier)
 
 
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Range-partition and sort. The checkpoint pins each row's block and place for all readers."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ordered.withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    place = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(place))
 
 
 def _in_earlier_blocks(block_total: Column | str) -> Column:
-    blocks = Window.orderBy("_block")
-    return zero_if_null(F.sum(block_total).over(blocks.rowsBetween(Window.unboundedPreceding, -1)))
+    """A running sum over the per-block totals, which are as few as the shuffle partitions."""
+    return zero_if_null(F.sum(block_total).over(Window.orderBy("_block").rowsBetween(*_EARLIER)))
 
 
 def _join_blocks(blocks: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def roll_up(silver: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> DataFr
 
 
 def _deal_into_parts(entries: DataFrame) -> DataFrame:
-    """Give each entry a ``part`` by its hash, dealing the copies of one entry over the next parts."""
+    """Give each entry a ``part`` by its hash, and deal its copies over the following parts."""
     distinct = entries.groupBy("key", "parts", "entry").agg(F.count("*").alias("copies"))
     turn = F.explode(F.sequence(F.lit(1), F.least("copies", "parts"))).alias("turn")
     part = F.pmod(F.hash("entry") + F.col("turn"), F.col("parts")).cast("int").alias("part")

@@ -26,7 +26,8 @@ def totals_by_day(
     """
 
     def step(name: str, span: Span, on: Column, sign: int) -> Column:
-        changes = [(span.weight * (sign if n == name else 0)).cast("bigint").alias(n) for n in spans]
+        weight = span.weight.cast("bigint")
+        changes = [(weight * (sign if other == name else 0)).alias(other) for other in spans]
         return F.struct(F.when(span.first <= span.last, on).alias("_day"), *changes)
 
     edges = [step(name, span, span.first, 1) for name, span in spans.items()]

@@ -25,11 +25,9 @@ def similar_documents(
     Documents that share a vector are searched for once. Ties go to the lower number, so only the
     first ``limit + 1`` of them can ever be a neighbour, and indexing just those loses nothing.
     """
-    vectors = materialize(
-        documents.where(is_usable("embedding", dimensions)).select(
-            "document_number", "embedding", F.md5(F.col("embedding").cast("string")).alias("request_id")
-        )
-    )
+    usable = documents.where(is_usable("embedding", dimensions))
+    vector_key = F.md5(F.col("embedding").cast("string")).alias("request_id")
+    vectors = materialize(usable.select("document_number", "embedding", vector_key))
     leading = materialize(top_per_group(vectors, ["request_id"], ["document_number"], limit + 1))
     index = CellIndex.write(Warehouse.scratch(documents.sparkSession), leading, dimensions)
     hits = index.search(leading.where(F.col("position") == 1), limit + 1, recall, dimensions)

@@ -4,8 +4,9 @@ import uuid
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rulescope.functions.payloads import is_bare_document, parse_payload, result_count, results
 from rulescope.operators.joins import stack, task_count
@@ -71,22 +72,30 @@ def land_folder(warehouse: Warehouse, folder: str, now: datetime | None = None)
 
 def read_payload_files(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """A folder of UTF-8 responses as landing rows: one per file, or per record of a bundle."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    is_bundle = F.col("_metadata.file_name").endswith(BUNDLE_ENDING)
-    singles = spark.read.text(folder, wholetext=True).where(~is_bundle)
-    bundled = spark.read.text(folder, lineSep=BUNDLE_SEPARATOR).where(is_bundle)
     # Spark's readers skip files without bytes, but an empty response has to be accounted for.
     empty = [
         ("", file_name)
         for file_name in files.TaskFolder(files.qualified(spark, folder)).empty_files()
         if not file_name.startswith((".", "_")) and not file_name.endswith(BUNDLE_ENDING)
     ]
-    return (
-        local_frame(spark, "raw_json string, _source_file string", empty)
-        .union(singles.select("value", name).coalesce(task_count(spark)))
-        .union(bundled.select("value", name))
-        .select("raw_json", load_time(now), "_source_file")
+    payloads = stack(
+        local_frame(spark, "raw_json string, _source_file string", empty),
+        payload_texts(spark.read, folder, bundles=False).coalesce(task_count(spark)),
+        payload_texts(spark.read, folder, bundles=True),
     )
+    return payloads.select("*", load_time(now))
+
+
+def payload_texts(
+    reader: DataFrameReader | DataStreamReader, folder: str, bundles: bool
+) -> DataFrame:
+    """The ``raw_json`` and ``_source_file`` of a folder's bundles, or else of its other files."""
+    layout = {"lineSep": BUNDLE_SEPARATOR} if bundles else {"wholetext": True}
+    encoded_name = F.col("_metadata.file_name")
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    chosen = encoded_name.endswith(BUNDLE_ENDING) == bundles
+    texts = reader.text(folder, **layout).where(chosen)
+    return texts.select(F.col("value").alias("raw_json"), name.alias("_source_file"))
 
 
 def as_page(document_json: Column, origin: Column) -> Column:

@@ -41,7 +41,8 @@ def local_frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFra
     """A few local rows as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
     schema = T.StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -242,7 +242,9 @@ SEARCH_ALERTS = Table(
     {"request_id": "bigint", "document_number": "string", "first_ingested_at": "timestamp_ntz"},
 )
 VECTOR_CELLS = Table("vector_cells", {"cell": "int", "centre": "array<double>", "size": "bigint"})
-VECTOR_MEMBERS = Table("vector_members", {"cell": "int", **ABSTRACT_VECTORS.types}, sort_by=("cell",))
+VECTOR_MEMBERS = Table(
+    "vector_members", {"cell": "int", **ABSTRACT_VECTORS.types}, sort_by=("cell",)
+)
 VECTOR_RECALL = Table("vector_recall", {"probes": "int", "recall": "double"})
 
 # Learned from the corpus
@@ -266,7 +268,12 @@ CLASSIFIER_ACCURACY = Table(
 
 EXPOSURE_SKETCHES = Table(
     "exposure_sketches",
-    {"month": "date", "sec_industry_group": "string", "companies": "binary", "regulations": "binary"},
+    {
+        "month": "date",
+        "sec_industry_group": "string",
+        "companies": "binary",
+        "regulations": "binary",
+    },
 )
 
 # Kept by streams

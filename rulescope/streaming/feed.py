@@ -8,10 +8,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from rulescope.operators.joins import spread_scan
+from rulescope.operators.joins import spread_scan, stack
 from rulescope.sources.inputs import Inputs
+from rulescope.sources.landing import load_time, payload_texts
 from rulescope.storage import files
 from rulescope.storage.tables import Table, TableError
 from rulescope.storage.warehouse import Warehouse
@@ -39,7 +40,7 @@ class Batch:
         """The error for a table that no longer holds what the earlier batches wrote."""
         return TableError(
             f"Table {table.name} was replaced, or not kept from this stream's start. "
-            f"Retire {self.checkpoint} so that the stream rebuilds it."
+            f"To rebuild it, retire {self.checkpoint} and the checkpoints of streams that read it."
         )
 
 
@@ -62,14 +63,20 @@ class Feed:
         if files.is_file(inputs.spark, path):
             # The file source takes a folder or a pattern, but not the name of a single file.
             path = files.join(inputs.folder, f"{{{table.name}}}.parquet")
-        return cls(_file_stream(inputs.spark, path, table), every, (spread_scan,))
+        return cls(_table_stream(inputs.spark, path, table), every, (spread_scan,))
 
     @classmethod
     def of_stored(cls, warehouse: Warehouse, table: Table, every: str | None = None) -> "Feed":
         """The loads that another job appends to a table of the warehouse."""
-        stream = _file_stream(warehouse.spark, warehouse.path(table), table)
+        stream = _table_stream(warehouse.spark, warehouse.path(table), table)
         return cls(stream, every, (spread_scan,))
 
+    @classmethod
+    def of_responses(cls, spark: SparkSession, folder: str, every: str | None = None) -> "Feed":
+        """Landing rows for the non-empty response files and bundles that appear in a folder."""
+        kinds = [payload_texts(_file_reader(spark), folder, bundles) for bundles in (False, True)]
+        return cls(stack(*kinds), every).map(lambda rows: rows.select("*", load_time()))
+
     def map(self, step: Step) -> "Feed":
         """The feed with one more step. It sees plain DataFrames, so any operator will do."""
         return replace(self, steps=(*self.steps, step))
@@ -90,7 +97,10 @@ class Feed:
         return sink.option("checkpointLocation", checkpoint).start()
 
 
-def _file_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _table_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    return _file_reader(spark).schema(table.ddl).parquet(path, recursiveFileLookup=True)
+
+
+def _file_reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark would ignore a file dated more than a week before the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
-    return reader.schema(table.ddl).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")

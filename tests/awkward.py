@@ -157,17 +157,20 @@ def _files(draw: random.Random) -> list[tuple]:
 
 
 def _questions(draw: random.Random, moments: list[datetime]) -> list[tuple]:
-    openings = ["How\n many", "Which companies", "Any 8-K", "County 18-K", "WHO IS AFFECTED", "", ""]
+    openings = ["How\n many", "Which companies", "Any 8-K", "County 18-K", "WHO IS AFFECTED"]
+    openings += ["", ""]
+
+    def question() -> str | None:
+        long = f"{draw.choice(openings)} {_text(draw)}"
+        numbered = f"{draw.choice(openings)} {draw.choice(_WORDS)} in #{draw.choice(NUMBERS[:9])}"
+        return draw.choice([None, "", "???", *[long, numbered] * 6])
+
     asked = [
         (
             n,
             draw.choice(moments),
             draw.choice([*NUMBERS[:12], *NUMBERS[-7:], "1999-00000", *[None] * 12]),
-            draw.choice(
-                [None, "", "???"]
-                + [f"{draw.choice(openings)} {_text(draw)}"] * 6
-                + [f"{draw.choice(openings)} {draw.choice(_WORDS)} in #{draw.choice(NUMBERS[:9])}"] * 6
-            ),
+            question(),
         )
         for n in range(160)
     ]

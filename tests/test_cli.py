@@ -6,7 +6,9 @@ import pytest
 
 from rulescope.cli import main
 from rulescope.sources.fetching import Response
-from tests.support import document, rows_of
+from rulescope.sources.inputs import Inputs
+from rulescope.storage import tables
+from tests.support import document, page, rows_of, write_inputs
 
 MODEL = "rulescope.enrichment.dry_run:extractive_model"
 
@@ -44,6 +46,42 @@ def test_a_new_deployment(spark, tmp_path, capsys):
     assert "2024-10002" in capsys.readouterr().out
 
 
+def test_watching_a_folder_lands_each_response_once(spark, tmp_path):
+    responses, inputs = tmp_path / "responses", tmp_path / "in"
+    responses.mkdir()
+    for name, text in (("a b.json", "[\n1]"), ("more.bundle", "[2]\x1e[3]\x1e")):
+        (responses / name).write_text(text)
+        main(["watch", str(responses), "--inputs", str(inputs)])
+    landed = Inputs(spark, str(inputs)).read(tables.LANDING).dropna()
+    assert rows_of(landed, "raw_json", "_source_file") == [
+        ("[2]", "more.bundle"),
+        ("[3]", "more.bundle"),
+        ("[\n1]", "a b.json"),
+    ]
+
+
+def test_learned_models_stand_in_for_outside_services(spark, warehouse, tmp_path):
+    abstracts = {"1": "bank loan", "2": "loan credit", "3": "wage pay", "4": "pay", "6": None}
+    contents = {
+        tables.LANDING: [page(*[document(n, abstract=text) for n, text in abstracts.items()])],
+        tables.TOPIC_TERMS: [],
+        tables.TOPIC_LABELS: [("1", "finance"), ("3", "labor")],
+    }
+    stored = ["--warehouse", warehouse.root]
+    both = ["--inputs", write_inputs(tmp_path / "in", contents), *stored]
+    main(["build", *both])
+    main(["learn-topics", *both])
+    main(["build", *both, "--learned-topics"])
+    topics = rows_of(warehouse.read(tables.DOCUMENTS), "document_number", "primary_topic")
+    assert [topic for _, topic in topics] == ["finance", "finance", "labor", "labor", "other"]
+
+    main(["learn-vectors", *stored])
+    main(["search", "bank", *stored, "--output", str(tmp_path / "out")])
+    hits = spark.read.parquet(str(tmp_path / "out" / "hits.parquet")).orderBy("rank")
+    assert hits.count() == 4
+    assert hits.select("document_number", "score").first() == ("1", pytest.approx(2 / 61))
+
+
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [

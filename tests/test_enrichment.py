@@ -32,7 +32,8 @@ def added(rows):
 
 def test_offline_rules_read_the_whole_abstract(spark):
     ending = "Wage requirements for plan sponsors in the AIR sector are required by May 1, 2026"
-    rows = abstracts(spark, "One!  Two?\nThree. " + "filler " * 50_000 + ending, None, "", "privacy")
+    long = "One!  Two?\nThree. " + "filler " * 50_000 + ending
+    rows = abstracts(spark, long, None, "", "privacy")
     assert added(RuleEnricher(frame(spark, tables.TOPIC_TERMS, TOPIC_TERMS))(rows)) == [
         ("One! Two?", "air", "plan sponsors", date(2026, 5, 1), "labor"),
         ("No abstract available", None, None, None, "other"),
@@ -43,7 +44,8 @@ def test_offline_rules_read_the_whole_abstract(spark):
 
 def test_a_word_list_too_long_for_the_plan_classifies_the_same(spark, built):
     terms, bronze = frame(spark, tables.TOPIC_TERMS, TOPIC_TERMS), built.read(tables.BRONZE)
-    assert_same(WordListClassifier(terms, inline_limit=2)(bronze), WordListClassifier(terms)(bronze))
+    joined, inline = WordListClassifier(terms, inline_limit=2), WordListClassifier(terms)
+    assert_same(joined(bronze), inline(bronze))
 
 
 def shouting_model(prompts):

@@ -1,6 +1,7 @@
 """Column expressions, on hand-picked values and against plain Python."""
 
 import calendar
+import math
 import re
 from collections import Counter
 from datetime import date, timedelta
@@ -76,7 +77,7 @@ def test_a_label_splits_only_once(spark, value):
 
 
 def test_usable_vectors_and_their_cosine(spark, value):
-    vectors = [[3.0, 4.0], [0.0, 0.0], [1.0], [1.0, None], [1.0, float("nan")], [1.0, -float("inf")]]
+    vectors = [[3.0, 4.0], [0.0, 0.0], [1.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     assert evaluate(spark, is_usable(value, 2), vectors, "array<float>") == [True] + [False] * 5
     assert evaluate(spark, cosine(value, F.lit([2.0, 0.0])), vectors[:1], "array<float>") == [0.6]
 
@@ -100,7 +101,8 @@ def test_the_inverse_of_the_filing_window_is_exact(spark, value):
     for months in (1, 3):
         window = FilingWindow(months)
         ends = F.array(window.first_publication(value), window.last_publication(value))
-        for filed, found in zip(filing_days, evaluate(spark, ends, filing_days, "date"), strict=True):
+        computed = evaluate(spark, ends, filing_days, "date")
+        for filed, found in zip(filing_days, computed, strict=True):
             nearby = [filed + timedelta(days=n) for n in range(-100, 101)]
             related = [d for d in nearby if shifted(d, -months) <= filed <= shifted(d, months)]
             assert found == [related[0], related[-1]]

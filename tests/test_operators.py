@@ -18,7 +18,7 @@ FINANCE = "Financial Services"
 
 
 def regulation(number, category=FINANCE, published=date(2024, 5, 31)):
-    return {"document_number": number, "regulatory_category": category, "publication_date": published}
+    return dict(document_number=number, regulatory_category=category, publication_date=published)
 
 
 def member(company, ticker, group="Banking", cik="0000000042"):
@@ -46,7 +46,8 @@ def test_the_latest_landing_wins_whole_and_content_breaks_ties(spark):
         page(document("a", title=None), document(None), at=later),
     ]
     versions = with_lead_agency(parse_documents(frame(spark, tables.LANDING, pages)))
-    assert rows_of(current_versions(versions), "document_number", "title") == [("a", None), ("b", "y")]
+    winners = rows_of(current_versions(versions), "document_number", "title")
+    assert winners == [("a", None), ("b", "y")]
 
 
 def test_the_caller_can_send_a_topic_to_another_category(spark):

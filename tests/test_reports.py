@@ -4,7 +4,6 @@ import random
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from rulescope.operators.filings import Market
 from rulescope.queries.definitions import definition
@@ -22,7 +21,8 @@ from tests.support import assert_defined, assert_same, rows_of, run_sql
 def random_breakdowns(view, filters: dict) -> list[Breakdown]:
     """Each dimension alone, and mixtures of dimensions, under mixtures of filters."""
     draw = random.Random(3)
-    groupings = [[d] for d in view.dimensions] + [draw.sample(view.dimensions, n % 4) for n in range(16)]
+    groupings = [[dimension] for dimension in view.dimensions]
+    groupings += [draw.sample(view.dimensions, n % 4) for n in range(16)]
     return [
         Breakdown(f"b{n}", dimensions, dict(draw.sample(sorted(filters.items()), n % 3)))
         for n, dimensions in enumerate(groupings)
@@ -100,7 +100,8 @@ def test_short_lists_are_the_start_of_the_long_ones(built, awkward, limit):
 
 def test_sketches_estimate_distinct_counts_closely(spark, data_root):
     folder = str(data_root / "sf0.01")
-    exact = [tuple(r.values()) for r in run_sql(folder, definition("exposure_by_period")).to_pylist()]
+    counts = run_sql(folder, definition("exposure_by_period"))
+    exact = [tuple(row.values()) for row in counts.to_pylist()]
     estimates = {row[:3]: row[3:] for row in rows_of(approx_exposure_metrics(spark, folder))}
     assert len(estimates) == len(exact)
     for row in exact:
@@ -122,7 +123,8 @@ def walk_chains(links: dict) -> list[tuple]:
 def test_chains_of_any_shape_are_followed_to_their_end(spark):
     draw = random.Random(5)
     links = {f"r{n}": draw.choice([f"r{draw.randrange(210)}"] * 30 + [None]) for n in range(200)}
-    for name, length, back_to in [("long", 300, None), ("tail", 70, 68), ("ring", 70, 1), ("self", 2, 1)]:
+    shapes = [("long", 300, None), ("tail", 70, 68), ("ring", 70, 1), ("self", 2, 1)]
+    for name, length, back_to in shapes:
         pages = [f"{name}{n}" for n in draw.sample(range(length), length)]
         links |= dict(zip(pages, [*pages[1:], back_to and pages[back_to]], strict=True))
     links |= {"closed1": "closed2", "closed2": "closed1"}

@@ -66,7 +66,8 @@ def test_a_large_batch_of_requests_gets_the_same_hits(awkward, built, monkeypatc
 def test_approximate_search_finds_nearly_all_true_hits(spark, generated):
     folder, corpus = generated
     exact = set(run_sql(folder, definition("vector_search"))["request_id"].to_pylist())
-    requests = rows_of(Inputs(spark, folder).read(tables.SEARCH_REQUESTS), "request_id", "embedding")
+    saved = Inputs(spark, folder).read(tables.SEARCH_REQUESTS)
+    requests = rows_of(saved, "request_id", "embedding")
     usable = {request_id: vector for request_id, vector in requests if request_id in exact}
     assert recall(queries.approx_vector_search(spark, folder), usable, corpus) >= 0.95
 

@@ -68,7 +68,8 @@ def test_a_folder_is_landed_unchanged_beside_earlier_rows(spark, warehouse, tmp_
     now = datetime(2025, 1, 2, 3)
     load = land_folder(warehouse, fill(tmp_path / "responses", responses), now)
 
-    added = [('{\n  "results": ["é"]\r\n}\n', now, "page 1+%.json")] + [("[]", now, "many.bundle")] * 2
+    added = [(responses["page 1+%.json"].decode(), now, "page 1+%.json")]
+    added += [("[]", now, "many.bundle")] * 2
     assert rows_of(warehouse.read(tables.LANDING)) == sorted([earlier, *added], key=repr)
     assert rows_of(load.quarantined, "raw_json", "_source_file") == [
         ("", "empty.json"),
@@ -143,7 +144,8 @@ def test_the_listing_holds_only_non_empty_files_with_the_exact_ending(spark, war
     names = ["a.pdf", "a (1)+%.pdf", "b.PDF", "c.pdf.tmp", "d.pdf.pdf"]
     folder = fill(tmp_path / "store", {**dict.fromkeys(names, b"\xff1"), "e.pdf": b""})
     digest = hashlib.sha256(b"\xff1").hexdigest()
-    assert rows_of(write_listing(warehouse, FolderStore(spark, folder), numbers(spark, "a", "a"))) == [
+    listing = write_listing(warehouse, FolderStore(spark, folder), numbers(spark, "a", "a"))
+    assert rows_of(listing) == [
         ("a (1)+%", "a (1)+%.pdf", 2, digest, False),
         ("a", "a.pdf", 2, digest, True),
         ("d.pdf", "d.pdf.pdf", 2, digest, False),
@@ -169,7 +171,8 @@ def test_sync_fetches_each_missing_file_once_and_goes_on_after_failures(spark, w
         if url != "gone":
             yield from (Response(200, b"first"), Response(200, b"second"))
 
-    urls = {"have": "x", "empty": "e", "new": "n", "no": "", "../up": "u", "f1": "gone", "f2": "crash"}
+    urls = {"have": "x", "empty": "e", "new": "n", "no": "", "../up": "u"}
+    urls |= {"f1": "gone", "f2": "crash"}
     rows = [{"document_number": number, "pdf_url": url} for number, url in urls.items()]
     documents = frame(spark, tables.DOCUMENTS, rows)
     store = FolderStore(spark, fill(tmp_path / "store", {"have.pdf": b"old", "empty.pdf": b""}))
@@ -178,7 +181,8 @@ def test_sync_fetches_each_missing_file_once_and_goes_on_after_failures(spark, w
         status = sync_files(warehouse, store, documents, fetcher)
         return dict(rows_of(status, "document_number", "status"))
 
-    settled = {"have": "present", "no": "no_url", "../up": "bad_name", "f1": "failed", "f2": "failed"}
+    settled = {"have": "present", "no": "no_url", "../up": "bad_name"}
+    settled |= {"f1": "failed", "f2": "failed"}
     assert statuses() == {**settled, "empty": "downloaded", "new": "downloaded"}
     assert statuses() == {**settled, "empty": "present", "new": "present"}
     assert calls.values() == ["crash", "crash", "e", "gone", "gone", "n"]

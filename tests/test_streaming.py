@@ -157,7 +157,8 @@ def test_gold_rewrites_only_touched_months_and_recovers_from_a_stop(warehouse, i
     def run():
         layers.keep_gold(warehouse, silver_feed(inputs)).awaitTermination()
 
-    deliver(inputs, tables.LANDING, page(document("a"), document("b", publication_date="2020-01-01")))
+    old = document("b", publication_date="2020-01-01")
+    deliver(inputs, tables.LANDING, page(document("a"), old))
     run()
     before = data_files(warehouse, tables.GOLD)
     old_month = {path for path in before if "slice=202001" in path.parts}
