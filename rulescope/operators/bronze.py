@@ -51,6 +51,17 @@ def publication_date(element: Column, strict: bool = False) -> Column:
     return F.coalesce(iso_date(text), F.when(text.isNotNull(), F.raise_error(complaint)))
 
 
+def parse_with_lead_agency(landing: DataFrame) -> DataFrame:
+    """Bronze rows with their ``agency_name``, for a job that does not store bronze.
+
+    Reading the name from the element spares writing all agencies as JSON and parsing them again,
+    which takes as long as the rest of the parse.
+    """
+    name = F.try_variant_get("element", "$.agencies[0].name", "string")
+    rows = parse_documents(landing, keep=["element"])
+    return rows.withColumn("agency_name", name).drop("element")
+
+
 def with_lead_agency(bronze: DataFrame) -> DataFrame:
     """Add ``agency_name``, the name of the first agency. Later agencies never stand in for it."""
     agencies = F.try_parse_json("agencies_json")

@@ -12,6 +12,8 @@ from rulescope.storage.scratch import materialize, materialize_sized, materializ
 BROADCAST_LIMIT_SETTING = "spark.rulescope.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_SAMPLED_ROWS_PER_TASK = 1_000
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, that may be sent to every executor."""
@@ -79,10 +81,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     keys = list(on)
     tasks = task_count(rows.sparkSession)
     rows, totals = materialize_with(rows, count=F.count("*"))
-    share = totals["count"] // tasks + 1
-    # Fewer than ``tasks`` keys can exceed one task's share, which bounds this broadcast.
-    key_salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    hot_keys = F.broadcast(materialize(key_salts.where(F.col("_salts") > 1)))
+    hot_keys = F.broadcast(_hot_keys(rows, totals["count"], keys, tasks))
 
     salts = F.coalesce("_salts", F.lit(1))
     matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
@@ -94,6 +93,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return join_large(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, row_count: int, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The keys with more than one task's share of the rows, and the ``_salts`` that each needs.
+
+    Only about ``tasks`` keys can be that frequent, which bounds the result. They are estimated from
+    a sample; an error there changes the balance of a join and never its rows.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK * tasks / max(row_count, 1))
+    share = row_count * fraction / tasks + 1
+    salts = F.ceil(F.count("*") / share).alias("_salts")
+    return materialize(rows.sample(fraction, 0).groupBy(*keys).agg(salts).where("_salts > 1"))
+
+
 def fan_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner ``join_lookup`` for a lookup that has many partners for each of the ``rows``.
 

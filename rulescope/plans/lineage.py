@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescope.enrichment.rules import RuleEnricher
-from rulescope.operators.bronze import parse_documents, with_lead_agency
-from rulescope.operators.documents import Enricher, as_documents, current_versions, enrich_documents
+from rulescope.operators.bronze import parse_with_lead_agency
+from rulescope.operators.documents import Enricher, as_documents, current_versions
 from rulescope.operators.exposure import with_company_counts
 from rulescope.operators.filings import Market, with_filing_counts
 from rulescope.operators.industries import count_companies, industry_rows, listed_members
@@ -35,18 +35,18 @@ class Lineage:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        """One typed row per landed document element."""
-        return parse_documents(self.landing)
+        """One typed row per landed document element, with its lead agency."""
+        return parse_with_lead_agency(self.landing)
 
     @cached_property
     def silver(self) -> DataFrame:
         """Every bronze row, enriched."""
-        return enrich_documents(self.bronze, self.enricher)
+        return self.enricher(self.bronze)
 
     @cached_property
     def current(self) -> DataFrame:
-        """The current bronze row of each document, with its lead agency."""
-        return current_versions(with_lead_agency(self.bronze))
+        """The current bronze row of each document."""
+        return current_versions(self.bronze)
 
     @cached_property
     def documents(self) -> DataFrame:

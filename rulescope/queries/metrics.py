@@ -6,7 +6,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescope.enrichment.rules import with_entities
-from rulescope.operators.bronze import with_lead_agency
 from rulescope.operators.documents import current_versions
 from rulescope.operators.rollup import count_groups
 from rulescope.plans.lineage import Lineage
@@ -56,7 +55,7 @@ def regulation_trends(spark: SparkSession, folder: str) -> DataFrame:
 def compare_agencies(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's output and main topic, including the joint documents that others lead."""
     lineage = Lineage(spark, folder)
-    current = current_versions(with_lead_agency(lineage.bronze), "agencies_json")
+    current = current_versions(lineage.bronze, "agencies_json")
     return trends.agency_profiles(lineage.enricher(current))
 
 

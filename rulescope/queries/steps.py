@@ -20,7 +20,7 @@ def flatten_results(spark: SparkSession, folder: str) -> DataFrame:
 def primary_agency(spark: SparkSession, folder: str) -> DataFrame:
     """The lead agency of each bronze row, and how many agencies the row names in all."""
     named = F.zeroifnull(F.array_size(bronze.agency_names("agencies_json")))
-    return bronze.with_lead_agency(Lineage(spark, folder).bronze).select(
+    return Lineage(spark, folder).bronze.select(
         "document_number", "_ingested_at", "agency_name", named.alias("agency_count")
     )
 

@@ -30,7 +30,7 @@ def similar_documents(
     vectors = materialize(usable.select("document_number", "embedding", vector_key))
     leading = materialize(top_per_group(vectors, ["request_id"], ["document_number"], limit + 1))
     index = CellIndex.write(Warehouse.scratch(documents.sparkSession), leading, dimensions)
-    hits = index.search(leading.where(F.col("position") == 1), limit + 1, recall, dimensions)
+    hits = index.search(leading.where(F.col("position") == 1), limit + 1, index.probes_for(recall))
 
     hit = F.struct("rank", F.col("document_number").alias("similar_document_number"), "score")
     lists = hits.groupBy("request_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))

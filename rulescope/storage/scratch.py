@@ -24,11 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(files.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rulescope-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rulescope-"))
     return context.getCheckpointDir()
 
 
@@ -51,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and compute named aggregates of them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[c.alias(name) for name, c in totals.items()]))

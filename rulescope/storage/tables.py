@@ -245,7 +245,9 @@ VECTOR_CELLS = Table("vector_cells", {"cell": "int", "centre": "array<double>",
 VECTOR_MEMBERS = Table(
     "vector_members", {"cell": "int", **ABSTRACT_VECTORS.types}, sort_by=("cell",)
 )
-VECTOR_RECALL = Table("vector_recall", {"probes": "int", "recall": "double"})
+VECTOR_RECALL = Table(
+    "vector_recall", {"is_stray": "boolean", "probes": "int", "recall": "double"}
+)
 
 # Learned from the corpus
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rulescope.operators.bronze import parse_documents
+from rulescope.operators.bronze import parse_documents, parse_with_lead_agency
 from rulescope.operators.documents import Enricher, enrich_documents
 from rulescope.operators.rollup import ENTRY_FIELDS, GOLD_KEY, listed_entries, roll_up
 from rulescope.sources.landing import land
@@ -60,7 +60,7 @@ def keep_gold(warehouse: Warehouse, silver: Feed) -> StreamingQuery:
 
 def enriched_feed(landing: Feed, enricher: Enricher) -> Feed:
     """Silver rows straight from landed pages, for a job that runs without a stored silver table."""
-    return landing.map(lambda pages: enrich_documents(parse_documents(pages), enricher))
+    return landing.map(lambda pages: enricher(parse_with_lead_agency(pages)))
 
 
 def _stream_name(warehouse: Warehouse, batch: Batch) -> str:

@@ -84,8 +84,10 @@ def test_a_stored_index_probes_few_cells_of_clustered_vectors(spark, warehouse,
     assert stored.probes_for(0.9) <= len(stored.centres) / 4
 
 
-def test_an_index_probes_more_cells_when_vectors_have_no_structure(spark, warehouse):
-    corpus = {f"d{n}": vector for n, vector in enumerate(random_vectors(900))}
+@pytest.mark.parametrize("clustered", [False, True])
+def test_requests_unlike_the_corpus_still_find_their_hits(spark, warehouse, generated, clustered):
+    scattered = {f"d{n}": vector for n, vector in enumerate(random_vectors(900))}
+    corpus = generated[1] if clustered else scattered
     asked = dict(enumerate(random_vectors(40, seed=1)))
     requests = [{"request_id": n, "embedding": vector} for n, vector in asked.items()]
     stored = CellIndex.write(warehouse, frame(spark, tables.ABSTRACT_VECTORS, corpus.items()))
