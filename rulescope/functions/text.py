@@ -6,8 +6,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rulescope.functions.expressions import let
-
 _TOKEN = r"[\p{L}\p{N}]+"
 # A lone space is already in its final form; not matching it saves a replacement per word.
 _IRREGULAR_SPACE = r"[ \t\n\r\f]{2,}|[\t\n\r\f]"
@@ -35,29 +33,6 @@ def distinct_tokens(text: Column | str) -> Column:
     return F.array_distinct(tokens(text))
 
 
-def term_counts(text: Column | str) -> Column:
-    """Each distinct token as a ``term`` with its ``term_count``, in term order.
-
-    Equal tokens are neighbours once sorted, so they are counted inside the row, without a shuffle.
-    """
-
-    def count_runs(terms: Column) -> Column:
-        marks = F.transform(terms, lambda t, i: F.when(~t.eqNullSafe(F.get(terms, i + 1)), i + 1))
-
-        def describe(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    F.get(terms, end - 1).alias("term"),
-                    (end - F.zeroifnull(F.get(ends, i - 1))).cast("bigint").alias("term_count"),
-                ),
-            )
-
-        return let(F.array_compact(marks), describe)
-
-    return let(F.sort_array(tokens(text)), count_runs)
-
-
 def has_token(text: Column | str) -> Column:
     """Whether the text has any token; cheaper than extracting them all."""
     return F.rlike(text, F.lit(_TOKEN))

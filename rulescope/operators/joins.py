@@ -80,13 +80,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     """
     keys = list(on)
     tasks = task_count(rows.sparkSession)
-    rows, totals = materialize_with(rows, count=F.count("*"))
+    # Salting by a checkpointed row id also separates equal rows, and holds when a task is retried.
+    numbered = rows.withColumn("_salt", F.monotonically_increasing_id())
+    rows, totals = materialize_with(numbered, count=F.count("*"))
     hot_keys = F.broadcast(_hot_keys(rows, totals["count"], keys, tasks))
 
     salts = F.coalesce("_salts", F.lit(1))
     matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
-    salt = F.pmod(F.xxhash64(*rows.columns), F.when(matches_nothing, tasks).otherwise(salts))
-    left = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
+    salt = F.pmod(F.xxhash64("_salt"), F.when(matches_nothing, tasks).otherwise(salts))
+    left = rows.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
     right = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

@@ -31,7 +31,8 @@ class Inputs:
 
     def read(self, table: Table) -> DataFrame:
         """The declared columns of a table. Extra columns are ignored and no value is converted."""
-        rows = self.spark.read.schema(table.ddl).parquet(self.checked_path(table))
+        reader = self.spark.read.schema(table.ddl)
+        rows = reader.parquet(self.checked_path(table), recursiveFileLookup=table.nested)
         return rows.select(*table.columns)
 
     def checked_path(self, table: Table) -> str:
@@ -43,11 +44,9 @@ class Inputs:
         path = table_path(self.folder, table)
         if not self.has(table):
             raise TableError(f"Input table {table.name} is missing: nothing at {path}")
+        stored = self.spark.read.parquet(path, recursiveFileLookup=table.nested).dtypes
         # Whether Spark infers a zone for Parquet timestamps depends on a session setting.
-        found = {
-            column: "timestamp_ntz" if kind == "timestamp" else kind
-            for column, kind in self.spark.read.parquet(path).dtypes
-        }
+        found = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in stored}
         problems = [
             f"{column} must be {expected} but is {found.get(column, 'missing')}"
             for column, expected in table.types.items()

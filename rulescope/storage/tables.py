@@ -9,13 +9,15 @@ class Table:
     """A declared Parquet table.
 
     ``partition_by`` maps each folder level to the SQL expression that gives it. ``sort_by`` orders
-    the rows in each file, so that Parquet's statistics can skip most of them for a lookup.
+    the rows in each file, so that Parquet's statistics can skip most of them for a lookup. The files
+    of a ``nested`` table count at any depth, so that loads can be added beside delivered files.
     """
 
     name: str
     types: Mapping[str, str]
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    nested: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -44,6 +46,7 @@ _BY_CATEGORY = {"regulatory_category": "regulatory_category"}
 LANDING = Table(
     "raw_regulations",
     {"raw_json": "string", "_ingested_at": "timestamp_ntz", "_source_file": "string"},
+    nested=True,
 )
 REGULATION_FILES = Table(
     "regulation_files",
@@ -98,7 +101,7 @@ COMPANY_INPUTS = (COMPANY_INDEX, COMPANY_CHARACTERISTICS, REPORT_INDEX)
 
 # Landing and the document store
 
-QUARANTINE = Table("quarantined_payloads", LANDING.types)
+QUARANTINE = Table("quarantined_payloads", LANDING.types, nested=True)
 STORED_FILES = Table(
     "stored_files",
     {

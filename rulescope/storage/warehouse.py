@@ -57,7 +57,8 @@ class Warehouse:
         """The table's rows together with its partition columns, for callers that prune by them."""
         if not self.has(table):
             raise TableError(f"Table {table.name} is missing or unfinished at {self.path(table)}")
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        reader = self.spark.read.schema(table.ddl)
+        return reader.parquet(self.path(table), recursiveFileLookup=table.nested)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with exactly the declared columns."""
@@ -95,10 +96,10 @@ class Warehouse:
 
     def read_loads(self, table: Table, prefix: str) -> DataFrame:
         """The rows of the loads whose name starts with ``prefix``; none before the first load."""
-        rows = self.scan(table) if self.has(table) else None
-        if rows is None or _LOAD not in rows.columns:
+        if not self.has(table):
             return self.empty(table)
-        return rows.where(F.col(_LOAD).cast("string").startswith(prefix)).select(*table.columns)
+        in_loads = F.col("_metadata.file_path").contains(f"/{_LOAD}={prefix}")
+        return self.scan(table).where(in_loads).select(*table.columns)
 
     def _load_path(self, table: Table, load: str) -> str:
         return files.join(self.path(table), f"{_LOAD}={load}")

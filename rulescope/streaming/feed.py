@@ -63,13 +63,15 @@ class Feed:
         if files.is_file(inputs.spark, path):
             # The file source takes a folder or a pattern, but not the name of a single file.
             path = files.join(inputs.folder, f"{{{table.name}}}.parquet")
-        return cls(_table_stream(inputs.spark, path, table), every, (spread_scan,))
+        reader = _file_reader(inputs.spark).schema(table.ddl)
+        return cls(reader.parquet(path, recursiveFileLookup=table.nested), every).map(spread_scan)
 
     @classmethod
     def of_stored(cls, warehouse: Warehouse, table: Table, every: str | None = None) -> "Feed":
         """The loads that another job appends to a table of the warehouse."""
-        stream = _table_stream(warehouse.spark, warehouse.path(table), table)
-        return cls(stream, every, (spread_scan,))
+        reader = _file_reader(warehouse.spark).schema(table.ddl)
+        stream = reader.parquet(warehouse.path(table), recursiveFileLookup=True)
+        return cls(stream, every).map(spread_scan)
 
     @classmethod
     def of_responses(cls, spark: SparkSession, folder: str, every: str | None = None) -> "Feed":
@@ -97,10 +99,6 @@ class Feed:
         return sink.option("checkpointLocation", checkpoint).start()
 
 
-def _table_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return _file_reader(spark).schema(table.ddl).parquet(path, recursiveFileLookup=True)
-
-
 def _file_reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark would ignore a file dated more than a week before the newest one.
     return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")

@@ -17,6 +17,7 @@ from rulescope.functions.payloads import parse_payload
 from rulescope.functions.vectors import cosine, is_usable
 from rulescope.operators.industries import industry_category
 from rulescope.reports.company_pages import split_label
+from rulescope.search.index import corpus_of, postings_of
 from rulescope.storage.scratch import local_frame
 
 
@@ -85,11 +86,14 @@ def test_usable_vectors_and_their_cosine(spark, value):
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("aAbé9 .!?\t\n\f\xa0-", max_size=30), min_size=25, max_size=40))
 def test_sentences_and_term_counts_agree_with_python(spark, value, texts):
-    found = evaluate(spark, F.struct(text.sentences(value), text.term_counts(value)), texts)
-    for original, (sentences, counts) in zip(texts, found, strict=True):
+    for original, found in zip(texts, evaluate(spark, text.sentences(value), texts), strict=True):
         spaced = re.sub(r"[ \t\n\r\f]+", " ", original).strip(" ")
-        assert sentences == [s.strip(" ") for s in re.findall(r"[^.!?]+[.!?]*", spaced)]
-        assert counts == sorted(Counter(re.findall(r"\w+", original.lower())).items())
+        assert found == [s.strip(" ") for s in re.findall(r"[^.!?]+[.!?]*", spaced)]
+
+    corpus = corpus_of(local_frame(spark, "document_number int, abstract string", enumerate(texts)))
+    postings = postings_of(corpus).select(F.struct("document_number", "term"), "term_count")
+    words = [(n, word) for n, t in enumerate(texts) for word in re.findall(r"\w+", t.lower())]
+    assert sorted(postings.collect()) == sorted(Counter(words).items())
 
 
 def test_the_inverse_of_the_filing_window_is_exact(spark, value):

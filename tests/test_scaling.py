@@ -48,8 +48,9 @@ def test_a_salted_join_equals_a_plain_one(spark, wide_shuffles, how):
     assert_same(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_and_null_keys(spark, wide_shuffles):
-    joined = salted_join(skewed_rows(spark), spark.range(10).toDF("key"), ["key"], "left")
+def test_a_salted_join_spreads_equal_rows_and_null_keys(spark, wide_shuffles):
+    keys_alone = skewed_rows(spark).drop("id")
+    joined = salted_join(keys_alone, spark.range(10).toDF("key"), ["key"], "left")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 6_000 / 3
 

@@ -19,7 +19,7 @@ from rulescope.storage import tables
 from rulescope.storage.files import TaskFolder
 from rulescope.storage.scratch import local_frame
 from rulescope.storage.tables import TableError
-from tests.support import CallLog, document, frame, page, rows_of
+from tests.support import CallLog, document, frame, page, rows_of, write_inputs
 
 
 def fill(folder, contents: dict[str, bytes]) -> str:
@@ -79,11 +79,12 @@ def test_a_folder_is_landed_unchanged_beside_earlier_rows(spark, warehouse, tmp_
     ]
 
 
-def test_a_repeated_load_adds_nothing(spark, warehouse):
+def test_loads_add_to_delivered_files_and_a_repeated_load_adds_nothing(spark, warehouse):
+    inputs = Inputs(spark, write_inputs(warehouse.root, {tables.LANDING: [page()]}))
     arrivals = frame(spark, tables.LANDING, [page(document("a"))] * 2)
     for name in ("one", "one", "two"):
         land(warehouse, arrivals, name)
-    assert warehouse.read(tables.LANDING).count() == 4
+    assert warehouse.read(tables.LANDING).count() == inputs.read(tables.LANDING).count() == 5
 
 
 def test_a_crawl_resumes_with_only_the_pages_that_it_lacks(warehouse, tmp_path):
