@@ -9,7 +9,9 @@ from rulescope.queries import search as queries
 from rulescope.queries.definitions import definition
 from rulescope.search import blocks, hybrid, index, keyword
 from rulescope.search.cells import CellIndex
+from rulescope.search.filters import without_filters
 from rulescope.search.similar import similar_documents
+from rulescope.search.vector import search_by_meaning
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from tests.support import assert_defined, frame, rows_of, run_sql
@@ -63,6 +65,19 @@ def test_a_large_batch_of_requests_gets_the_same_hits(awkward, built, monkeypatc
     assert_defined(hits, "search_regulations", awkward)
 
 
+def test_exact_search_over_many_tied_vectors_equals_brute_force(spark):
+    vectors = np.random.default_rng(0).choice([-1.0, 1.0], size=(3_000, 32))
+    corpus = [(f"d{n:04}", vector) for n, vector in enumerate(vectors.tolist())]
+    requests = [{"request_id": n, "embedding": corpus[n][1]} for n in range(20)]
+    hits = search_by_meaning(
+        frame(spark, tables.ABSTRACT_VECTORS, corpus),
+        without_filters(frame(spark, tables.SEARCH_REQUESTS, requests)),
+    )
+    best = np.argsort(-vectors[:20] @ vectors.T, axis=1, kind="stable")[:, :10]
+    found = [hit.document_number for hit in sorted(hits.collect())]
+    assert found == [corpus[n][0] for n in best.ravel()]
+
+
 def test_approximate_search_finds_nearly_all_true_hits(spark, generated):
     folder, corpus = generated
     exact = set(run_sql(folder, definition("vector_search"))["request_id"].to_pylist())
