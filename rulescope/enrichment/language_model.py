@@ -11,7 +11,7 @@ from rulescope.enrichment.rules import MISSING_SUMMARY_INPUT, MISSING_TOPIC_INPU
 from rulescope.functions import text
 from rulescope.functions.dates import WRITTEN_DATE, written_date
 from rulescope.functions.expressions import let
-from rulescope.functions.payloads import member_text, parse_payload
+from rulescope.functions.payloads import is_json, member_text
 from rulescope.operators.joins import deal, join_lookup
 from rulescope.storage.scratch import materialize
 from rulescope.taxonomy import OTHER_TOPIC, TOPICS
@@ -37,8 +37,9 @@ def summary_prompt() -> Column:
 class ModelEnricher:
     """An enricher that asks ``model`` once per distinct abstract, so equal abstracts always agree.
 
-    A reply that isn't JSON leaves the entities null, and a label outside ``topics`` gives 'other'.
-    With ``tolerate_failures``, a prompt that fails is treated likewise and gives an empty summary.
+    A reply that isn't JSON leaves the entities null. The topic is the first of ``topics``, which
+    are lower-case words, that the reply names, else 'other'. With ``tolerate_failures``, a prompt
+    that fails is treated likewise and gives an empty summary.
     """
 
     model: Model
@@ -75,19 +76,18 @@ class ModelEnricher:
         replies = outcomes.select(
             "_text_key",
             F.col("summary.reply").alias("summary"),
-            parse_payload("entities.reply").alias("entities"),
-            F.array_join(text.tokens("topic.reply"), " ").alias("label"),
+            F.when(is_json("entities.reply"), F.col("entities.reply")).alias("entities"),
+            F.array_intersect(text.tokens("topic.reply"), F.lit(list(self.topics))).alias("labels"),
         )
         stated = text.fold(member_text("entities", "compliance_deadline"))
         deadline = let(text.first_group(stated, f"({WRITTEN_DATE})"), written_date)
-        label = F.col("label")
         return replies.select(
             "_text_key",
             text.collapse_whitespace(F.coalesce("summary", F.lit(""))).alias("summary"),
             member_text("entities", "industry").alias("industry"),
             member_text("entities", "affected_parties").alias("affected_parties"),
             deadline.alias("compliance_deadline"),
-            F.when(label.isin(*self.topics), label).otherwise(OTHER_TOPIC).alias("primary_topic"),
+            F.coalesce(F.get("labels", 0), F.lit(OTHER_TOPIC)).alias("primary_topic"),
         )
 
 

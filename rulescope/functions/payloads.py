@@ -1,55 +1,120 @@
-"""Reading API responses as variants. Nothing here fails on a malformed payload."""
+"""Reading JSON text of any shape. Nothing here fails on a malformed payload.
+
+Spark has two JSON readers, and neither is enough alone. A variant knows the type of every value,
+but decodes strings with the JVM's default charset, which garbles non-ASCII text on a machine
+without a UTF-8 locale. ``from_json`` gets text right, but cannot tell the string "7" from the
+number 7. So structure is taken from variants, and text only ever from ``from_json``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import let
 
-_END_MARK = "end of payload"
+# Both readers stop after the first value and ignore whatever follows. Reading ``[<text>, <mark>]``
+# and finding the mark in second place proves that nothing did follow.
+_MARK = "end_of_payload"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether the whole text is one valid JSON value."""
+    return F.isnotnull(_structure(text))
+
+
+def result_count(text: Column | str) -> Column:
+    """The length of a valid payload's top-level ``results`` array, null without such an array."""
+    return F.array_size(F.try_variant_get(_structure(text), "$.results", "array<variant>"))
 
 
-def parse_payload(text: Column | str) -> Column:
-    """The text as a variant, null unless the whole of it is one valid JSON value.
+def result_texts(text: Column | str) -> Column:
+    """Each element of a valid payload's ``results`` as JSON text, null without such an array."""
+    elements = F.try_variant_get(_structure(text), "$.results", "array<variant>")
+    return F.zip_with(elements, F.from_json(text, "results array<string>")["results"], _as_json)
 
-    ``try_parse_json`` stops after the first value and ignores whatever follows. Parsing
-    ``[<text>, <mark>]`` and finding the mark in second place proves that nothing did follow.
+
+def result_members(text: Column | str, names: Sequence[str], json_name: str) -> Column:
+    """Per element of ``results``: the ``member_text`` of ``names`` and one ``member_json``.
+
+    A regular page, whose elements are all objects, is read in a single pass. Any other payload is
+    taken apart element by element, which gives the same values at several times the cost.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    schema = ", ".join(f"`{name}` string" for name in (*names, json_name))
+
+    def members(element: Column) -> Column:
+        texts = F.from_json(element, schema)
+        return texts.withField(json_name, member_json(element, json_name))
 
+    def choose(read: Column) -> Column:
+        is_regular = (
+            read["mismatch"].isNull()
+            & F.get(read["pair"], 1)[_MARK]
+            & ~F.rlike(text, F.lit(rf'"{json_name}"\s*:\s*"'))
+        )
+        one_by_one = F.transform(result_texts(text), members)
+        return F.when(is_regular, read["pair"][0]["results"]).otherwise(one_by_one)
 
-def results(payload: Column | str) -> Column:
-    """The elements of a payload's top-level ``results`` array, null without such an array."""
-    return F.try_variant_get(payload, "$.results", "array<variant>")
+    pair = f"pair array<struct<results array<struct<{schema}>>, {_MARK} boolean>>, mismatch string"
+    wrapped = F.concat(F.lit('{"pair":'), _marked(text), F.lit("}"))
+    return let(F.from_json(wrapped, pair, _STANDARD_JSON), choose)
 
 
-def result_count(payload: Column | str) -> Column:
-    """The length of a payload's top-level ``results`` array, null without such an array."""
-    return F.array_size(results(payload))
+def element_texts(json: Column | str) -> Column:
+    """Each element of a JSON array as JSON text, null for any other value."""
+    elements = F.try_variant_get(F.try_parse_json(json), "$", "array<variant>")
+    return F.zip_with(elements, F.from_json(json, "array<string>"), _as_json)
 
 
-def member_text(value: Column | str, name: str) -> Column:
+def member_text(json: Column | str, name: str) -> Column:
     """An object's member as text: a string unescaped, null as null, anything else as JSON."""
-    return F.try_variant_get(value, f"$.{name}", "string")
+    return F.from_json(json, f"`{name}` string")[name]
 
 
-def member_json(value: Column | str, name: str) -> Column:
+def member_json(json: Column | str, name: str) -> Column:
     """An object's member as JSON text, null if it is missing or JSON null."""
-    member = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(~F.is_variant_null(member), F.to_json(member))
+    return F.nullif(_as_json(_member(json, name), member_text(json, name)), F.lit("null"))
 
 
-def member_string(value: Column | str, name: str) -> Column:
+def member_string(json: Column | str, name: str) -> Column:
     """An object's member if it is a JSON string, else null."""
-    return F.when(member_json(value, name).startswith('"'), member_text(value, name))
+    return F.when(_is_string(_member(json, name)), member_text(json, name))
 
 
-def is_bare_document(payload: Column | str) -> Column:
+def is_bare_document(text: Column | str) -> Column:
     """Whether a payload is one numbered document rather than a page of them."""
-    return member_text(payload, "document_number").isNotNull() & results(payload).isNull()
+    is_numbered = member_text(text, "document_number").isNotNull()
+    return is_numbered & is_json(text) & result_count(text).isNull()
+
+
+def _marked(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
+
+
+def _structure(text: Column | str) -> Column:
+    """The text as a variant, null unless the whole of it is one valid JSON value."""
+
+    def first_if_marked(pair: Column) -> Column:
+        is_marked = F.try_variant_get(pair, f"$[1].{_MARK}", "boolean")
+        return F.when(is_marked, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(F.try_parse_json(_marked(text)), first_if_marked)
+
+
+def _member(json: Column | str, name: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(json), f"$.{name}", "variant")
+
+
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _as_json(value: Column, text: Column) -> Column:
+    """A value's JSON, given its variant and the text that ``from_json`` read for it."""
+    quoted = F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)\]", 1)
+    return F.when(_is_string(value), quoted).otherwise(F.coalesce(text, F.lit("null")))

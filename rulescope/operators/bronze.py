@@ -6,13 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.dates import iso_date
-from rulescope.functions.payloads import member_json, member_text, parse_payload, results
+from rulescope.functions.payloads import element_texts, member_text, result_members, result_texts
+
+# The members of a document that bronze keeps as text.
+_TEXT_MEMBERS = (
+    "document_number",
+    "title",
+    "abstract",
+    "type",
+    "publication_date",
+    "html_url",
+    "pdf_url",
+)
 
 
 def flatten_results(landing: DataFrame) -> DataFrame:
-    """One row per ``element`` of each page's results array. Other payloads give no rows."""
-    elements = F.posexplode(results(parse_payload("raw_json")))
-    return landing.select("*", elements.alias("element_index", "element")).drop("raw_json")
+    """One row per element of each page's results, as JSON. Other payloads give no rows."""
+    elements = F.posexplode(result_texts("raw_json")).alias("element_index", "element_json")
+    return landing.select("_source_file", "_ingested_at", elements)
+
+
+def page_documents(raw_json: Column | str) -> Column:
+    """The members that bronze reads from each element of a page, null for any other payload."""
+    return result_members(raw_json, _TEXT_MEMBERS, "agencies")
 
 
 def parse_documents(
@@ -22,54 +38,39 @@ def parse_documents(
 
     A publication date that is not a real yyyy-mm-dd date becomes null and its row stays. With
     ``strict_dates`` it fails the job instead; a missing date is null in both modes. ``keep`` names
-    further columns of the flattened rows to carry along.
+    further columns to carry along: those of the landing rows, or ``element_index``.
     """
-    return flatten_results(landing).select(
-        member_text("element", "document_number").alias("document_number"),
-        member_text("element", "title").alias("title"),
-        member_text("element", "abstract").alias("abstract"),
-        member_text("element", "type").alias("regulation_type"),
-        publication_date(F.col("element"), strict_dates).alias("publication_date"),
-        member_json("element", "agencies").alias("agencies_json"),
-        member_text("element", "html_url").alias("html_url"),
-        member_text("element", "pdf_url").alias("pdf_url"),
+    elements = F.posexplode(page_documents("raw_json")).alias("element_index", "element")
+    return landing.select("*", elements).select(
+        "element.document_number",
+        "element.title",
+        "element.abstract",
+        F.col("element.type").alias("regulation_type"),
+        _publication_date(F.col("element"), strict_dates).alias("publication_date"),
+        F.col("element.agencies").alias("agencies_json"),
+        "element.html_url",
+        "element.pdf_url",
         "_ingested_at",
         *keep,
     )
 
 
-def publication_date(element: Column, strict: bool = False) -> Column:
-    """The publication date of a document element."""
-    text = member_text(element, "publication_date")
-    if not strict:
-        return iso_date(text)
-    complaint = F.format_string(
-        "Unreadable publication_date '%s' in document %s",
-        text,
-        member_text(element, "document_number"),
-    )
-    return F.coalesce(iso_date(text), F.when(text.isNotNull(), F.raise_error(complaint)))
-
-
-def parse_with_lead_agency(landing: DataFrame) -> DataFrame:
-    """Bronze rows with their ``agency_name``, for a job that does not store bronze.
-
-    Reading the name from the element spares writing all agencies as JSON and parsing them again,
-    which takes as long as the rest of the parse.
-    """
-    name = F.try_variant_get("element", "$.agencies[0].name", "string")
-    rows = parse_documents(landing, keep=["element"])
-    return rows.withColumn("agency_name", name).drop("element")
-
-
 def with_lead_agency(bronze: DataFrame) -> DataFrame:
     """Add ``agency_name``, the name of the first agency. Later agencies never stand in for it."""
-    agencies = F.try_parse_json("agencies_json")
-    return bronze.withColumn("agency_name", F.try_variant_get(agencies, "$[0].name", "string"))
+    return bronze.withColumn("agency_name", F.get_json_object("agencies_json", "$[0].name"))
 
 
 def agency_names(agencies_json: Column | str) -> Column:
     """The distinct names of all of a document's agencies, null unless they form an array."""
-    agencies = F.try_variant_get(F.try_parse_json(agencies_json), "$", "array<variant>")
-    names = F.transform(agencies, lambda agency: member_text(agency, "name"))
+    names = F.transform(element_texts(agencies_json), lambda agency: member_text(agency, "name"))
     return F.array_distinct(F.array_compact(names))
+
+
+def _publication_date(element: Column, strict: bool) -> Column:
+    text = element["publication_date"]
+    if not strict:
+        return iso_date(text)
+    complaint = F.format_string(
+        "Unreadable publication_date '%s' in document %s", text, element["document_number"]
+    )
+    return F.coalesce(iso_date(text), F.when(text.isNotNull(), F.raise_error(complaint)))

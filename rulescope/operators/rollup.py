@@ -1,9 +1,9 @@
 """The gold table: counts and document lists per publication date, type, topic and agency."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulescope.operators.joins import join_lookup
+from rulescope.operators.joins import join_lookup, stack
 from rulescope.storage.scratch import materialize_with
 from rulescope.storage.tables import GOLD
 
@@ -23,7 +23,7 @@ def roll_up(silver: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> DataFr
     """One row per group, listing an entry for each of its silver rows, repeats included.
 
     An ordinary group is a single row with ``part`` 0. A group beyond ``entries_per_row`` is listed
-    in several parts, built by different tasks, whose counts add up to the group's. ``silver`` is
+    in parts 1, 2, ..., built by different tasks, whose counts add up to the group's. ``silver`` is
     read twice, the first time for its keys alone, so pass stored rows.
     """
     entries = silver.select(
@@ -47,7 +47,7 @@ def _deal_into_parts(entries: DataFrame) -> DataFrame:
     """Give each entry a ``part`` by its hash, and deal its copies over the following parts."""
     distinct = entries.groupBy("key", "parts", "entry").agg(F.count("*").alias("copies"))
     turn = F.explode(F.sequence(F.lit(1), F.least("copies", "parts"))).alias("turn")
-    part = F.pmod(F.hash("entry") + F.col("turn"), F.col("parts")).cast("int").alias("part")
+    part = (F.pmod(F.hash("entry") + F.col("turn"), F.col("parts")) + 1).cast("int").alias("part")
     shares = distinct.select("*", turn).select("*", part).repartition("key", "part")
     copy = F.explode(F.sequence("turn", "copies", "parts")).alias("copy")
     return shares.select("key", "entry", "part", copy).drop("copy")
@@ -59,13 +59,23 @@ def listed_entries(gold: DataFrame) -> DataFrame:
 
 
 def as_text(gold: DataFrame) -> DataFrame:
-    """Gold for flat exports: one row per group, its entries as sorted, tab-separated lines."""
+    """Gold for flat exports: one row per group, its entries as sorted, tab-separated lines.
 
-    def line(entry):
+    Only the parts of oversized groups are shuffled, to be joined into the one value asked for.
+    """
+
+    def line(entry: Column) -> Column:
         return F.concat_ws("\t", *[F.coalesce(entry[name], F.lit("")) for name in ENTRY_FIELDS])
 
-    lines = F.sort_array(F.flatten(F.collect_list(F.transform("regulations", line))))
-    return gold.groupBy(*GOLD_KEY).agg(
-        F.sum("regulation_count").alias("regulation_count"),
-        F.array_join(lines, "\n").alias("regulations"),
+    lines = gold.withColumn("lines", F.transform("regulations", line))
+    rejoined = (
+        lines.where(F.col("part") > 0)
+        .groupBy(*GOLD_KEY)
+        .agg(
+            F.sum("regulation_count").alias("regulation_count"),
+            F.flatten(F.collect_list("lines")).alias("lines"),
+        )
     )
+    text = F.array_join(F.sort_array("lines"), "\n").alias("regulations")
+    groups = stack(lines.where(F.col("part") == 0), rejoined)
+    return groups.select(*GOLD_KEY, "regulation_count", text)

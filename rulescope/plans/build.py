@@ -108,5 +108,10 @@ def refresh_companies(
 
 def count_rows(warehouse: Warehouse, *stored: tables.Table) -> DataFrame:
     """The ``row_count`` of each stored table, by reading it back."""
-    count = F.count("*").alias("row_count")
-    return stack(*[warehouse.read(t).agg(F.lit(t.name).alias("table_name"), count) for t in stored])
+    counts = [
+        warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"), F.expr(table.row_count).alias("row_count")
+        )
+        for table in stored
+    ]
+    return stack(*counts)

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescope.enrichment.rules import RuleEnricher
-from rulescope.operators.bronze import parse_with_lead_agency
+from rulescope.operators.bronze import parse_documents, with_lead_agency
 from rulescope.operators.documents import Enricher, as_documents, current_versions
 from rulescope.operators.exposure import with_company_counts
 from rulescope.operators.filings import Market, with_filing_counts
@@ -36,7 +36,7 @@ class Lineage:
     @cached_property
     def bronze(self) -> DataFrame:
         """One typed row per landed document element, with its lead agency."""
-        return parse_with_lead_agency(self.landing)
+        return with_lead_agency(parse_documents(self.landing))
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import zero_if_null
-from rulescope.functions.payloads import parse_payload, result_count
+from rulescope.functions.payloads import result_count
 from rulescope.operators.rollup import GOLD_KEY
 from rulescope.reports.audits import repeated_keys
 from rulescope.storage.scratch import local_frame
-from rulescope.storage.tables import BRONZE, GOLD, SILVER, TableError
+from rulescope.storage.tables import BRONZE, GOLD, LANDING, SILVER, TableError
 from rulescope.storage.warehouse import Warehouse
 
 
@@ -18,17 +18,17 @@ def reconcile_layers(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     Raises ``TableError`` if a layer is missing or a key repeats in gold.
     """
     layers = {
-        "raw": (landing, result_count(parse_payload("raw_json"))),
-        "bronze": (warehouse.read(BRONZE), F.lit(1)),
-        "silver": (warehouse.read(SILVER), F.lit(1)),
-        "gold": (warehouse.read(GOLD), F.col("regulation_count")),
+        "raw": (LANDING, landing, result_count("raw_json")),
+        "bronze": (BRONZE, warehouse.read(BRONZE), F.lit(1)),
+        "silver": (SILVER, warehouse.read(SILVER), F.lit(1)),
+        "gold": (GOLD, warehouse.read(GOLD), F.col("regulation_count")),
     }
     if repeats := repeated_keys(warehouse.read(GOLD), [*GOLD_KEY, "part"]).take(1):
         raise TableError(f"A key repeats in {GOLD.name}: {repeats[0].asDict()}")
 
     totals = {
-        layer: rows.agg(F.count("*"), zero_if_null(F.sum(documents)).alias("documents")).first()
-        for layer, (rows, documents) in layers.items()
+        layer: rows.agg(F.expr(table.row_count), zero_if_null(F.sum(n)).alias("documents")).first()
+        for layer, (table, rows, n) in layers.items()
     }
     return local_frame(
         warehouse.spark,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescope.functions.payloads import member_text, parse_payload
+from rulescope.functions.payloads import member_text
 from rulescope.operators.bronze import parse_documents, with_lead_agency
 from rulescope.operators.joins import stack
 from rulescope.plans.lineage import Lineage
@@ -18,7 +18,7 @@ def load_single_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Land one page per document, rescuing bare documents, and show what bronze reads from each."""
     pages = split_documents(Lineage(spark, folder).landing)
     landed = Warehouse.scratch(spark).append(tables.LANDING, pages, new_load("documents"))
-    with_origin = landed.withColumn("origin", member_text(parse_payload("raw_json"), "origin"))
+    with_origin = landed.withColumn("origin", member_text("raw_json", "origin"))
     return parse_documents(with_origin, keep=["origin"]).select(
         "origin",
         "document_number",

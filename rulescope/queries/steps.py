@@ -12,9 +12,7 @@ from rulescope.storage import tables
 
 def flatten_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each element of each landed page as JSON, with the members that bronze does not keep."""
-    return bronze.flatten_results(Lineage(spark, folder).landing).select(
-        "_source_file", "_ingested_at", "element_index", F.to_json("element").alias("element_json")
-    )
+    return bronze.flatten_results(Lineage(spark, folder).landing)
 
 
 def primary_agency(spark: SparkSession, folder: str) -> DataFrame:

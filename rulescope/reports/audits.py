@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulescope.functions.dates import iso_date
 from rulescope.functions.expressions import first_match, zero_if_null
-from rulescope.functions.payloads import is_bare_document, member_text, parse_payload, results
-from rulescope.operators.bronze import publication_date
+from rulescope.functions.payloads import is_bare_document, is_json
+from rulescope.operators.bronze import page_documents
 from rulescope.operators.documents import VERSION_ORDER
 from rulescope.operators.exposure import CATEGORY, for_each_document
 from rulescope.operators.filings import Market, join_window
@@ -61,21 +62,20 @@ def landing_quality(landing: DataFrame) -> DataFrame:
     elements = F.col("elements")
     kind = first_match(
         [
-            (F.isnull("payload"), "unreadable"),
             (F.array_size(elements) > 0, "page"),
             (F.array_size(elements) == 0, "empty_page"),
-            (is_bare_document("payload"), "bare_document"),
+            (~is_json("raw_json"), "unreadable"),
+            (is_bare_document("raw_json"), "bare_document"),
         ],
         "other",
     )
     counted = {
         "document_count": elements,
-        "missing_numbers": F.filter(elements, lambda e: member_text(e, "document_number").isNull()),
-        "missing_dates": F.filter(elements, lambda e: publication_date(e).isNull()),
+        "missing_numbers": F.filter(elements, lambda e: e["document_number"].isNull()),
+        "missing_dates": F.filter(elements, lambda e: iso_date(e["publication_date"]).isNull()),
     }
     return (
-        landing.withColumn("payload", parse_payload("raw_json"))
-        .withColumn("elements", results("payload"))
+        landing.withColumn("elements", page_documents("raw_json"))
         .groupBy(F.col("_ingested_at").cast("date").alias("landed_on"), kind.alias("payload_kind"))
         .agg(
             F.count("*").alias("payload_count"),

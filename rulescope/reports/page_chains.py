@@ -5,25 +5,22 @@ that it points to. A chain of any length takes a logarithmic number of joins and
 task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescope.functions.expressions import first_match, let
-from rulescope.functions.payloads import member_string, parse_payload, results
+from rulescope.functions.expressions import first_match
+from rulescope.functions.payloads import member_string, result_count
 from rulescope.operators.joins import join_large, join_lookup
 from rulescope.storage.scratch import materialize, materialize_with
 
 
 def page_links(landing: DataFrame) -> DataFrame:
     """Each landed ``page`` URL with the ``link`` in its latest payload that has results."""
-
-    def version(payload: Column) -> Column:
-        link = member_string(payload, "next_page_url").alias("link")
-        return F.when(results(payload).isNotNull(), F.struct("_ingested_at", link))
-
+    link = member_string("raw_json", "next_page_url").alias("link")
+    version = F.when(F.isnotnull(result_count("raw_json")), F.struct("_ingested_at", link))
     return (
         landing.where(F.col("_source_file").isNotNull())
-        .withColumn("version", let(parse_payload("raw_json"), version))
+        .withColumn("version", version)
         .groupBy(F.col("_source_file").alias("page"))
         .agg(F.max("version").alias("latest"))
         .where(F.col("latest").isNotNull())

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescope.functions.payloads import parse_payload, results
+from rulescope.functions.payloads import result_count
 from rulescope.operators.bronze import parse_documents
 from rulescope.operators.joins import deal, join_large
 from rulescope.sources.fetching import Fetcher, FetchError, fetch_body
@@ -109,5 +109,5 @@ def _fetch(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
             yield pa.record_batch({"raw_json": pa.array([page], "string"), "_source_file": [url]})
 
     pages = deal(urls).mapInArrow(fetch, "raw_json string, _source_file string")
-    is_page = F.isnotnull(results(parse_payload("raw_json")))
+    is_page = F.isnotnull(result_count("raw_json"))
     return pages.select("*", load_time(), is_page.alias("is_page"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rulescope.functions.payloads import is_bare_document, parse_payload, result_count, results
+from rulescope.functions.payloads import is_bare_document, is_json, result_count, result_texts
 from rulescope.operators.joins import stack, task_count
 from rulescope.storage import files
 from rulescope.storage.scratch import local_frame, materialize
@@ -32,7 +32,7 @@ class Load(NamedTuple):
 
     def receipts(self) -> DataFrame:
         """Each payload's time, source, ``payload_sha256``, ``status`` and ``result_count``."""
-        count = result_count(parse_payload("raw_json"))
+        count = result_count("raw_json")
         payloads = stack(
             self.landed.withColumns({"status": F.lit("landed"), "result_count": count}),
             self.quarantined.withColumn("status", F.lit("quarantined")),
@@ -58,7 +58,7 @@ def land(warehouse: Warehouse, arrivals: DataFrame, load: str) -> Load:
 
     Payloads are kept exactly as they came. Landing again under the same ``load`` name adds nothing.
     """
-    checked = materialize(arrivals.withColumn("is_valid", F.isnotnull(parse_payload("raw_json"))))
+    checked = materialize(arrivals.withColumn("is_valid", is_json("raw_json")))
     return Load(
         warehouse.append(LANDING, checked.where("is_valid"), load),
         warehouse.append(QUARANTINE, checked.where(~F.col("is_valid")), load),
@@ -110,12 +110,11 @@ def split_documents(landing: DataFrame) -> DataFrame:
     bronze would miss, has origin 'bare'. Repeats are kept, and so are the landing time and source.
     """
     is_bare = F.col("is_bare")
-    elements = F.when(is_bare, F.array("payload")).otherwise(results("payload"))
+    elements = F.when(is_bare, F.array("raw_json")).otherwise(result_texts("raw_json"))
     page = as_page(F.col("document"), F.when(is_bare, "bare").otherwise("page"))
     return (
-        landing.withColumn("payload", parse_payload("raw_json"))
-        .withColumn("is_bare", is_bare_document("payload"))
-        .withColumn("document", F.explode(F.transform(elements, lambda e: F.to_json(e))))
+        landing.withColumn("is_bare", is_bare_document("raw_json"))
+        .withColumn("document", F.explode(elements))
         .where(F.col("document").startswith("{"))
         .select(page.alias("raw_json"), "_ingested_at", "_source_file")
     )

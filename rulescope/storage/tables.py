@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 class Table:
     """A declared Parquet table.
 
-    ``partition_by`` maps each folder level to the SQL expression that gives it. ``sort_by`` orders
-    the rows in each file, so that Parquet's statistics can skip most of them for a lookup. The files
-    of a ``nested`` table count at any depth, so that loads can be added beside delivered files.
+    Attributes:
+        partition_by: Each folder level, with the SQL expression that gives it.
+        sort_by: The order within a file, by which Parquet's statistics can skip rows in a lookup.
+        nested: Whether files count at any depth, so that loads can lie beside delivered files.
+        row_count: The aggregate that counts the rows, for a table that may store one in parts.
     """
 
     name: str
@@ -18,6 +20,7 @@ class Table:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     nested: bool = False
+    row_count: str = "count(*)"
 
     @property
     def columns(self) -> list[str]:
@@ -157,6 +160,9 @@ GOLD = Table(
     },
     partition_by=_BY_YEAR,
     sort_by=("publication_date",),
+    row_count=(
+        "count(DISTINCT struct(publication_date, regulation_type, primary_topic, agency_name))"
+    ),
 )
 DOCUMENTS = Table(
     "document_gold",

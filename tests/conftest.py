@@ -20,8 +20,12 @@ cloudpickle.register_pickle_by_value(tests)
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that tries each task twice, as a cluster would after losing an executor."""
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "4g"}
+    """A local session that retries a failed task and has no UTF-8 locale, as on many clusters."""
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+    }
     session = get_session("local[3,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:

@@ -1,19 +1,20 @@
 """Column expressions, on hand-picked values and against plain Python."""
 
 import calendar
+import json
 import math
 import re
 from collections import Counter
 from datetime import date, timedelta
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rulescope.functions import text
 from rulescope.functions.dates import FilingWindow, iso_date, written_date
-from rulescope.functions.payloads import parse_payload
+from rulescope.functions.payloads import is_json, result_members
 from rulescope.functions.vectors import cosine, is_usable
 from rulescope.operators.industries import industry_category
 from rulescope.reports.company_pages import split_label
@@ -40,7 +41,47 @@ def test_only_one_whole_json_value_is_a_payload(spark, value):
     valid = ['{"a": 1}', ' {"a": 1}\n', "[]", "null", "3", '"text"']
     invalid = [None, "", " ", '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', "{},{}", "{'a': 1}", "NaN"]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    assert_maps(spark, parse_payload(value).isNotNull(), cases)
+    assert_maps(spark, is_json(value), cases)
+
+
+_JSON_VALUES = st.recursive(
+    st.sampled_from([None, True, 7, 1.5, "", "7", "null", '[{"a": 1}]', '{"a": 1}', 'é"\\\n📎']),
+    lambda values: st.lists(values, max_size=3)
+    | st.dictionaries(st.sampled_from(["a", "b", "A", "results"]), values, max_size=3),
+    max_leaves=6,
+)
+_OBJECTS = st.fixed_dictionaries({}, optional={"a": _JSON_VALUES, "b": _JSON_VALUES})
+_PAGES = st.fixed_dictionaries({"results": st.lists(_OBJECTS | _JSON_VALUES, max_size=4)})
+
+
+@st.composite
+def payloads(draw):
+    """Made-up JSON texts, some of them corrupted by one deleted or inserted character."""
+    text = json.dumps(draw(_PAGES | _JSON_VALUES), ensure_ascii=False, indent=draw(st.booleans()))
+    at = draw(st.integers(0, len(text)))
+    deleted, inserted = text[at + 1 :], draw(st.sampled_from('{}[],"x')) + text[at:]
+    return text[:at] + draw(st.sampled_from([text[at:], text[at:], deleted, inserted]))
+
+
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
+@given(st.lists(payloads(), min_size=30, max_size=40))
+def test_page_members_agree_with_pythons_parser(spark, value, texts):
+    read = evaluate(spark, F.struct(is_json(value), result_members(value, ["a"], "b")), texts)
+    for original, (is_valid, members) in zip(texts, read, strict=True):
+        try:
+            payload = json.loads(original)
+        except ValueError:
+            assert (is_valid, members) == (False, None)
+            continue
+        assert is_valid
+        if not isinstance(payload, dict) or not isinstance(payload.get("results"), list):
+            assert members is None
+            continue
+        for element, found in zip(payload["results"], members, strict=True):
+            a, b = map(element.get, "ab") if isinstance(element, dict) else (None, None)
+            found_a, found_b = found or (None, None)
+            assert a == (found_a if isinstance(a, str | None) else json.loads(found_a))
+            assert b == (found_b if b is None else json.loads(found_b))
 
 
 def test_an_iso_date_must_be_exact_and_real(spark, value):
