@@ -16,6 +16,9 @@ from rulescope.functions.expressions import let
 # Both readers stop after the first value and ignore whatever follows. Reading ``[<text>, <mark>]``
 # and finding the mark in second place proves that nothing did follow.
 _MARK = "end_of_payload"
+# The characters that start JSON values other than strings and null. A string that starts with one
+# can pass for such a value once its quotes are gone.
+_OTHER_VALUE_START = r"[-\[{0-9tf]"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,7 +39,8 @@ def result_count(text: Column | str) -> Column:
 def result_texts(text: Column | str) -> Column:
     """Each element of a valid payload's ``results`` as JSON text, null without such an array."""
     elements = F.try_variant_get(_structure(text), "$.results", "array<variant>")
-    return F.zip_with(elements, F.from_json(text, "results array<string>")["results"], _as_json)
+    texts = F.from_json(text, "results array<string>")["results"]
+    return F.zip_with(elements, texts, _element_json)
 
 
 def result_members(text: Column | str, names: Sequence[str], json_name: str) -> Column:
@@ -47,18 +51,19 @@ def result_members(text: Column | str, names: Sequence[str], json_name: str) ->
     """
     schema = ", ".join(f"`{name}` string" for name in (*names, json_name))
 
-    def members(element: Column) -> Column:
-        texts = F.from_json(element, schema)
-        return texts.withField(json_name, member_json(element, json_name))
+    def read_alone(element: Column) -> Column:
+        return F.from_json(element, schema).withField(json_name, member_json(element, json_name))
+
+    def requote(members: Column) -> Column:
+        read = members[json_name]
+        was_string = ~F.left(read, F.lit(1)).rlike(_OTHER_VALUE_START)
+        return F.when(was_string, members.withField(json_name, _quoted(read))).otherwise(members)
 
     def choose(read: Column) -> Column:
-        is_regular = (
-            read["mismatch"].isNull()
-            & F.get(read["pair"], 1)[_MARK]
-            & ~F.rlike(text, F.lit(rf'"{json_name}"\s*:\s*"'))
-        )
-        one_by_one = F.transform(result_texts(text), members)
-        return F.when(is_regular, read["pair"][0]["results"]).otherwise(one_by_one)
+        has_lookalike = F.rlike(text, F.lit(rf'"{json_name}"\s*:\s*"(?:\\|{_OTHER_VALUE_START})'))
+        is_regular = read["mismatch"].isNull() & F.get(read["pair"], 1)[_MARK] & ~has_lookalike
+        at_once = F.transform(read["pair"][0]["results"], requote)
+        return F.when(is_regular, at_once).otherwise(F.transform(result_texts(text), read_alone))
 
     pair = f"pair array<struct<results array<struct<{schema}>>, {_MARK} boolean>>, mismatch string"
     wrapped = F.concat(F.lit('{"pair":'), _marked(text), F.lit("}"))
@@ -68,7 +73,7 @@ def result_members(text: Column | str, names: Sequence[str], json_name: str) ->
 def element_texts(json: Column | str) -> Column:
     """Each element of a JSON array as JSON text, null for any other value."""
     elements = F.try_variant_get(F.try_parse_json(json), "$", "array<variant>")
-    return F.zip_with(elements, F.from_json(json, "array<string>"), _as_json)
+    return F.zip_with(elements, F.from_json(json, "array<string>"), _element_json)
 
 
 def member_text(json: Column | str, name: str) -> Column:
@@ -78,7 +83,7 @@ def member_text(json: Column | str, name: str) -> Column:
 
 def member_json(json: Column | str, name: str) -> Column:
     """An object's member as JSON text, null if it is missing or JSON null."""
-    return F.nullif(_as_json(_member(json, name), member_text(json, name)), F.lit("null"))
+    return _as_json(_member(json, name), member_text(json, name))
 
 
 def member_string(json: Column | str, name: str) -> Column:
@@ -111,10 +116,18 @@ def _member(json: Column | str, name: str) -> Column:
 
 
 def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    """Of all JSON values, only a string can be cast to bytes."""
+    return F.isnotnull(F.try_variant_get(value, "$", "binary"))
+
+
+def _quoted(text: Column) -> Column:
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)\]", 1)
 
 
 def _as_json(value: Column, text: Column) -> Column:
     """A value's JSON, given its variant and the text that ``from_json`` read for it."""
-    quoted = F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)\]", 1)
-    return F.when(_is_string(value), quoted).otherwise(F.coalesce(text, F.lit("null")))
+    return F.when(_is_string(value), _quoted(text)).otherwise(text)
+
+
+def _element_json(value: Column, text: Column) -> Column:
+    return F.coalesce(_as_json(value, text), F.lit("null"))

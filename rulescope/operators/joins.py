@@ -21,9 +21,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage gets: the configured shuffle width, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage gets: the shuffle width, and at least one per core.
+
+    On a single machine, Spark's default width of 200 would only make small files.
+    """
+    context = spark.sparkContext
+    unset_width = "1" if context.master.startswith("local") else "200"
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", unset_width))
+    return max(width, context.defaultParallelism)
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:
