@@ -3,7 +3,7 @@
 These are deterministic baselines. They need no service, no Python worker and no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,9 @@ def with_summary(rows: DataFrame) -> DataFrame:
     return rows.withColumn("summary", F.array_join(F.slice(sentences, 1, SUMMARY_SENTENCES), " "))
 
 
-def with_entities(rows: DataFrame, patterns: Mapping[str, str] = ENTITY_PATTERNS) -> DataFrame:
+def with_entities(rows: DataFrame) -> DataFrame:
     """Add the abstract's ``industry``, ``affected_parties`` and ``compliance_deadline``."""
-    found = {name: text.first_group("_folded", pattern) for name, pattern in patterns.items()}
+    found = {name: text.first_group("_folded", p) for name, p in ENTITY_PATTERNS.items()}
     return (
         rows.withColumn("_folded", text.fold("abstract"))
         .withColumns(found)

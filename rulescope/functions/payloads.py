@@ -51,23 +51,11 @@ def result_members(text: Column | str, names: Sequence[str], json_name: str) ->
     """
     schema = ", ".join(f"`{name}` string" for name in (*names, json_name))
 
-    def read_alone(element: Column) -> Column:
+    def read_element(element: Column) -> Column:
         return F.from_json(element, schema).withField(json_name, member_json(element, json_name))
 
-    def requote(members: Column) -> Column:
-        read = members[json_name]
-        was_string = ~F.left(read, F.lit(1)).rlike(_OTHER_VALUE_START)
-        return F.when(was_string, members.withField(json_name, _quoted(read))).otherwise(members)
-
-    def choose(read: Column) -> Column:
-        has_lookalike = F.rlike(text, F.lit(rf'"{json_name}"\s*:\s*"(?:\\|{_OTHER_VALUE_START})'))
-        is_regular = read["mismatch"].isNull() & F.get(read["pair"], 1)[_MARK] & ~has_lookalike
-        at_once = F.transform(read["pair"][0]["results"], requote)
-        return F.when(is_regular, at_once).otherwise(F.transform(result_texts(text), read_alone))
-
-    pair = f"pair array<struct<results array<struct<{schema}>>, {_MARK} boolean>>, mismatch string"
-    wrapped = F.concat(F.lit('{"pair":'), _marked(text), F.lit("}"))
-    return let(F.from_json(wrapped, pair, _STANDARD_JSON), choose)
+    one_by_one = F.transform(result_texts(text), read_element)
+    return F.coalesce(_read_regular_page(text, schema, json_name), one_by_one)
 
 
 def element_texts(json: Column | str) -> Column:
@@ -97,6 +85,24 @@ def is_bare_document(text: Column | str) -> Column:
     return is_numbered & is_json(text) & result_count(text).isNull()
 
 
+def _read_regular_page(text: Column | str, schema: str, json_name: str) -> Column:
+    """``result_members`` by one ``from_json``; null wherever that alone might be wrong."""
+
+    def restore_quotes(members: Column) -> Column:
+        read = members[json_name]
+        was_string = ~F.left(read, F.lit(1)).rlike(_OTHER_VALUE_START)
+        return F.when(was_string, members.withField(json_name, _quoted(read))).otherwise(members)
+
+    def results_if_regular(read: Column) -> Column:
+        has_lookalike = F.rlike(text, F.lit(rf'"{json_name}"\s*:\s*"(?:\\|{_OTHER_VALUE_START})'))
+        is_regular = read["mismatch"].isNull() & F.get(read["pair"], 1)[_MARK] & ~has_lookalike
+        return F.when(is_regular, F.transform(read["pair"][0]["results"], restore_quotes))
+
+    pair = f"pair array<struct<results array<struct<{schema}>>, {_MARK} boolean>>, mismatch string"
+    wrapped = F.concat(F.lit('{"pair":'), _marked(text), F.lit("}"))
+    return let(F.from_json(wrapped, pair, _STANDARD_JSON), results_if_regular)
+
+
 def _marked(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
 

@@ -11,7 +11,8 @@ from rulescope.queries import enrichment as queries
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from rulescope.storage.scratch import local_frame
-from tests.support import frame, rows_of
+from rulescope.taxonomy import TOPICS
+from tests.support import assert_defined, assert_same, frame, rows_of
 
 
 def abstracts(spark, texts: dict):
@@ -42,6 +43,15 @@ def test_the_classifier_is_right_on_held_out_documents(spark, data_root):
     assert np.mean([label == predicted for label, predicted in held_out]) >= 0.85
 
 
+def test_every_abstract_with_a_token_is_classified_and_embedded(spark, awkward):
+    predictions = queries.train_topic_classifier(spark, awkward)
+    valid = predictions.where(F.col("predicted_topic").isin(*TOPICS))
+    assert_defined(valid.drop("predicted_topic"), "labelled_abstracts", awkward)
+
+    embedded = queries.embed_abstracts(spark, awkward).where(F.size("embedding") == 32)
+    assert_same(embedded.drop("embedding"), predictions.select("document_number", "label"))
+
+
 def test_the_classifier_never_sees_test_labels_and_is_saved(spark, warehouse):
     texts = {"1": "bank loan", "2": "wage pay", "3": "bank", "4": "wage", "5": "bank", "6": "?!"}
     labels = [("1", "finance"), ("1", "junk"), ("2", "labor"), ("2", "labor"), ("5", "healthcare")]
