@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import zero_if_null
-from rulescope.operators.joins import fan_out
+from rulescope.operators.joins import fan_out, join_lookup, task_count
 from rulescope.operators.ranking import top_per_group
 from rulescope.storage.tables import EXPOSURE
 
@@ -44,8 +44,16 @@ def documents_per_category(documents: DataFrame) -> DataFrame:
 
 
 def link_companies(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """The exposure table: one row per document and listed member of its category."""
-    return fan_out(headings(documents), members, [CATEGORY]).select(*EXPOSURE.columns)
+    """The exposure table: one row per document and listed member of its category.
+
+    Each task takes an equal range of document numbers, since the categories are too few to
+    partition by. The linked rows are never shuffled, and a lookup by number can skip most files.
+    """
+    ranges = headings(documents).repartitionByRange(
+        task_count(documents.sparkSession), "document_number"
+    )
+    ordered = ranges.sortWithinPartitions(CATEGORY, "document_number")
+    return join_lookup(ordered, members, [CATEGORY]).select(*EXPOSURE.columns)
 
 
 def link_industries(documents: DataFrame, industries: DataFrame) -> DataFrame:

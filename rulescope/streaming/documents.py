@@ -52,7 +52,7 @@ class Revision:
     slices: Sequence[int] | None
     documents: DataFrame
 
-    def replace_rows(self, table: tables.Table, rows: DataFrame) -> None:
+    def replace_rows(self, table: tables.Table, rows: DataFrame, clustered: bool = False) -> None:
         """Delete all that a derived table holds for these documents, and insert ``rows``."""
 
         def swap(stored: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ class Revision:
             kept = join_lookup(stored, numbers, ["document_number"], "left_anti")
             return kept.unionByName(rows.select(*table.columns))
 
-        merge(self.warehouse, table, self.batch, self.slices, swap)
+        merge(self.warehouse, table, self.batch, self.slices, swap, clustered)
 
     def replace_slices(self, table: tables.Table, rows: DataFrame) -> None:
         """Replace the whole of these documents' slices in a derived table by ``rows``."""
@@ -105,7 +105,7 @@ def exposure_follower(members: DataFrame) -> Follower:
     """Keeps the exposure table: a revised document's links give way to its new ones, if any."""
 
     def follow(revision: Revision) -> None:
-        revision.replace_rows(EXPOSURE, link_companies(revision.documents, members))
+        revision.replace_rows(EXPOSURE, link_companies(revision.documents, members), clustered=True)
 
     return follow
 
@@ -116,7 +116,7 @@ def search_follower(vectors: DataFrame | None = None) -> Follower:
     def follow(revision: Revision) -> None:
         corpus = corpus_of(revision.documents)
         revision.replace_rows(SEARCH_DOCUMENTS, with_vectors(corpus, vectors))
-        revision.replace_rows(SEARCH_POSTINGS, postings_of(corpus))
+        revision.replace_rows(SEARCH_POSTINGS, postings_of(corpus), clustered=True)
         indexed = read_slices(revision.warehouse, SEARCH_DOCUMENTS, revision.slices)
         statistics = statistics_of(indexed.withColumn(SLICE, F.expr(NUMBER_RANGE)), SLICE)
         revision.replace_slices(SEARCH_STATISTICS, statistics)

@@ -47,16 +47,21 @@ def merge(
     batch: Batch,
     slices: Sequence[int] | None,
     combine: Callable[[DataFrame], DataFrame],
+    clustered: bool = False,
 ) -> None:
     """Replace the given slices by ``combine`` of their stored rows, exactly once per batch.
 
     The new rows are first written beside the checkpoint and marked as complete, and only then
     copied over the table. A replayed batch finds the mark and just copies again, so it neither
     applies its changes twice nor reads a table that a stop left half written.
+
+    ``clustered`` says that each task's rows already fall in few slices, which spares the first and
+    largest batch a shuffle.
     """
     owner_mark = files.join(warehouse.path(table), "_KEPT_BY_STREAM")
     if slices is None:
-        warehouse.replace(table, combine(warehouse.empty(table)))
+        rows = combine(warehouse.empty(table))
+        warehouse.replace(table, rows if clustered else _by_slice(table, rows))
         files.touch(warehouse.spark, owner_mark)
         return
     if not files.exists(warehouse.spark, owner_mark):
@@ -67,14 +72,16 @@ def merge(
     pending = Warehouse(warehouse.spark, files.join(batch.checkpoint, "pending"))
     mark = files.join(pending.path(table), f"_BATCH_{batch.number}")
     if not files.exists(warehouse.spark, mark):
-        merged = combine(read_slices(warehouse, table, slices))
-        merged = merged.withColumn(SLICE, F.expr(table.partition_by[SLICE]))
-        # Rebalancing keeps a slice from gaining files with every batch, and splits a large one.
-        pending.replace(table, merged.hint("rebalance", SLICE))
+        pending.replace(table, _by_slice(table, combine(read_slices(warehouse, table, slices))))
         files.touch(warehouse.spark, mark)
     _publish(pending, warehouse, table, slices)
 
 
+def _by_slice(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each slice's rows, splitting a large one, so that not every task writes to each."""
+    return rows.withColumn(SLICE, F.expr(table.partition_by[SLICE])).hint("rebalance", SLICE)
+
+
 def _publish(pending: Warehouse, warehouse: Warehouse, table: Table, slices: Sequence[int]) -> None:
     overwrite = writer(table, pending.read(table)).option("partitionOverwriteMode", "dynamic")
     overwrite.parquet(warehouse.path(table))
