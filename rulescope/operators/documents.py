@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import translate
 from rulescope.operators.bronze import with_lead_agency
+from rulescope.operators.joins import task_count
 from rulescope.operators.ranking import first_per_group
 from rulescope.storage.tables import DOCUMENTS, SILVER
 from rulescope.taxonomy import OTHER_CATEGORY, TOPIC_CATEGORIES
@@ -65,3 +66,8 @@ def current_documents(
 ) -> DataFrame:
     """One row per document: its current version and the category that links it to industries."""
     return as_documents(current_versions(silver), categories).select(*DOCUMENTS.columns)
+
+
+def in_number_ranges(documents: DataFrame) -> DataFrame:
+    """Give every task an equal range of document numbers, ahead of work that multiplies rows."""
+    return documents.repartitionByRange(task_count(documents.sparkSession), "document_number")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import zero_if_null
-from rulescope.operators.joins import fan_out, join_lookup, task_count
+from rulescope.operators.documents import in_number_ranges
+from rulescope.operators.joins import fan_out, join_lookup
 from rulescope.operators.ranking import top_per_group
 from rulescope.storage.tables import EXPOSURE
 
@@ -49,10 +50,7 @@ def link_companies(documents: DataFrame, members: DataFrame) -> DataFrame:
     Each task takes an equal range of document numbers, since the categories are too few to
     partition by. The linked rows are never shuffled, and a lookup by number can skip most files.
     """
-    ranges = headings(documents).repartitionByRange(
-        task_count(documents.sparkSession), "document_number"
-    )
-    ordered = ranges.sortWithinPartitions(CATEGORY, "document_number")
+    ordered = in_number_ranges(headings(documents)).sortWithinPartitions(CATEGORY, "document_number")
     return join_lookup(ordered, members, [CATEGORY]).select(*EXPOSURE.columns)
 
 

@@ -12,6 +12,7 @@ from rulescope.operators.documents import (
     SILVER_NAMES,
     as_documents,
     current_versions,
+    in_number_ranges,
 )
 from rulescope.operators.exposure import link_companies
 from rulescope.operators.joins import join_lookup
@@ -116,7 +117,8 @@ def search_follower(vectors: DataFrame | None = None) -> Follower:
     def follow(revision: Revision) -> None:
         corpus = corpus_of(revision.documents)
         revision.replace_rows(SEARCH_DOCUMENTS, with_vectors(corpus, vectors))
-        revision.replace_rows(SEARCH_POSTINGS, postings_of(corpus), clustered=True)
+        postings = postings_of(corpus_of(in_number_ranges(revision.documents)))
+        revision.replace_rows(SEARCH_POSTINGS, postings, clustered=True)
         indexed = read_slices(revision.warehouse, SEARCH_DOCUMENTS, revision.slices)
         statistics = statistics_of(indexed.withColumn(SLICE, F.expr(NUMBER_RANGE)), SLICE)
         revision.replace_slices(SEARCH_STATISTICS, statistics)

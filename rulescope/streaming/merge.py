@@ -15,7 +15,7 @@ SLICE = "slice"
 
 # Documents are numbered in sequence, so runs of 10,000 numbers share a slice. A day's new documents
 # then touch a few slices, where a hash of the whole number would touch them all.
-NUMBER_RANGE = "pmod(hash(regexp_replace(document_number, '[0-9]{1,4}[^0-9]*$', '')), 4096)"
+NUMBER_RANGE = "pmod(hash(left(document_number, length(document_number) - 4)), 4096)"
 PUBLICATION_MONTH = "coalesce(year(publication_date) * 100 + month(publication_date), 0)"
 
 

@@ -17,6 +17,9 @@ from tests.support import write_inputs
 
 cloudpickle.register_pickle_by_value(tests)
 
+# The tests run thousands of tiny jobs, on which the JVM's optimising compiler only wastes time.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +27,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        "spark.driver.extraJavaOptions": f"-Dfile.encoding=US-ASCII {QUICK_COMPILER}",
     }
     session = get_session("local[3,2]", settings)
     session.sparkContext.setLogLevel("OFF")
