@@ -34,8 +34,12 @@ def repeated_exposure(documents: DataFrame, members: DataFrame) -> DataFrame:
 
 def repeated_filings(documents: DataFrame, market: Market) -> DataFrame:
     """The combinations of document, filer and filing date that repeat in the related filings."""
-    key = [CATEGORY, "cik", "filed_date"]
-    repeats = repeated_keys(market.filings(), key, form_count="form_type")
+    repeats = (
+        market.daily_filings("cik", "form_type")
+        .groupBy(CATEGORY, "cik", "filed_date")
+        .agg(F.sum("filing_rows").alias("row_count"), F.count("*").alias("form_count"))
+        .where(F.col("row_count") > 1)
+    )
     dated = documents.select("document_number", CATEGORY, "publication_date")
     return join_window(dated, repeats, market.window).drop(CATEGORY, "publication_date")
 

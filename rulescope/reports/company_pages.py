@@ -15,7 +15,7 @@ from rulescope.operators.filings import Market, documents_per_filing_day, join_w
 from rulescope.operators.joins import fan_out, join_lookup, stack
 from rulescope.operators.ranking import ascending, count_earlier, top_overall, top_per_group
 from rulescope.reports.overview import newest_first
-from rulescope.reports.regulation_pages import FILINGS_SHOWN
+from rulescope.reports.regulation_pages import FILINGS_SHOWN, showable_copies
 from rulescope.storage.scratch import materialize
 
 DIRECTORY_SIZE = 1_000
@@ -144,8 +144,7 @@ def filings_by_ticker(
     in_reach = join_window(lowest.drop("position"), needed.select(*day).distinct(), market.window)
     partners = top_per_group(in_reach, day, ["document_number"], limit).drop("position")
 
-    copies = F.explode(F.sequence(F.lit(1), F.least("filing_rows", F.lit(limit))))
-    pairs = join_lookup(needed, partners, day).withColumn("copy", copies)
+    pairs = showable_copies(join_lookup(needed, partners, day), limit)
     order = [F.desc("filed_date"), "document_number", *within_day]
     shown = ("document_number", "regulation_title", "form_type", "filed_date", "filing_company")
     return top_per_group(pairs, [TICKER], order, limit).select(TICKER, "position", *shown)

@@ -28,6 +28,12 @@ def first_companies(
     return for_each_document(documents, lists).select("document_number", "position", *shown)
 
 
+def showable_copies(daily_filings: DataFrame, limit: int) -> DataFrame:
+    """Repeat each counted row as often as it occurs, or as a list of ``limit`` places can hold."""
+    copies = F.sequence(F.lit(1), F.least("filing_rows", F.lit(limit)))
+    return daily_filings.withColumn("copy", F.explode(copies))
+
+
 def newest_filings(documents: DataFrame, market: Market, limit: int = FILINGS_SHOWN) -> DataFrame:
     """Each document's newest related filings.
 
@@ -35,11 +41,10 @@ def newest_filings(documents: DataFrame, market: Market, limit: int = FILINGS_SH
     run of these places, starting at the last filing day in its window. Only the first ``limit``
     rows of a day can ever be shown, so the calendar bounds how many rows get a place.
     """
-    within_day = ascending("filing_company", "form_type", "primary_ticker")
+    details = ("filing_company", "form_type", "primary_ticker")
     shown = ("filing_company", "form_type", "filed_date", "primary_ticker")
-    showable = top_per_group(
-        market.filings().select(CATEGORY, *shown), [CATEGORY, "filed_date"], within_day, limit
-    )
+    filings = showable_copies(market.daily_filings(*details), limit)
+    showable = top_per_group(filings, [CATEGORY, "filed_date"], ascending(*details), limit)
     timeline = Window.partitionBy(CATEGORY).orderBy(F.desc("filed_date"), "position")
     place = F.row_number().over(timeline).alias("place")
     placed = materialize(showable.select(CATEGORY, *shown, place))

@@ -1,6 +1,7 @@
 """What keeps the jobs working on a large cluster: plans, size checks, salting and task retries."""
 
 import random
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from rulescope.enrichment.rules import RuleEnricher
 from rulescope.operators.documents import current_documents, enrich_documents
 from rulescope.operators.exposure import link_companies
-from rulescope.operators.filings import Market, link_filings
+from rulescope.operators.filings import Market, link_filings, with_filing_counts
 from rulescope.operators.joins import join_lookup, salted_join, spread_scan
 from rulescope.operators.ranking import count_earlier, number_rows
+from rulescope.reports.audits import repeated_filings
+from rulescope.reports.company_pages import filings_by_ticker
+from rulescope.reports.regulation_pages import newest_filings
 from rulescope.search.index import SearchIndex, postings_of
 from rulescope.storage import tables
 from rulescope.storage.scratch import local_frame, materialize_sized, shared_folder
@@ -106,6 +110,23 @@ def test_linked_rows_are_never_shuffled(built):
         assert "abstract" not in below_join
 
 
+def test_reports_count_ten_billion_related_rows_without_making_them(spark):
+    def copies(table, row):
+        return frame(spark, table, [row]).select("*", F.expr("explode(sequence(1, 100000))"))
+
+    day, category = date(2024, 5, 31), {"regulatory_category": "Healthcare"}
+    market = Market(
+        copies(tables.LISTED_MEMBERS, {**category, "primary_ticker": "T", "cik": "0000000001"}),
+        copies(tables.REPORT_INDEX, {"cik": "1", "form_type": "8-K", "filed_date": day}),
+    )
+    document = {**category, "document_number": "a", "publication_date": day}
+    documents = frame(spark, tables.DOCUMENTS, [document])
+    assert with_filing_counts(documents, market).first().related_filing_count == 10**10
+    assert repeated_filings(documents, market).first().row_count == 10**10
+    assert newest_filings(documents, market).count() == 50
+    assert filings_by_ticker(documents, market).count() == 50
+
+
 def test_search_terms_reach_the_parquet_scan(spark, built):
     terms = local_frame(spark, "term string", [("wage",)])
     postings = SearchIndex.read(built).postings_for(terms)
