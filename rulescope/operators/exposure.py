@@ -50,7 +50,8 @@ def link_companies(documents: DataFrame, members: DataFrame) -> DataFrame:
     Each task takes an equal range of document numbers, since the categories are too few to
     partition by. The linked rows are never shuffled, and a lookup by number can skip most files.
     """
-    ordered = in_number_ranges(headings(documents)).sortWithinPartitions(CATEGORY, "document_number")
+    ranges = in_number_ranges(headings(documents))
+    ordered = ranges.sortWithinPartitions(CATEGORY, "document_number")
     return join_lookup(ordered, members, [CATEGORY]).select(*EXPOSURE.columns)
 
 

@@ -8,7 +8,7 @@ from rulescope.cli import main
 from rulescope.sources.fetching import Response
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
-from tests.support import document, page, rows_of, write_inputs
+from tests.support import assert_defined, document, page, rows_of, write_inputs
 
 MODEL = "rulescope.enrichment.dry_run:extractive_model"
 
@@ -98,6 +98,17 @@ def test_reports(built, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_saved_searches_and_questions_for_a_model(spark, built, awkward, tmp_path):
+    locations = ["--inputs", awkward, "--warehouse", built.root, "--output", str(tmp_path)]
+    main(["saved-searches", *locations])
+    hits = spark.read.parquet(str(tmp_path / "hits.parquet"))
+    assert_defined(hits, "search_regulations", awkward)
+
+    main(["ask", *locations, "--model", "rulescope.enrichment.dry_run:quoting_model"])
+    replies = rows_of(spark.read.parquet(str(tmp_path / "replies.parquet")), "reply")
+    assert any("See § 12:" in reply for (reply,) in replies)
+
+
 def test_a_named_query_and_a_missing_table(spark, awkward, tmp_path, capsys):
     main(["query", "industry_reference", "--inputs", awkward])
     assert "Hospitality" in capsys.readouterr().out
