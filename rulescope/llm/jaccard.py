@@ -149,7 +149,7 @@ class _Join:
                 {
                     "doc_id": docs["doc_id"],
                     "n_shingles": sets.sizes,
-                    "text": pc.if_else(is_suspect, docs["text"], None),
+                    "text": docs["text"].take(pa.array(np.arange(len(docs)), mask=~is_suspect)),
                     "probed": _key_lists(probed, is_suspect),
                     "listed": _key_lists(listed, is_suspect),
                 }
