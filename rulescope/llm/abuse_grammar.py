@@ -25,18 +25,13 @@ CLASS_WORDS = {
     CLAUSE_END: ". ! ? ; but aber mais pero",
 }
 
-# Common English insults. Labels add to them and can talk any of them down.
-SEED_INSULTS = (
-    "asshole bastard bitch cretin dimwit dumb dumbass fool idiot idiots imbecile jerk loser losers "
-    "moron morons scum scumbag stupid vermin"
-).split()
-
+# The factors on a match's weight, and over how many words intent and negation hold.
 INTENSIFIED, THREAT, TARGETED, NEGATED, REPORTED = 1.5, 2.0, 2.0, 0.1, 0.1
 REACH_WORDS = 3
 
 
 @cache
-def clause_grammar() -> Transducer:
+def compose() -> Transducer:
     """The composition of the insult, threat, target, negation and reported-speech transducers."""
     grammar = Transducer.compile(_insult, False, [OTHER, INSULT, LINE_END, *CLASS_WORDS])
     for step, start in ((_threat, 0), (_target, False), (_negation, 0), (_reported, None)):

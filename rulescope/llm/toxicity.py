@@ -1,10 +1,9 @@
 """Scoring toxicity by the clauses that a weighted grammar matches (see ``abuse_grammar``).
 
-Labels supply two things: the insults of the corpus's own languages, as whole words and stems with a
-weight each, and the curve that turns the weight of a text's matched clauses into a probability.
+Labels supply two things: the weighted words that the grammar reads as insults (see ``insults``), and
+the curve that turns the weight of a text's matched clauses into a probability.
 """
 
-import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -16,18 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulescope.llm.abuse_grammar import (
-    ENDS,
-    INSULT,
-    LINE_END,
-    MATCH,
-    OTHER,
-    SEED_INSULTS,
-    clause_grammar,
-    word_classes,
-)
-from rulescope.llm.arrays import offsets_of, owners_of
+from rulescope.llm import abuse_grammar
+from rulescope.llm.abuse_grammar import ENDS, INSULT, LINE_END, MATCH, OTHER
+from rulescope.llm.arrays import offsets_of
 from rulescope.llm.checkpoints import checkpointed
+from rulescope.llm.insults import SEED_INSULTS, induce_lexicon, insult_weights
 from rulescope.llm.texts import Words, map_texts
 from rulescope.llm.training import (
     MAX_TRAINING_ROWS,
@@ -39,15 +31,10 @@ from rulescope.llm.training import (
 from rulescope.llm.transducers import Transducer
 
 TOXIC_MARK = 0.7
-STEM_LETTERS = (4, 6)
-STEM_MARK = "*"
 
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)*|[.!?;\n"“”„«»]""")
 _SLICE_BYTES = 4 << 20
-_FALSE_DISCOVERY_CHANCE = 0.05
-_LEAST_WEIGHT = 0.25
-_CREDIT_ROUNDS = 100
-_UNEXPLAINED_TOXICITY = 0.01
+_SKETCH_WORDS = 8
 # Added to a text's length, so that one insult does not make a very short text extremely dense.
 _DENSITY_TOKENS = 50
 _RIDGE = 1.0
@@ -55,12 +42,12 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of insults, as words or as stems that end in ``*``, and a logistic curve.
+    """A lexicon of insults, and the weights of a logistic curve.
 
     As it is, without labels, the model knows common English insults and threats.
     """
 
-    insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, 1.0))
+    insults: Mapping[str, float] = field(default_factory=SEED_INSULTS.copy)
     curve: tuple[float, ...] = (-4.0, 3.0, 4.0)
 
     @classmethod
@@ -73,7 +60,7 @@ class ToxicityModel:
         label the result is the unfitted model.
         """
         sample = _without_copies(texts_of(docs, sampled_labels(docs, labels, max_rows)))
-        model = cls(_induce_insults(sample))
+        model = cls(induce_lexicon(sample))
         seen = sample.select("label", *model._features("text")).toArrow()
         rows = np.column_stack([column.to_numpy() for column in seen.columns])
         rows = rows[np.lexsort(rows.T)]
@@ -89,7 +76,7 @@ class ToxicityModel:
 
     def matches(self, text: Column | str) -> Column:
         """A struct of the text's ``tokens``, its matched ``clauses`` and their total ``weight``."""
-        match = partial(self._match_texts, clause_grammar(), word_classes())
+        match = partial(self._match_texts, abuse_grammar.compose(), abuse_grammar.word_classes())
         return map_texts(text, match, "tokens bigint, clauses bigint, weight double", _SLICE_BYTES)
 
     def _features(self, text: Column | str) -> list[Column]:
@@ -101,10 +88,10 @@ class ToxicityModel:
         self, grammar: Transducer, classes: dict[str, str], texts: pa.Array
     ) -> pa.Array:
         tokens = Words.cut_by(texts, _tokens)
-        insult_weights = self._insult_weights(tokens.vocabulary)
-        unlisted = pc.if_else(insult_weights > 0, INSULT, OTHER)
-        symbols = pc.coalesce(_look_up(tokens.vocabulary, classes, pa.string()), unlisted)
-        factors = pc.if_else(pc.equal(symbols, INSULT), insult_weights, 1.0).to_numpy()
+        offence = insult_weights(tokens.vocabulary, self.insults)
+        listed = pa.array(classes.values()).take(pc.index_in(tokens.vocabulary, pa.array([*classes])))
+        symbols = pc.coalesce(listed, pc.if_else(offence > 0, INSULT, OTHER))
+        factors = pc.if_else(pc.equal(symbols, INSULT), offence, 1.0).to_numpy()
         cues = {on for leaving in grammar.arcs for on, arc in leaving.items() if arc.output == MATCH}
         is_cue = pc.is_in(symbols, pa.array(cues)).to_numpy(zero_copy_only=False)
         symbols = symbols.to_numpy(zero_copy_only=False)
@@ -118,27 +105,11 @@ class ToxicityModel:
         counts = [tokens.counts.astype(np.int64), clauses, weights]
         return pa.StructArray.from_arrays(counts, ["tokens", "clauses", "weight"])
 
-    def _insult_weights(self, words: pa.Array) -> np.ndarray:
-        """For each word, the chance that at least one entry that fits it makes it an insult."""
-        harmless = np.ones(len(words))
-        for letters in (None, *STEM_LETTERS):
-            entries = words
-            if letters:
-                stems = pc.utf8_slice_codeunits(words, 0, letters)
-                entries = pc.binary_join_element_wise(stems, STEM_MARK, "")
-            harmless *= 1 - _look_up(entries, self.insults, pa.float64()).fill_null(0).to_numpy()
-        return 1 - harmless
-
 
 def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
-def _look_up(keys: pa.Array, table: Mapping[str, object], kind: pa.DataType) -> pa.Array:
-    places = pc.index_in(keys, pa.array(list(table), pa.string()))
-    return pa.array(list(table.values()), kind).take(places)
-
-
 def _clause_weights(grammar: Transducer, symbols: list[str], factors: list[float]) -> list[float]:
     """Run the grammar over one text, and give the weight of each clause with a match."""
     weights, state, clause = [], 0, 0.0
@@ -155,7 +126,7 @@ def _clause_weights(grammar: Transducer, symbols: list[str], factors: list[float
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Add each text's distinct open-class ``words``, and keep one of those that agree in the least
     hashes of their words. That removes exact copies and most near ones."""
-    closed = set(word_classes())
+    closed = set(abuse_grammar.word_classes())
 
     def distinct_words(texts: pa.Array) -> pa.Array:
         found = [list(set(_tokens(text)) - closed) for text in texts.to_pylist()]
@@ -163,65 +134,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     worded = sample.withColumn("words", map_texts("text", distinct_words, "array<string>"))
     hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
-    worded, _ = checkpointed(worded.withColumn("sketch", F.xxhash64(F.slice(hashes, 1, 8))))
+    sketch = F.xxhash64(F.slice(hashes, 1, _SKETCH_WORDS))
+    worded, _ = checkpointed(worded.withColumn("sketch", sketch))
     firsts = worded.groupBy("sketch", "label").agg(F.min("doc_id").alias("doc_id"))
     return worded.join(F.broadcast(checkpointed(firsts)[0]), ["doc_id", "sketch"], "left_semi")
-
-
-def _induce_insults(sample: DataFrame) -> dict[str, float]:
-    """The seeds, and the words and stems found in toxic texts too often for chance, with weights."""
-    stems = [
-        F.when(F.length("word") >= letters, F.concat(F.left("word", F.lit(letters)), F.lit(STEM_MARK)))
-        for letters in STEM_LETTERS
-    ]
-    uses = (
-        sample.select("doc_id", "label", F.explode("words").alias("word"))
-        .select("doc_id", "label", F.explode(F.array("word", *stems)).alias("entry"))
-        .dropna()
-    )
-    counts = uses.groupBy("entry").agg(F.count("*").alias("uses"), F.sum("label").alias("toxic"))
-    counts, totals = checkpointed(counts, uses=F.sum("uses"), toxic=F.sum("toxic"))
-    if not totals["count"]:
-        return dict(ToxicityModel().insults)
-
-    suspect = _is_telling(totals["toxic"] / totals["uses"], totals["count"])
-    candidates = counts.where(suspect | F.col("entry").isin(SEED_INSULTS))
-    holders = uses.join(F.broadcast(candidates), "entry", "left_semi").distinct().groupBy("entry")
-    holders = holders.agg(
-        F.sort_array(F.collect_list(F.when(F.col("label") == 1, F.col("doc_id")))).alias("toxic"),
-        F.count("*").alias("texts"),
-    )
-    weights = ToxicityModel().insults | _share_credit(holders.toArrow().sort_by("entry"))
-    return {entry: weight for entry, weight in weights.items() if weight >= _LEAST_WEIGHT}
-
-
-def _is_telling(base_rate: float, tests: int) -> Column:
-    """Whether an entry is mostly toxic, and so often that Chernoff's bound rules out chance."""
-    if not 0 < base_rate < 1:
-        return F.lit(False)
-    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
-    surprise = sum(
-        F.zeroifnull(count * F.log(count / (F.col("uses") * expected)))
-        for count, expected in ((toxic, base_rate), (clean, 1 - base_rate))
-    )
-    mostly_toxic = toxic / F.col("uses") > (1 + base_rate) / 2
-    return mostly_toxic & (surprise > math.log(tests / _FALSE_DISCOVERY_CHANCE))
-
-
-def _share_credit(holders: pa.Table) -> dict[str, float]:
-    """Fit a noisy OR by expectation maximisation: an entry's weight is its chance to make a text toxic.
-
-    A harmless word that merely keeps company with insults gets no credit for their texts, and fades.
-    """
-    entries, texts = holders["entry"].to_pylist(), holders["texts"].to_numpy()
-    toxic_texts = pc.list_value_length(holders["toxic"]).to_numpy()
-    entry_of = owners_of(toxic_texts)
-    text_of = np.unique(pc.list_flatten(holders["toxic"]).to_numpy(), return_inverse=True)[1]
-    head_start = np.array([entry in SEED_INSULTS for entry in entries], float)
-    weights = (toxic_texts + head_start) / (texts + head_start)
-    for _ in range(_CREDIT_ROUNDS):
-        harmless = np.full(len(text_of), 1 - _UNEXPLAINED_TOXICITY)
-        np.multiply.at(harmless, text_of, 1 - weights[entry_of])
-        credit = np.bincount(entry_of, weights[entry_of] / (1 - harmless[text_of]), len(entries))
-        weights = np.minimum((credit + head_start) / (texts + head_start), 1)
-    return dict(zip(entries, weights.round(6).tolist()))
