@@ -27,6 +27,7 @@ from rulescope.operators.joins import join_lookup, stack
 MIN_BYTES = 50
 SHARD_BYTES = 2 << 20
 
+_SMALLEST_PART_BYTES = 128 << 10
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
 _FINDINGS = "doc_id bigint, version bigint, start bigint, stop bigint, content binary"
 _CUT_SHORT, _FIRST, _REPEATED = range(3)
@@ -98,10 +99,11 @@ def _repeated_ranges(pieces: DataFrame, width: int, shard_bytes: int) -> DataFra
 
 def _sharded(stretches: DataFrame, size: int, shard_bytes: int, seed: int) -> DataFrame:
     """Add each stretch's ``shard``, and whether its route is ``split`` over several."""
-    parts = F.ceil(F.sum(F.octet_length("content")) / shard_bytes).alias("parts")
+    shards = group_count(stretches.sparkSession, size, shard_bytes)
+    part_bytes = min(shard_bytes, max(size // shards, _SMALLEST_PART_BYTES))
+    parts = F.ceil(F.sum(F.octet_length("content")) / part_bytes).alias("parts")
     crowded = stretches.groupBy("route").agg(parts).where("parts > 1")
     part = hashed_below(F.coalesce("parts", F.lit(1)), "doc_id", "start", F.lit(seed))
-    shards = group_count(stretches.sparkSession, size, shard_bytes)
     return join_lookup(stretches, crowded, ["route"], "left").withColumns(
         {"shard": hashed_below(shards, "route", part), "split": F.col("parts").isNotNull()}
     )
