@@ -53,12 +53,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids``, their number, and whether they decode to its text."""
     bpe = ByteBpe.from_file(inputs.vocabulary_file(inputs.BYTE_VOCABULARY))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text").alias("token_ids"))
-    checked = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trips": bpe.decode("token_ids") == whole_text("text").cast("binary"),
-    }
-    return encoded.withColumns(checked).drop("text")
+    coded = bpe.round_trip("text")
+    return docs.select(
+        "doc_id",
+        "lang",
+        "source",
+        coded["ids"].alias("token_ids"),
+        F.size(coded["ids"]).cast("bigint").alias("n_tokens"),
+        (coded["decoded"] == whole_text("text").cast("binary")).alias("round_trips"),
+    )
 
 
 STAGES = [

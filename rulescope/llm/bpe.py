@@ -21,7 +21,7 @@ from rulescope.llm.arrays import flat_bytes, offsets_of, slices_of, sums_between
 from rulescope.llm.pair_ranks import NO_MERGE, NO_SYMBOL, SPLIT_PATTERN, PairRanks, without_overlaps
 from rulescope.llm.texts import Words, map_texts
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _DECODED_AT_ONCE = 1 << 18
 _WORD_BITS = 64
 
@@ -108,20 +108,30 @@ class ByteBpe:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the array is null or holds a null or unknown id."""
-        tokens = self._tokens
 
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-                for rows in slices_of(lengths, _DECODED_AT_ONCE):
-                    flat = batch[rows].flatten().fill_null(NO_SYMBOL).to_numpy()
-                    parts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-                    offsets = pa.array(offsets_of(lengths[rows]), pa.int32())
-                    lists = pa.ListArray.from_arrays(offsets, parts, mask=batch[rows].is_null())
-                    yield pc.binary_join(lists, b"")
+                for rows in slices_of(_lengths(batch), _DECODED_AT_ONCE):
+                    yield self.decode_batch(batch[rows])
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, by one Python worker."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "ids array<int>, decoded binary", _SLICE_BYTES)
+
+    def decode_batch(self, ids: pa.ListArray) -> pa.Array:
+        """What ``decode`` computes in a task."""
+        flat = ids.flatten().fill_null(NO_SYMBOL).to_numpy()
+        tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
+        offsets = pa.array(offsets_of(_lengths(ids)), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """What ``encode`` computes in a task: each distinct pre-token is merged once."""
         pre_tokens = Words.cut_by(texts, self._split.findall)
@@ -180,3 +190,7 @@ class ByteBpe:
             current[before] = left_ranks[:done]
             changed = np.concatenate([before[~merged_before[:done]], at])
             queue.push(current[changed], changed)
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()

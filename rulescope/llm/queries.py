@@ -44,12 +44,13 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     bpe = ByteBpe.from_file(inputs.vocabulary_file(inputs.BYTE_VOCABULARY))
-    encoded = inputs.read_documents(spark, folder).select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select(
+    coded = inputs.read_documents(spark, folder).select("doc_id", bpe.round_trip("text").alias("bpe"))
+    ids = F.col("bpe.ids")
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 
