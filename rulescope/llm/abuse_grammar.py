@@ -1,7 +1,7 @@
 """A grammar of abusive clauses: five small transducers over word classes, composed into one.
 
-The first two turn patterns of words into a ``MATCH``. The others leave symbols as they are and weigh
-them by context. A clause scores the sum of its matches' weights times the weight of its end.
+The first two turn patterns of words into a ``MATCH``. The others leave symbols as they are and
+weigh them by context. A clause scores the sum of its matches' weights times the weight of its end.
 """
 
 from functools import cache
@@ -18,7 +18,7 @@ CLASS_WORDS = {
     INTENSIFIER: "absolute complete fucking such total utter verdammter espèce sale maldito pedazo",
     INTENT: "gonna going hope i'll shall should we'll will werde werden vais allons voy vamos",
     HARM: "hang hurt kill lynch murder rape shoot stab strangle töten umbringen tuer matar matarte",
-    PERSON: "he her him she them they you you're your yourself du dich dir toi tu vous eres tú usted",
+    PERSON: "he her him she them they you you're your yourself du dich dir toi tu vous eres usted",
     NEGATOR: "aren't don't isn't never no nobody not wasn't won't kein nicht nie jamais pas nunca",
     SPEECH: "alleged called claimed quoted said says told wrote nannte sagte dit traité dijo llamó",
     QUOTE: '" “ ” „ « »',

@@ -41,7 +41,7 @@ def shared_stretches(pieces: DataFrame, size: int, width: int, anchor_bytes: int
 
 
 class _Runs(NamedTuple):
-    """Runs of consecutive windows with one anchor. ``first`` counts bytes from the chunk's start."""
+    """Runs of consecutive windows with one anchor. ``first`` is a byte offset in the chunk."""
 
     anchor: np.ndarray
     row: np.ndarray

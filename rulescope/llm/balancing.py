@@ -1,4 +1,4 @@
-"""A ready mixture for a corpus that comes with sources and languages but no topics or token counts."""
+"""A ready mixture for a corpus that has sources and languages but no topics or token counts."""
 
 from collections.abc import Mapping
 

@@ -14,9 +14,9 @@ from rulescope.llm.signatures import Keys, Signatures
 def link_block(block: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     """Link each document (``node``) to the smallest id (``root``) that it reaches in the block.
 
-    The block has ``doc_id``, ``text`` and the ``component_id`` known so far. Candidates are verified
-    on their words, not on hashes, and only while they are not yet connected. The result has fewer
-    rows than the block, however many of its pairs are similar.
+    The block has ``doc_id``, ``text`` and the ``component_id`` known so far. Candidates are
+    verified on their words, not on hashes, and only while they are not yet connected. The result
+    has fewer rows than the block, however many of its pairs are similar.
     """
     sets = numbered_shingles(block["text"].combine_chunks(), width)
     probed, listed = _allocate_within(Sets(scramble(sets.members), sets.sizes), threshold)

@@ -117,7 +117,7 @@ class ByteBpe:
         return F.arrow_udf(decode_ids, "binary")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, by one Python worker."""
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in a single worker."""
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = self.encode_batch(texts)

@@ -38,7 +38,7 @@ BLOCK_BYTES = 1 << 20
 _CHUNK_BYTES = 4 << 20
 # What a document weighs beyond its text. This also bounds the number of documents in a block.
 _DOCUMENT_BYTES = 256
-_SCREENED = "doc_id bigint, n_shingles bigint, text string, probed array<bigint>, listed array<bigint>"
+_SCREENED = "doc_id long, n_shingles long, text string, probed array<long>, listed array<long>"
 
 
 def near_duplicate_classes(
@@ -51,10 +51,10 @@ def near_duplicate_classes(
 
     A document's set holds its distinct shingles of words between ASCII white space, with A-Z
     lowered. Fewer words than a shingle make one shingle. Two documents are linked if their Jaccard
-    similarity is ``threshold`` or more, exactly. A null or blank text has an empty set and no links.
-    Rows with one id count as one document that has the links of them all. A row without an id is
-    left out, other columns are ignored, and an empty table gives no rows. ``block_bytes`` is the
-    text that a task compares at once, and changes no result.
+    similarity is ``threshold`` or more, exactly. A null or blank text has an empty set and no
+    links. Rows with one id count as one document that has the links of them all. A row without an
+    id is left out, other columns are ignored, and an empty table gives no rows. ``block_bytes`` is
+    the text that a task compares at once, and changes no result.
     """
     screened, links = _Join.of(shingle_words, threshold, block_bytes).run(docs)
     return _with_components(screened.select("doc_id", "n_shingles"), links)
@@ -219,7 +219,7 @@ class _Join:
         return meetings.select("doc_id", "component_id", "size", blocks.alias("blocks"))
 
     def _verify(self, members: DataFrame, size: int, suspects: DataFrame) -> DataFrame:
-        """Send each member's text to its ``blocks``, several small ones to a task, and link there."""
+        """Send each member's text to its ``blocks``, small ones together, and link it there."""
         shards = group_count(members.sparkSession, size, self.block_bytes)
         seats = members.select("doc_id", "component_id", F.explode("blocks").alias("block"))
         seats = seats.select("doc_id", "component_id", hashed_below(shards, "block").alias("shard"))

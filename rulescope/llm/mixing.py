@@ -45,9 +45,10 @@ class Marginal:
     def tempered(
         cls, docs: DataFrame, column: str, exponent: float, own_share: float = 0.002
     ) -> "Marginal":
-        """Targets in proportion to each value's ``n_tokens`` to a power: 1 keeps the mix, 0 levels it.
+        """Targets that follow each value's ``n_tokens`` to a power: 1 keeps the mix, 0 levels it.
 
-        Only a value with ``own_share`` of the tokens or more gets its own target, which bounds them.
+        Only a value with ``own_share`` of the tokens or more gets its own target, which bounds
+        them.
         """
         total = docs.agg(F.zeroifnull(F.sum(_tokens()))).first()[0]
         per_value = docs.groupBy(F.col(column).cast("string")).agg(F.sum(_tokens()).alias("total"))
@@ -76,7 +77,7 @@ class Mixture:
 
     @classmethod
     def fit(cls, docs: DataFrame, marginals: Sequence[Marginal], budget: float) -> "Mixture":
-        """Rake the ``n_tokens`` of all ``docs`` to the targets, for a share ``budget`` of them in all.
+        """Rake the ``n_tokens`` of all ``docs`` to the targets, to draw a share ``budget`` of them.
 
         No document is drawn twice, so a cell gives all it has at most and the others make up for it
         where they can. Targets for values that have no tokens are ignored. Null and negative token
@@ -92,7 +93,7 @@ class Mixture:
         return cls(marginals, pa.table({"cell": cells, "probability": probabilities}), deviation)
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Every row with its ``probability`` and whether it is ``sampled``; such columns are replaced.
+        """Add or replace every row's ``probability`` and whether it is ``sampled``.
 
         The draw depends only on ``doc_id`` and the seed, so it survives retries, and rows with one
         id, null included, share one draw. A row of a cell that the fit never saw has probability 0.
@@ -134,7 +135,7 @@ def rake(
             factors = np.minimum(factors * correction[position], _HIGHEST_FACTOR)
         if np.abs(np.minimum(factors, 1) - before).max(initial=0) < _TOLERANCE:
             break
-    misses = [np.abs(drawn(at, len(target)) - target).max() for at, target in zip(positions, targets)]
+    misses = [np.abs(drawn(at, len(aim)) - aim).max() for at, aim in zip(positions, targets)]
     return np.minimum(factors, 1), float(max(misses) / (wanted or 1))
 
 

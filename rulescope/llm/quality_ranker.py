@@ -50,7 +50,7 @@ _STRENGTH_LIMIT = 200
 def preferences_from_labels(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
-    """Pairs of a ``winner`` with label 1 and a ``loser`` with label 0, from up to ``max_rows`` labels.
+    """Pairs of a ``winner`` with label 1 and a ``loser`` with 0, from up to ``max_rows`` labels.
 
     Both classes are shuffled. Each document of the larger meets a few of the smaller in turn, so
     the pairs grow in proportion to the labels. Without both classes there are none.
@@ -81,7 +81,7 @@ class QualityRanker:
         cls, docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PREFERENCES
     ) -> "QualityRanker":
         """Learn from up to ``max_pairs`` pairs of a ``winner`` and a ``loser``, both values of
-        ``doc_id``. Pairs with an unknown document are ignored; with none left, all texts rank equal.
+        ``doc_id``. Pairs with an unknown document are ignored; without any, all texts rank equal.
         """
         ends = [F.col(end).cast("bigint").alias(end) for end in ("winner", "loser")]
         sample = bounded_sample(preferences.select(*ends).dropna(), max_pairs)
@@ -153,7 +153,7 @@ class StrengthHistogram:
         return float(self.strengths[rejected - 1 : rejected + 1].mean())
 
     def best_share(self) -> float:
-        """The share to reject that misjudges the fewest labels; of several, that at the widest gap."""
+        """The share to reject that misjudges the fewest labels; of several, the widest gap's."""
         if not self.bad.any():
             return 0.0
         errors = np.cumsum(self.good - self.bad) - (self.good - self.bad)
@@ -167,7 +167,7 @@ class StrengthHistogram:
 def learn_quality(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> QualityRanker:
-    """Fit a ranker to at most ``max_rows`` of the ``labels`` (``doc_id``; ``label`` 1 for good), and
+    """Fit a ranker to up to ``max_rows`` of the ``labels`` (``doc_id``; ``label`` 1 for good), and
     cut it at the quantile of all ``docs`` that agrees best with all labels.
 
     Null and contradictory labels are ignored. Without labels of both kinds nothing is rejected.
@@ -179,7 +179,7 @@ def learn_quality(
 
 
 def _features(text: Column | str) -> list[Column]:
-    """Shares and their roots, so that a little of something can count as well as a lot, and size."""
+    """Shares, their roots, so that a little of something can count almost as a lot, and size."""
     signals = text_signals(text)
     shares = [F.zeroifnull(F.try_divide(signals[part], signals[whole])) for part, whole in _SHARES]
     size = [F.log1p(signals["n_words"]), 1 / F.sqrt(1 + signals["n_words"])]

@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs come with a guarantee against rejecting good documents.
 
-All rules tighten together along a ladder of levels. In each stratum the labelled good documents test
-the levels from the most lenient on, by the exact binomial tail, and the last level to pass is used.
-Testing in a fixed sequence needs no correction across levels, and Bonferroni's covers the strata.
-This is "Learn then Test" (Angelopoulos and others, 2021).
+All rules tighten together along a ladder of levels. In each stratum the labelled good documents
+test the levels from the most lenient on, by the exact binomial tail, and the last level to pass is
+used. Testing in a fixed sequence needs no correction across levels, and Bonferroni's covers the
+strata. This is "Learn then Test" (Angelopoulos and others, 2021).
 """
 
 import math
@@ -70,17 +70,18 @@ class QualityRules:
     def judge(self, docs: DataFrame, labels: DataFrame, stratum: Column | str) -> DataFrame:
         """Calibrate on all ``labels`` (``doc_id``; ``label`` 1 for good) and judge every row.
 
-        The result has ``doc_id``, ``stratum``, the counts of ``text_signals``, ``base_failed`` (under
-        ten words, as when the text is null, or over a fifth of them repeated), the stratum's
-        ``level``, the ``failed_rules`` at that level and ``kept``. Null is a stratum like any other.
-        One with too few labels for the guarantee gets level 0, where only the base checks apply.
-        Repeated rows are judged alike, other columns are ignored, and an empty table gives no rows.
+        The result has ``doc_id``, ``stratum``, the counts of ``text_signals``, ``base_failed``
+        (under ten words, as when the text is null, or over a fifth of them repeated), the stratum's
+        ``level``, the ``failed_rules`` at that level and ``kept``. Null is a stratum like any
+        other. One with too few labels for the guarantee gets level 0, where only the base checks
+        apply. Repeated rows are judged alike, other columns are ignored, and an empty table gives
+        no rows.
         """
         measured = measure(docs, stratum)
         return self.apply(measured, self.calibrate(measured, labels))
 
     def calibrate(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
-        """Per ``stratum`` the ``level``, its ``cutoffs``, and the ``good`` texts that it was tested on.
+        """Per ``stratum`` the ``level``, its ``cutoffs``, and how many ``good`` texts tested it.
 
         Copies of a text are no independent evidence and count once.
         """
@@ -140,7 +141,7 @@ def measure(docs: DataFrame, stratum: Column | str) -> DataFrame:
 
 
 def certified_level(good: int, rejected: Sequence[int], risk: float, error: float) -> int:
-    """How many levels in a row reject so few ``good`` texts that a rate of ``risk`` is ruled out."""
+    """How many levels in a row reject so few ``good`` texts as to rule out a rate of ``risk``."""
     for level, count in enumerate(rejected):
         if count >= risk * good or binomial_lower_tail(count, good, risk) > error:
             return level

@@ -44,7 +44,7 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     bpe = ByteBpe.from_file(inputs.vocabulary_file(inputs.BYTE_VOCABULARY))
-    coded = inputs.read_documents(spark, folder).select("doc_id", bpe.round_trip("text").alias("bpe"))
+    coded = inputs.read_documents(spark, folder).withColumn("bpe", bpe.round_trip("text"))
     ids = F.col("bpe.ids")
     return coded.select(
         "doc_id",
@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance to enter a mix balanced by source, language and topic, and its draw."""
+    """Each document's chance in a mix balanced by source, language and topic, and its draw."""
     drawn = balanced_draw(inputs.read_documents(spark, folder))
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
@@ -99,7 +99,8 @@ def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and its verdict under rules calibrated per language."""
-    docs, labels = inputs.read_documents(spark, folder), inputs.read_labels(spark, folder, "quality")
+    docs = inputs.read_documents(spark, folder)
+    labels = inputs.read_labels(spark, folder, "quality")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed_rules = F.array_join("failed_rules", "|").alias("failed_rules")
     judged = QualityRules().judge(docs, labels, stratum="lang")

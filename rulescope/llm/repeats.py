@@ -47,7 +47,8 @@ def remove_repeats(
 
     A null text has no bytes and a null ``kept_text``. Rows with equal ids never remove from each
     other, and rows without an id neither lose text nor cause a loss. An empty table stays empty.
-    ``shard_bytes`` sizes the suffix arrays, at about 60 bytes of memory each, and changes no result.
+    ``shard_bytes`` sizes the suffix arrays, at about 60 bytes of memory each, and changes no
+    result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -35,7 +35,7 @@ def text_signals(text: Column | str) -> Column:
     """A struct of counts over a whole text of any length, all 0 if it is null or blank.
 
     - ``n_words``, ``n_distinct_words``: runs without ASCII white space;
-    - ``n_repeat_words``: words inside a window of five that occurs twice or more, the first included;
+    - ``n_repeat_words``: words in a window of five that occurs twice or more, the first included;
     - ``n_lines``, ``n_dup_lines``: lines with a word, and those of them that equal an earlier line;
     - ``word_chars``: code points in words;
     - ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_sentence_marks``: characters of ``#*$%&|<>``,

@@ -1,8 +1,8 @@
 """Pigeonhole signatures for exact Jaccard joins (Deng, Li, Wen and Feng, 2015).
 
 Similar sets differ in few members, say at most d. Sets are put into bands by size, and each band
-hashes the universe into its own number of segments. A set is listed under its subset in each segment
-and under every such subset with one member deleted.
+hashes the universe into its own number of segments. A set is listed under its subset in each
+segment and under every such subset with one member deleted.
 
 A set then spends d + 1 steps on its segments. One step finds the sets whose subset there is equal;
 a second also finds those that differ there by one member. A set that is found nowhere differs in

@@ -44,7 +44,7 @@ class PreTokenizer:
 
 @dataclass(frozen=True)
 class BpeModel:
-    """The id of each byte within and at the end of a pre-token, and (left, right, merged) by rank."""
+    """Each byte's id within and at the end of a pre-token, and (left, right, merged) by rank."""
 
     inner_byte_ids: list[int]
     final_byte_ids: list[int]
@@ -102,7 +102,7 @@ def _model(model: dict) -> BpeModel:
     made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
     for rank, (left, right, _) in enumerate(merges):
         if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
-            raise ValueError("Unsupported merge order: a merge comes before one that makes its part")
+            raise ValueError("Unsupported merge order: a merge precedes one that makes its part")
     alphabet = _byte_alphabet()
     return BpeModel([ids[c] for c in alphabet], [ids[c + word_end] for c in alphabet], merges)
 

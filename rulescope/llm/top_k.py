@@ -40,10 +40,10 @@ def largest_inner_products(
 ) -> DataFrame:
     """The ``k`` best data rows per query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and a query
-    gets fewer rows, or none, if there are fewer candidates. Rows with a null id, vector or component
-    take no part. Shorter vectors are padded with zeros, and a score beyond 64 bits stays at that
-    limit. Repeated data rows are separate candidates; queries with one id share one list.
+    Both tables have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller id, and a
+    query gets fewer rows, or none, if there are fewer candidates. Rows with a null id, vector or
+    component take no part. Shorter vectors are padded with zeros, and a score beyond 64 bits stays
+    at that limit. Repeated data rows are separate candidates; queries with one id share one list.
     ``block_numbers`` is how many components a block holds, and changes no result.
     """
     if k < 1:

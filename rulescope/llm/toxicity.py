@@ -1,7 +1,7 @@
 """Scoring toxicity by the clauses that a weighted grammar matches (see ``abuse_grammar``).
 
-Labels supply two things: the weighted words that the grammar reads as insults (see ``insults``), and
-the curve that turns the weight of a text's matched clauses into a probability.
+Labels supply two things: the weighted words that the grammar reads as insults (see ``insults``),
+and the curve that turns the weight of a text's matched clauses into a probability.
 """
 
 import re
@@ -89,10 +89,11 @@ class ToxicityModel:
     ) -> pa.Array:
         tokens = Words.cut_by(texts, _tokens)
         offence = insult_weights(tokens.vocabulary, self.insults)
-        listed = pa.array(classes.values()).take(pc.index_in(tokens.vocabulary, pa.array([*classes])))
+        places = pc.index_in(tokens.vocabulary, pa.array(classes.keys()))
+        listed = pa.array(classes.values()).take(places)
         symbols = pc.coalesce(listed, pc.if_else(offence > 0, INSULT, OTHER))
         factors = pc.if_else(pc.equal(symbols, INSULT), offence, 1.0).to_numpy()
-        cues = {on for leaving in grammar.arcs for on, arc in leaving.items() if arc.output == MATCH}
+        cues = {on for arcs in grammar.arcs for on, arc in arcs.items() if arc.output == MATCH}
         is_cue = pc.is_in(symbols, pa.array(cues)).to_numpy(zero_copy_only=False)
         symbols = symbols.to_numpy(zero_copy_only=False)
 

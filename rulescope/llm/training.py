@@ -15,7 +15,7 @@ _SMALLEST_STEP = 1e-7
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` whose ``label`` is 0 or 1 and, if given several times, always the same."""
+    """One row per ``doc_id`` whose ``label`` is 0 or 1, and the same each time it is given."""
     given = labels.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("label").cast("int").alias("label")
     )

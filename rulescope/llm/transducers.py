@@ -21,7 +21,7 @@ class Transducer:
 
     @classmethod
     def compile(
-        cls, step: Callable[[Hashable, Hashable], Arc], start: Hashable, alphabet: Iterable[Hashable]
+        cls, step: Callable[[Hashable, Hashable], Arc], start: Hashable, alphabet: Iterable
     ) -> "Transducer":
         """Tabulate a rule from (state, symbol) to arc over the states that ``start`` can reach."""
         symbols, states, numbers, arcs = list(alphabet), [start], {start: 0}, []

@@ -54,7 +54,8 @@ def with_clashes(rows: DataFrame, *more_names: str) -> DataFrame:
 
 def values_of(rows: DataFrame, value: Column | str) -> list:
     """One value per row, in the order of ``doc_id``."""
-    return [found for _, found in sorted(rows.select("doc_id", value).collect(), key=lambda r: r[0])]
+    pairs = rows.select("doc_id", value).collect()
+    return [found for _, found in sorted(pairs, key=lambda pair: pair[0])]
 
 
 def failing_once(rows: DataFrame) -> DataFrame:

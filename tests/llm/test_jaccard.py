@@ -90,8 +90,8 @@ def test_a_huge_group_of_near_copies_is_compared_in_bounded_blocks(spark, monkey
 
 def test_one_row_of_each_class_stays_whole_even_when_tasks_fail(spark):
     long = prose(200_000, seed=1)
-    rows = [(7, long), (-2, long + " more"), (9, prose(80_000, seed=2) + long), (3, None), (4, None)]
-    rows += [(5, "twice"), (5, "twice"), (None, long)]
+    rows = [(7, long), (-2, long + " more"), (9, prose(80_000, seed=2) + long)]
+    rows += [(3, None), (4, None), (5, "twice"), (5, "twice"), (None, long)]
     docs = with_clashes(failing_once(numbered(spark, rows)))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -50,7 +50,8 @@ def plain_signals(text: str) -> dict:
 def test_signals_equal_plain_python(spark):
     draw, pieces = random.Random(0), ["a ", "a ", "b ", "\n", "A", "é#", " \r\n", "\v", "7."]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=n)) for n in range(200)), *ODD_TEXTS]
-    texts.append(f"{prose(6, seed=1)} {prose(250_000, seed=2, vocabulary=10**6)} {prose(6, seed=1)}")
+    refrain = prose(6, seed=1)
+    texts.append(f"{refrain} {prose(250_000, seed=2, vocabulary=10**6)} {refrain}")
     found = values_of(corpus(spark, texts), text_signals("text"))
     assert [row.asDict() for row in found] == [plain_signals(text or "") for text in texts]
 
@@ -59,9 +60,10 @@ def test_signals_equal_plain_python(spark):
 def test_the_binomial_tail_is_exact(successes, trials):
     chance = Fraction(1, 20)
     terms = (
-        math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(successes + 1)
+        math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k)
+        for k in range(successes + 1)
     )
-    assert binomial_lower_tail(successes, trials, 0.05) == pytest.approx(float(sum(terms)), rel=1e-9)
+    assert binomial_lower_tail(successes, trials, 0.05) == pytest.approx(float(sum(terms)), 1e-9)
 
 
 def test_a_level_that_is_too_risky_is_certified_no_more_often_than_allowed():

@@ -29,7 +29,7 @@ BATCHES = st.lists(st.text("aelnrst AÉΣ'.,\n\t19é😀\u0301", max_size=40), m
 
 
 def library_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def ranks_in(name: str) -> dict[bytes, int]:
@@ -43,7 +43,8 @@ def library_counts(tokenizer: Tokenizer, texts: list[str | None]) -> list[int]:
 
 @pytest.fixture(scope="module", params=[BYTE_VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
 def encoders(request):
-    return ByteBpe.from_file(vocabulary_file(request.param)), library_encoder(ranks_in(request.param))
+    name = request.param
+    return ByteBpe.from_file(vocabulary_file(name)), library_encoder(ranks_in(name))
 
 
 @pytest.fixture(scope="module", params=[WORD_VOCABULARY, "byte_bpe_50k.json"])
@@ -75,7 +76,8 @@ def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, en
 @given(BATCHES)
 def test_random_texts_encode_like_the_library(encoders, texts):
     bpe, library = encoders
-    assert bpe.encode_batch(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+    expected = list(map(library.encode_ordinary, texts))
+    assert bpe.encode_batch(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -120,7 +122,7 @@ def test_random_texts_count_like_the_library(counters, texts):
 
 @pytest.mark.parametrize(
     ("part", "change"),
-    [("normalizer", {"type": "Strip"}), ("pre_tokenizer", {"type": "X"}), ("model", {"dropout": 1})],
+    [("normalizer", {"type": "X"}), ("pre_tokenizer", {"type": "X"}), ("model", {"dropout": 1})],
 )
 def test_a_setting_that_is_not_applied_is_refused(tmp_path, part, change):
     changed = json.loads(vocabulary_file(WORD_VOCABULARY).read_text(encoding="utf-8"))
@@ -139,7 +141,8 @@ def test_the_queries_on_generated_documents(spark, data_root):
 
     encoded = map(library_encoder(ranks_in(BYTE_VOCABULARY)).encode_ordinary, texts)
     assert [row[1:] for row in sorted(queries.bpe_round_trip(spark, str(folder)).collect())] == [
-        (len(ids), digest(" ".join(map(str, ids))), digest(text)) for ids, text in zip(encoded, texts)
+        (len(ids), digest(" ".join(map(str, ids))), digest(text))
+        for ids, text in zip(encoded, texts)
     ]
     counts = library_counts(Tokenizer.from_file(str(vocabulary_file(WORD_VOCABULARY))), texts)
     assert [row[1:] for row in sorted(queries.token_counts(spark, str(folder)).collect())] == [

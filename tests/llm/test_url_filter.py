@@ -53,7 +53,8 @@ def test_many_rules_in_several_shards_equal_brute_force_despite_collisions(spark
 
     def location() -> tuple[str, str]:
         host = ".".join(draw.choices(["a", "b", "ab", "é"], k=draw.randint(2, 4)))
-        return host, "".join(f"/{part}" for part in draw.choices(["x", "", "ü"], k=draw.randrange(4)))
+        parts = draw.choices(["x", "", "ü"], k=draw.randrange(4))
+        return host, "".join(f"/{part}" for part in parts)
 
     rules = {location(): draw.choice(["allow", "block"]) for _ in range(150)}
     located = [location() for _ in range(600)]
