@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rulescope.enrichment.inference import OUTCOME_TYPE, PROMPTS_PER_CALL, try_model
 from rulescope.functions import text
 from rulescope.functions.expressions import first_match
-from rulescope.operators.joins import deal, join_large, join_lookup
+from rulescope.operators.joins import HotKeys, join_lookup
 from rulescope.sources.document_store import DocumentStore
 from rulescope.storage.scratch import materialize
 
@@ -50,11 +50,13 @@ def answer_with_model(
         ]
         return pa.array(outcomes, pa.list_(OUTCOME_TYPE))
 
-    packs = _pack_questions(distinct, prompts_per_call)
-    calls = join_large(packs, store.read(distinct), ["document_number"])
+    # The model is called where a file meets its packs, so a file travels once per salt at most.
+    packs = materialize(_pack_questions(distinct, prompts_per_call))
+    calls = HotKeys.of(packs, ["document_number"]).join(
+        packs, store.read(distinct), ["document_number"], "inner", spread_by="pack"
+    )
     answers = (
-        deal(calls, "document_number", "pack")
-        .withColumn("outcome", consult.asNondeterministic()("content", "question"))
+        calls.withColumn("outcome", consult.asNondeterministic()("content", "question"))
         .select("document_number", F.inline(F.arrays_zip("question", "outcome")))
         .withColumnRenamed("document_number", "doc_number")
     )

@@ -1,6 +1,7 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,10 @@ BROADCAST_LIMIT_SETTING = "spark.rulescope.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_TASK = 1_000
+# Wanted keys up to this size become a filter on the Parquet scan.
+_PUSHED_KEY_BYTES = 32 * 1024
+# The most 64-bit words in the bitmap that stands in for keys too many to broadcast.
+_BITMAP_WORDS = 1 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -77,39 +82,78 @@ def join_large(
     return left.join(right.hint("merge"), list(on), how)
 
 
+def select_wanted(scan: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a scan of heavy rows whose ``key`` is wanted. The others stay at the scan.
+
+    Keys too many to broadcast are first screened by a bitmap of bounded size, so that apart from
+    its few false alarms only the wanted rows are shuffled.
+    """
+    keys, size = materialize_sized(wanted.select(key).dropna().distinct())
+    limit = broadcast_limit(scan.sparkSession)
+    if size <= min(_PUSHED_KEY_BYTES, limit):
+        return scan.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    if size <= limit:
+        return scan.join(F.broadcast(keys), key, "left_semi")
+    word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    likely = scan.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return join_large(likely, keys, [key], "left_semi")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that splits each key holding more than one task's share of ``rows``.
 
     Only the lookup rows of those keys are copied. Adaptive execution alone is not enough here: it
     balances a join's input, and misses a key whose rows are few but multiply.
     """
-    keys = list(on)
-    tasks = task_count(rows.sparkSession)
-    # Salting by a checkpointed row id also separates equal rows, and holds when a task is retried.
-    numbered = rows.withColumn("_salt", F.monotonically_increasing_id())
-    rows, totals = materialize_with(numbered, count=F.count("*"))
-    hot_keys = F.broadcast(_hot_keys(rows, totals["count"], keys, tasks))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
-    salt = F.pmod(F.xxhash64("_salt"), F.when(matches_nothing, tasks).otherwise(salts))
-    left = rows.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
-    right = lookup.join(hot_keys, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return join_large(left, right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, row_count: int, keys: Sequence[str], tasks: int) -> DataFrame:
-    """The keys with more than one task's share of the rows, and the ``_salts`` that each needs.
-
-    Only about ``tasks`` keys can be that frequent, which bounds the result. They are estimated from
-    a sample; an error there changes the balance of a join and never its rows.
+    hot_keys = HotKeys.of(rows, on)
+    if hot_keys.salts is not None:
+        # A checkpointed row id also separates equal rows, and holds when a task is retried.
+        rows = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+    return hot_keys.join(rows, lookup, on, how, spread_by="_row_id").drop("_row_id")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with more than one task's share of some rows, and the ``salts`` of each, if any.
+
+    Only about as many keys as there are tasks can be that frequent, which bounds their table. They
+    are estimated from a sample; an error there changes the balance of a join and never its rows.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK * tasks / max(row_count, 1))
-    share = row_count * fraction / tasks + 1
-    salts = F.ceil(F.count("*") / share).alias("_salts")
-    return materialize(rows.sample(fraction, 0).groupBy(*keys).agg(salts).where("_salts > 1"))
+
+    keys: list[str]
+    salts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
+        """Find them by reading the key columns alone."""
+        keys, tasks = rows.select(*on), task_count(rows.sparkSession)
+        row_count = keys.count()
+        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK * tasks / max(row_count, 1))
+        needed = F.ceil(F.count("*") / (row_count * fraction / tasks + 1)).alias("_salts")
+        hot = keys.sample(fraction, 0).groupBy(*on).agg(needed).where("_salts > 1")
+        salts, found = materialize_with(hot, keys=F.count("*"))
+        return cls(list(on), salts if found["keys"] else None)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
+    ) -> DataFrame:
+        """A shuffle join ``on`` these keys and maybe more. Hot rows are salted by ``spread_by``."""
+        tasks, keys = task_count(rows.sparkSession), list(on)
+        if self.salts is not None:
+            hot, salts = F.broadcast(self.salts), F.coalesce("_salts", F.lit(1))
+            matches_nothing = reduce(or_, [F.col(key).isNull() for key in self.keys])
+            salt = F.pmod(F.xxhash64(spread_by), F.when(matches_nothing, tasks).otherwise(salts))
+            rows = rows.join(hot, self.keys, "left").withColumn("_salt", salt).drop("_salts")
+            lookup = lookup.join(hot, self.keys, "left").select(
+                *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+            )
+            keys.append("_salt")
+        # With a stated width, adaptive execution cannot merge the keys into a few tasks again.
+        sides = (side.repartition(tasks, *keys) for side in (rows, lookup))
+        return join_large(*sides, keys, how).drop("_salt")
 
 
 def fan_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

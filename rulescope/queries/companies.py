@@ -10,6 +10,7 @@ from rulescope.plans.lineage import Lineage
 from rulescope.reports import audits
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
+from rulescope.storage.scratch import materialize
 from rulescope.storage.warehouse import Warehouse
 
 
@@ -34,7 +35,9 @@ def regulation_industries(spark: SparkSession, folder: str) -> DataFrame:
 def company_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The exposure table: each regulation with the listed companies of its category."""
     lineage = Lineage(spark, folder)
-    links = exposure.link_companies(lineage.documents, lineage.members)
+    # Cutting the documents into ranges reads them twice.
+    shown = ("document_number", "title", exposure.CATEGORY, "publication_date")
+    links = exposure.link_companies(materialize(lineage.documents.select(*shown)), lineage.members)
     return Warehouse.scratch(spark).replace(tables.EXPOSURE, links)
 
 

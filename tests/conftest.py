@@ -24,7 +24,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        # Jobs this short never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-Dfile.encoding=US-ASCII -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     session = get_session("local[3,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from rulescope.assistant.file_model import answer_with_model
 from rulescope.enrichment.rules import RuleEnricher
 from rulescope.operators.documents import current_documents, enrich_documents
 from rulescope.operators.exposure import link_companies
@@ -18,19 +19,20 @@ from rulescope.reports.audits import repeated_filings
 from rulescope.reports.company_pages import filings_by_ticker
 from rulescope.reports.regulation_pages import newest_filings
 from rulescope.search.index import SearchIndex, postings_of
+from rulescope.sources.document_store import TableStore
+from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from rulescope.storage.scratch import local_frame, materialize_sized, shared_folder
 from tests.awkward import TOPIC_TERMS
-from tests.support import assert_same, frame, plan_of, rows_of
+from tests.support import assert_same, frame, plan_of, rows_of, write_inputs
+
+MERGING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture
 def wide_shuffles(spark):
     """Twelve shuffle partitions that are not merged, as if each held a lot of data."""
-    changed = {
-        "spark.sql.shuffle.partitions": "12",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+    changed = {"spark.sql.shuffle.partitions": "12", MERGING: "false"}
     before = {name: spark.conf.get(name) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
@@ -52,13 +54,47 @@ def test_a_salted_join_equals_a_plain_one(spark, wide_shuffles, how):
     assert_same(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_equal_rows_and_null_keys(spark, wide_shuffles):
+@pytest.mark.parametrize("merging", ["false", "true"])
+def test_a_salted_join_spreads_equal_rows_and_null_keys(spark, wide_shuffles, merging):
+    spark.conf.set(MERGING, merging)
     keys_alone = skewed_rows(spark).drop("id")
     joined = salted_join(keys_alone, spark.range(10).toDF("key"), ["key"], "left")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 6_000 / 3
 
 
+def test_a_join_without_hot_keys_reads_its_large_side_from_the_source(spark):
+    rows, lookup = spark.range(6_000).toDF("key"), spark.range(10).toDF("key")
+    assert "Range (0, 6000" in plan_of(salted_join(rows, lookup, ["key"], "inner"))
+
+
+@pytest.mark.parametrize(("wanted", "may_broadcast"), [(3, True), (1_000, True), (3, False)])
+def test_unwanted_files_stay_at_the_scan(spark, tmp_path, request, wanted, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("no_broadcasts")
+    stored = {tables.REGULATION_FILES: [(f"{n}.pdf", b"text", None) for n in range(3_000)]}
+    table = Inputs(spark, write_inputs(tmp_path, stored)).read(tables.REGULATION_FILES)
+    chosen = TableStore(table).read(spark.range(wanted).selectExpr("string(id) AS document_number"))
+    assert chosen.count() == wanted
+
+    above_scan, scan = plan_of(chosen).split("FileScan")
+    before_any_shuffle = above_scan.rpartition("Exchange")[2]
+    assert "LeftSemi" in before_any_shuffle or " IN (" in before_any_shuffle
+    assert "content" in scan
+
+
+def test_questions_about_one_file_reach_its_model_in_many_tasks(spark, wide_shuffles):
+    spark.conf.set(MERGING, "true")
+
+    def name_the_task(content, prompts):
+        return [str(TaskContext.get().partitionId())] * len(prompts)
+
+    questions = spark.range(600).selectExpr("'hot' AS doc_number", "string(id) AS question")
+    store = TableStore(frame(spark, tables.REGULATION_FILES, [("hot.pdf", b"text", None)]))
+    answers = answer_with_model(questions, store, name_the_task, prompts_per_call=5)
+    assert max(count for _, count in answers.groupBy("answer").count().collect()) < 600 / 2
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
     rows, lookup = skewed_rows(spark), spark.range(10).toDF("key")
     assert "SortMergeJoin" not in plan_of(join_lookup(rows, lookup, ["key"]))
