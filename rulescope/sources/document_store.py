@@ -4,24 +4,20 @@ A stored document is a non-empty file with exactly that ending. Document numbers
 joined with the names that the store lists, so no number can be turned into a path outside it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescope.operators.joins import deal, join_large, join_lookup, spread_scan, task_count
+from rulescope.operators.joins import deal, join_large, select_wanted, spread_scan
+from rulescope.sources.folders import file_content, list_folder
 from rulescope.storage import files
-from rulescope.storage.tables import STORED_FILES
+from rulescope.storage.scratch import materialize
+from rulescope.storage.tables import FILE_DIGESTS, STORED_FILES
 from rulescope.storage.warehouse import Warehouse
 
 FILE_ENDING = ".pdf"
 
-_WAVES = 2
-_BATCH_BYTES = 32 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class TableStore:
@@ -31,17 +27,25 @@ class TableStore:
 
     def scan(self) -> DataFrame:
         """Every stored document's number, file name, size and content."""
-        size = F.octet_length("content").cast("bigint")
-        return _stored_documents(spread_scan(self.table.withColumn("size_bytes", size)))
+        return self._documents(spread_scan(self.table))
 
     def read(self, wanted: DataFrame) -> DataFrame:
-        """The ``content`` of the stored documents among the wanted ``document_number`` values."""
-        return _only(self.scan().select("document_number", "content"), wanted)
+        """The ``content`` of the stored documents among the wanted ``document_number`` values.
+
+        They are chosen by name at the scan, and only they are spread over the tasks.
+        """
+        chosen = self._documents(select_wanted(self.table, _file_names(wanted), "file_name"))
+        return deal(chosen.select("document_number", "content"), "document_number")
+
+    @staticmethod
+    def _documents(rows: DataFrame) -> DataFrame:
+        size = F.octet_length("content").cast("bigint").alias("size_bytes")
+        return _stored_documents(rows.select("file_name", size, "content"))
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """A store kept as a folder. As always in Spark, names starting with '.' or '_' are hidden."""
+    """A store kept as a folder, in which any name counts, also one that Spark would hide."""
 
     spark: SparkSession
     folder: str
@@ -53,59 +57,48 @@ class FolderStore:
 
     def scan(self) -> DataFrame:
         """Every stored document. Files are opened only if the caller goes on to use ``content``."""
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{FILE_ENDING}")
-        named = reader.load(self.folder).withColumn("file_name", F.substring_index("path", "/", -1))
-        documents = _stored_documents(named.withColumnRenamed("length", "size_bytes"))
-        # Spark would start a task for every few dozen files, however small they are.
-        return documents.coalesce(_WAVES * task_count(self.spark))
+        return self._listed().withColumn("content", file_content(self.location, "file_name"))
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """The ``content`` of the wanted documents. No other file is opened."""
-        names = _only(self.scan().select("document_number", "file_name"), wanted)
-        return deal(names).mapInArrow(
-            partial(_read_files, self.location), "document_number string, content binary"
-        )
+        chosen = select_wanted(self._listed(), _file_names(wanted), "file_name")
+        content = file_content(self.location, "file_name").alias("content")
+        return deal(chosen, "file_name").select("document_number", content)
 
+    def digests(self, warehouse: Warehouse) -> DataFrame:
+        """Every stored document with its SHA-256, as a checkpoint.
 
-DocumentStore = TableStore | FolderStore
+        A file is read only if its name, size or time differs from what the warehouse has noted.
+        """
+        noted = (warehouse.read if warehouse.has(FILE_DIGESTS) else warehouse.empty)(FILE_DIGESTS)
+        compared = join_large(self._listed(), noted, FILE_DIGESTS.columns[:-1], "left")
+        changed_name = F.when(F.isnull("content_sha256"), F.col("file_name"))
+        new_digest = F.sha2(file_content(self.location, changed_name), 256)
+        digest = F.coalesce("content_sha256", new_digest)
+        return materialize(deal(compared, "file_name").withColumn("content_sha256", digest))
 
+    def _listed(self) -> DataFrame:
+        return _stored_documents(list_folder(self.spark, self.folder))
 
-def digests(store: DocumentStore) -> DataFrame:
-    """Each stored document's number, file name, size and SHA-256."""
-    return store.scan().withColumn("content_sha256", F.sha2("content", 256)).drop("content")
+
+DocumentStore = TableStore | FolderStore
 
 
-def write_listing(warehouse: Warehouse, store: DocumentStore, bronze: DataFrame) -> DataFrame:
-    """Store and return the directory listing: the ``digests``, and whether each document landed."""
+def write_listing(warehouse: Warehouse, store: FolderStore, bronze: DataFrame) -> DataFrame:
+    """Store and return the directory listing: the digests, and whether each document landed."""
+    digests = store.digests(warehouse)
+    warehouse.replace(FILE_DIGESTS, digests)
     known = bronze.select("document_number").distinct().withColumn("is_known", F.lit(True))
-    listing = join_large(digests(store), known, ["document_number"], "left")
+    listing = join_large(digests, known, ["document_number"], "left")
     return warehouse.replace(STORED_FILES, listing.fillna({"is_known": False}))
 
 
 def _stored_documents(all_files: DataFrame) -> DataFrame:
     name = F.col("file_name")
-    return all_files.where(name.endswith(FILE_ENDING) & (F.col("size_bytes") > 0)).select(
-        F.left(name, F.length(name) - len(FILE_ENDING)).alias("document_number"),
-        "file_name",
-        "size_bytes",
-        "content",
-    )
-
-
-def _only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    numbers = wanted.select("document_number").distinct()
-    return join_lookup(documents, numbers, ["document_number"], "left_semi")
-
-
-def _read_files(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = files.TaskFolder(location)
-    pending, pending_bytes = [], 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        content = folder.read(row["file_name"])
-        pending.append({"document_number": row["document_number"], "content": content})
-        pending_bytes += len(content)
-        if pending_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(pending)
-            pending, pending_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending)
+    number = F.left(name, F.length(name) - len(FILE_ENDING)).alias("document_number")
+    is_document = name.endswith(FILE_ENDING) & (F.col("size_bytes") > 0)
+    return all_files.where(is_document).select(number, "*")
+
+
+def _file_names(wanted: DataFrame) -> DataFrame:
+    return wanted.select(F.concat("document_number", F.lit(FILE_ENDING)).alias("file_name"))

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import first_match
 from rulescope.operators.joins import deal, join_large, stack
-from rulescope.sources.document_store import FILE_ENDING, FolderStore, digests
+from rulescope.sources.document_store import FILE_ENDING, FolderStore
 from rulescope.sources.fetching import Fetcher, fetch_body
 from rulescope.storage import files
 from rulescope.storage.scratch import materialize
-from rulescope.storage.tables import DOWNLOAD_STATUS
+from rulescope.storage.tables import DOWNLOAD_STATUS, FILE_DIGESTS, Table
 from rulescope.storage.warehouse import Warehouse
 
 # Only such a document number may become a file name.
 _SAFE_NAME = r"\A[A-Za-z0-9-]+\z"
-_OUTCOME = pa.schema(
-    {name: pa.int64() if name == "size_bytes" else pa.string() for name in DOWNLOAD_STATUS.columns}
+_OUTCOME = Table("download_outcomes", {**DOWNLOAD_STATUS.types, **FILE_DIGESTS.types})
+_OUTCOME_SCHEMA = pa.schema(
+    {name: pa.int64() if kind == "bigint" else pa.string() for name, kind in _OUTCOME.types.items()}
 )
 
 
@@ -30,7 +31,8 @@ def sync_files(
     """Download each current document's missing file; store and return a status for every document.
 
     The status is 'present', 'no_url', 'bad_name', 'downloaded' or 'failed'. A failure is recorded
-    with its ``error`` and the rest go on. A second run finds earlier downloads present.
+    with its ``error`` and the rest go on. A second run finds earlier downloads present, and reads
+    no file whose size and time are unchanged.
     """
     files.make_folder(store.spark, store.folder)
     status = first_match(
@@ -42,12 +44,13 @@ def sync_files(
         None,
     )
     # Decided before the first download, so that a retried task sees the store as it was.
-    urls = documents.select("document_number", "pdf_url")
-    planned = materialize(
-        join_large(urls, digests(store), ["document_number"], "left").withColumn("status", status)
-    )
+    urls, stored = documents.select("document_number", "pdf_url"), store.digests(warehouse)
+    compared = join_large(urls, stored, ["document_number"], "left")
+    planned = materialize(compared.withColumn("status", status))
     missing = deal(planned.where(F.isnull("status")).select("document_number", "pdf_url"))
-    fetched = missing.mapInArrow(partial(_download, store.location, fetcher), DOWNLOAD_STATUS.ddl)
+    download = partial(_download, store.location, fetcher)
+    fetched = materialize(missing.mapInArrow(download, _OUTCOME.ddl))
+    warehouse.replace(FILE_DIGESTS, stack(stored, fetched.where(F.isnotnull("file_name"))))
     return warehouse.replace(DOWNLOAD_STATUS, stack(fetched, planned.where(F.isnotnull("status"))))
 
 
@@ -65,16 +68,20 @@ def _download(
         return content
 
     def outcome(document_number: str, pdf_url: str) -> dict:
+        name = document_number + FILE_ENDING
         try:
-            content = obtain(document_number + FILE_ENDING, pdf_url)
+            content = obtain(name, pdf_url)
         except Exception as error:
             return {"document_number": document_number, "status": "failed", "error": str(error)}
         return {
             "document_number": document_number,
             "status": "downloaded",
+            "file_name": name,
             "size_bytes": len(content),
+            "modified_ns": folder.describe(name).mtime_ns,
             "content_sha256": hashlib.sha256(content).hexdigest(),
         }
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([outcome(**row) for row in batch.to_pylist()], _OUTCOME)
+        outcomes = [outcome(**row) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME_SCHEMA)

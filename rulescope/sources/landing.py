@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rulescope.functions.payloads import is_bare_document, is_json, result_count, result_texts
 from rulescope.operators.joins import stack, task_count
-from rulescope.storage import files
-from rulescope.storage.scratch import local_frame, materialize
+from rulescope.sources.folders import list_folder
+from rulescope.storage.scratch import materialize
 from rulescope.storage.tables import LANDING, QUARANTINE
 from rulescope.storage.warehouse import Warehouse
 from rulescope.taxonomy import DOCUMENT_TYPES
@@ -72,20 +72,22 @@ def land_folder(warehouse: Warehouse, folder: str, now: datetime | None = None)
 
 def read_payload_files(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """A folder of UTF-8 responses as landing rows: one per file, or per record of a bundle."""
-    # Spark's readers skip files without bytes, but an empty response has to be accounted for.
-    empty = [
-        ("", file_name)
-        for file_name in files.TaskFolder(files.qualified(spark, folder)).empty_files()
-        if not file_name.startswith((".", "_")) and not file_name.endswith(BUNDLE_ENDING)
-    ]
     payloads = stack(
-        local_frame(spark, "raw_json string, _source_file string", empty),
+        empty_payloads(spark, folder),
         payload_texts(spark.read, folder, bundles=False).coalesce(task_count(spark)),
         payload_texts(spark.read, folder, bundles=True),
     )
     return payloads.select("*", load_time(now))
 
 
+def empty_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses without bytes, which Spark's readers skip but which must be accounted for."""
+    name = F.col("file_name")
+    is_response = ~name.rlike(r"\A[._]") & ~name.endswith(BUNDLE_ENDING)
+    empty = list_folder(spark, folder).where(is_response & (F.col("size_bytes") == 0))
+    return empty.select(F.lit("").alias("raw_json"), name.alias("_source_file"))
+
+
 def payload_texts(
     reader: DataFrameReader | DataStreamReader, folder: str, bundles: bool
 ) -> DataFrame:
@@ -115,7 +117,7 @@ def split_documents(landing: DataFrame) -> DataFrame:
     return (
         landing.withColumn("is_bare", is_bare_document("raw_json"))
         .withColumn("document", F.explode(elements))
-        .where(F.col("document").startswith("{"))
+        .where(is_bare | F.col("document").startswith("{"))
         .select(page.alias("raw_json"), "_ingested_at", "_source_file")
     )
 

@@ -83,6 +83,9 @@ USER_QUESTIONS = Table(
     "user_questions",
     {"question_id": "bigint", "asked_at": "timestamp_ntz", **_strings("doc_number", "question")},
 )
+ANALYST_QUESTIONS = Table("analyst_questions", USER_QUESTIONS.types)
+QUESTION_TERMS = Table("question_terms", _strings("term", "slot", "value"))
+QUESTION_VECTORS = Table("question_vectors", {"question_id": "bigint", "embedding": "array<float>"})
 ABSTRACT_VECTORS = Table(
     "abstract_vectors", {"document_number": "string", "embedding": "array<float>"}
 )
@@ -114,6 +117,15 @@ STORED_FILES = Table(
         "is_known": "boolean",
     },
 )
+FILE_DIGESTS = Table(
+    "file_digests",
+    {
+        "file_name": "string",
+        "size_bytes": "bigint",
+        "modified_ns": "bigint",
+        "content_sha256": "string",
+    },
+)
 DOWNLOAD_STATUS = Table(
     "download_status",
     {
@@ -140,7 +152,7 @@ SILVER = Table(
     "silver_documents",
     {
         **BRONZE.types,
-        **_strings("agency_name", "summary", "industry", "affected_parties"),
+        **_strings("agency_name", "entities_json", "summary", "industry", "affected_parties"),
         "compliance_deadline": "date",
         "primary_topic": "string",
     },
@@ -255,7 +267,8 @@ VECTOR_MEMBERS = Table(
     "vector_members", {"cell": "int", **ABSTRACT_VECTORS.types}, sort_by=("cell",)
 )
 VECTOR_RECALL = Table(
-    "vector_recall", {"is_stray": "boolean", "probes": "int", "recall": "double"}
+    "vector_recall",
+    {"is_stray": "boolean", "probes": "int", "recall": "double", "least_closeness": "double"},
 )
 
 # Learned from the corpus
@@ -263,8 +276,11 @@ VECTOR_RECALL = Table(
 CLUSTER_CENTRES = Table(
     "cluster_centres", {"cluster": "int", "centre": "array<double>", "size": "bigint"}
 )
-TERM_VECTORS = Table("term_vectors", {"term": "string", "vector": "array<double>"})
-LEARNED_VECTORS = Table("learned_vectors", ABSTRACT_VECTORS.types)
+TERM_VECTORS = Table("term_vectors", {"term": "int", "vector": "array<double>"})
+LEARNED_VECTORS = Table(
+    "learned_vectors",
+    {**_strings("document_number", "abstract_sha256"), "embedding": "array<float>"},
+)
 CLASSIFIER_TOPICS = Table(
     "classifier_topics", {"position": "int", "topic": "string", "training_rows": "bigint"}
 )
@@ -289,6 +305,7 @@ EXPOSURE_SKETCHES = Table(
 
 # Kept by streams
 
+DOCUMENT_LAYOUT = Table("document_layout", {"first_documents": "bigint"})
 MEMBERSHIP_LAYOUT = Table("industry_membership_layout", {"slices": "int"})
 MEMBERSHIP_COUNTS = Table("industry_membership_counts", {**INDUSTRIES.types, "slice": "int"})
 MEMBERSHIPS = Table(

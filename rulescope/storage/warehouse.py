@@ -80,11 +80,16 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
         """Add ``rows`` as the named load, unless that load is finished already, and read it back.
 
-        Each load has a folder of its own, so earlier rows are never touched and a load that was
-        stopped halfway is written again from the start.
+        Each load has a folder of its own, so earlier rows are never touched. It is written under a
+        hidden name and renamed when it is complete, so no reader or stream sees half a load.
         """
         folder = self._load_path(table, load)
-        if not self.has_load(table, load):
+        if not files.exists(self.spark, folder):
+            hidden = files.join(self.path(table), f".unfinished-{load}")
+            writer(table, rows).parquet(hidden)
+            files.rename(self.spark, hidden, folder)
+        elif not files.exists(self.spark, files.join(folder, _FINISHED)):
+            # An object store renames file by file, and may have been stopped while doing so.
             writer(table, rows).parquet(folder)
         files.touch(self.spark, files.join(self.path(table), _FINISHED))
         return self.spark.read.schema(table.ddl).parquet(folder).select(*table.columns)

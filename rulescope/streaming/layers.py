@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rulescope.operators.bronze import parse_documents
 from rulescope.operators.documents import Enricher, enrich_documents
+from rulescope.operators.joins import join_large
 from rulescope.operators.rollup import ENTRY_FIELDS, GOLD_KEY, listed_entries, roll_up
-from rulescope.sources.landing import land
+from rulescope.sources.landing import empty_payloads, land, load_time
 from rulescope.storage import files, tables
 from rulescope.storage.scratch import materialize
 from rulescope.storage.warehouse import Warehouse
@@ -15,6 +16,8 @@ from rulescope.streaming.merge import PUBLICATION_MONTH, merge, sliced, touched_
 
 GOLD = sliced(tables.GOLD, PUBLICATION_MONTH)
 
+_LOAD_PREFIX = "stream-"
+
 
 def keep_landing(warehouse: Warehouse, responses: Feed) -> StreamingQuery:
     """Append each arriving response to the landing table, or to the quarantine, exactly once."""
@@ -25,6 +28,19 @@ def keep_landing(warehouse: Warehouse, responses: Feed) -> StreamingQuery:
     return responses.start(warehouse, "landing", handle)
 
 
+def watch_folder(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    """``keep_landing`` for the response files that appear in a folder, the empty ones included."""
+
+    def with_new_empty_files(responses: DataFrame) -> DataFrame:
+        set_aside = warehouse.read_loads(tables.QUARANTINE, _LOAD_PREFIX).where("raw_json = ''")
+        empty = empty_payloads(warehouse.spark, folder)
+        new = join_large(empty, set_aside, ["_source_file"], "left_anti")
+        return responses.unionByName(new.select("*", load_time()))
+
+    responses = Feed.of_responses(warehouse.spark, folder, every)
+    return keep_landing(warehouse, responses.map(with_new_empty_files))
+
+
 def keep_silver(warehouse: Warehouse, landing: Feed, enricher: Enricher) -> StreamingQuery:
     """Append newly landed documents to bronze and silver. Only they reach the enricher."""
 
@@ -66,4 +82,4 @@ def enriched_feed(landing: Feed, enricher: Enricher) -> Feed:
 def _stream_name(warehouse: Warehouse, batch: Batch) -> str:
     """Batch numbers start again with a new checkpoint, so loads are named by the stream's id."""
     metadata = files.join(batch.checkpoint, "metadata")
-    return "stream-" + warehouse.spark.read.schema("id string").json(metadata).first().id
+    return _LOAD_PREFIX + warehouse.spark.read.schema("id string").json(metadata).first().id

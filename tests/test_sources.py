@@ -3,19 +3,21 @@
 import hashlib
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 from datetime import datetime
 
 import pytest
 
+from rulescope.operators.bronze import parse_documents
 from rulescope.sources.api import Listing, fetch_listing, listed_documents
 from rulescope.sources.document_store import FolderStore, write_listing
 from rulescope.sources.downloads import sync_files
 from rulescope.sources.fetching import FetchError, HttpFetcher, Response, fetch_body
 from rulescope.sources.inputs import Inputs
-from rulescope.sources.landing import land, land_folder
-from rulescope.storage import tables
+from rulescope.sources.landing import land, land_folder, split_documents
+from rulescope.storage import files, tables
 from rulescope.storage.files import TaskFolder
 from rulescope.storage.scratch import local_frame
 from rulescope.storage.tables import TableError
@@ -87,6 +89,27 @@ def test_loads_add_to_delivered_files_and_a_repeated_load_adds_nothing(spark, wa
     assert warehouse.read(tables.LANDING).count() == inputs.read(tables.LANDING).count() == 5
 
 
+def test_a_load_is_invisible_until_it_is_finished(spark, warehouse, monkeypatch):
+    arrivals = frame(spark, tables.LANDING, [page()])
+    warehouse.append(tables.LANDING, arrivals, "one")
+
+    def stop(*_):
+        raise RuntimeError("A stop made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "rename", stop)
+        warehouse.append(tables.LANDING, arrivals, "two")
+    assert warehouse.read(tables.LANDING).count() == 1
+    warehouse.append(tables.LANDING, arrivals, "two")
+    assert warehouse.read(tables.LANDING).count() == 2
+
+
+def test_bare_documents_are_rescued_whatever_white_space_precedes_them(spark):
+    rows = [(lead + json.dumps(document("a")), None, None) for lead in ("", " ", "\r\n\t")]
+    pages = split_documents(frame(spark, tables.LANDING, rows))
+    assert rows_of(parse_documents(pages), "document_number") == [("a",)] * 3
+
+
 def test_a_crawl_resumes_with_only_the_pages_that_it_lacks(warehouse, tmp_path):
     calls, outage = CallLog(tmp_path / "calls"), tmp_path / "outage"
 
@@ -153,6 +176,36 @@ def test_the_listing_holds_only_non_empty_files_with_the_exact_ending(spark, war
     ]
 
 
+def test_names_that_spark_hides_or_refuses_are_stored_documents_too(spark, warehouse, tmp_path):
+    odd = [".2024-3", "2024:2", "_2024-2"]
+    store = FolderStore(spark, fill(tmp_path / "store", {f"{name}.pdf": b"text" for name in odd}))
+    documents = numbers(spark, *odd)
+    listing = write_listing(warehouse, store, documents)
+    assert rows_of(listing, "document_number") == [(name,) for name in odd]
+    assert rows_of(store.read(documents)) == [(name, b"text") for name in odd]
+    assert rows_of(sync_files(warehouse, store, documents, None), "status") == [("present",)] * 3
+
+
+def test_a_second_sync_reads_only_files_with_a_new_size_or_time(spark, warehouse, tmp_path):
+    folder = tmp_path / "store"
+    store = FolderStore(spark, fill(folder, {"kept.pdf": b"old", "touched.pdf": b"old"}))
+    rows = [{"document_number": name, "pdf_url": "u"} for name in ("fetched", "kept", "touched")]
+
+    def digests():
+        documents = frame(spark, tables.DOCUMENTS, rows)
+        status = sync_files(warehouse, store, documents, lambda url: [Response(200, b"old")])
+        return [digest for _, digest in rows_of(status, "document_number", "content_sha256")]
+
+    old, new = (hashlib.sha256(content).hexdigest() for content in (b"old", b"new"))
+    assert digests() == [old] * 3
+    # Other bytes under the same size and time show whether a file is read again.
+    for path in folder.iterdir():
+        modified = path.stat().st_mtime_ns + 10**9 * (path.stem == "touched")
+        path.write_bytes(b"new")
+        os.utime(path, ns=(modified, modified))
+    assert digests() == [old, old, new]
+
+
 def test_a_document_number_cannot_leave_the_store(spark, tmp_path):
     (tmp_path / "outside.pdf").write_bytes(b"private")
     store = FolderStore(spark, fill(tmp_path / "the store", {"a.pdf": b"A", "b.pdf": b"B"}))
