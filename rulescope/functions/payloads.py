@@ -3,7 +3,8 @@
 Spark has two JSON readers, and neither is enough alone. A variant knows the type of every value,
 but decodes strings with the JVM's default charset, which garbles non-ASCII text on a machine
 without a UTF-8 locale. ``from_json`` gets text right, but cannot tell the string "7" from the
-number 7. So structure is taken from variants, and text only ever from ``from_json``.
+number 7. So only the types of values are taken from variants. Text, counts and the one rule of what
+is valid come from ``from_json``, under which a member name may repeat and its last value counts.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from rulescope.functions.expressions import let
 
 # Both readers stop after the first value and ignore whatever follows. Reading ``[<text>, <mark>]``
-# and finding the mark in second place proves that nothing did follow.
+# and finding the mark in second place proves that nothing did follow. The mark holds a hash of the
+# text, so that the text cannot forge it.
 _MARK = "end_of_payload"
 # The characters that start JSON values other than strings and null. A string that starts with one
 # can pass for such a value once its quotes are gone.
@@ -28,19 +30,23 @@ _STANDARD_JSON = {
 
 def is_json(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON value."""
-    return F.isnotnull(_structure(text))
+
+    def ends_at_mark(read: Column) -> Column:
+        return read["mismatch"].isNull() & F.get(read["pair"], 1).eqNullSafe(_mark(text))
+
+    return let(_read_marked(text, "string"), ends_at_mark)
 
 
 def result_count(text: Column | str) -> Column:
     """The length of a valid payload's top-level ``results`` array, null without such an array."""
-    return F.array_size(F.try_variant_get(_structure(text), "$.results", "array<variant>"))
+    return F.array_size(_results(text))
 
 
 def result_texts(text: Column | str) -> Column:
     """Each element of a valid payload's ``results`` as JSON text, null without such an array."""
-    elements = F.try_variant_get(_structure(text), "$.results", "array<variant>")
-    texts = F.from_json(text, "results array<string>")["results"]
-    return F.zip_with(elements, texts, _element_json)
+    elements = F.try_variant_get(F.try_parse_json(text), "$.results", "array<variant>")
+    # A repeated member name leaves no variant. The elements are then taken as they read.
+    return F.zip_with(F.coalesce(elements, F.array()), _results(text), _element_json)
 
 
 def result_members(text: Column | str, names: Sequence[str], json_name: str) -> Column:
@@ -95,26 +101,26 @@ def _read_regular_page(text: Column | str, schema: str, json_name: str) -> Colum
 
     def results_if_regular(read: Column) -> Column:
         has_lookalike = F.rlike(text, F.lit(rf'"{json_name}"\s*:\s*"(?:\\|{_OTHER_VALUE_START})'))
-        is_regular = read["mismatch"].isNull() & F.get(read["pair"], 1)[_MARK] & ~has_lookalike
+        ends_at_mark = F.get(read["pair"], 1)[_MARK] == F.xxhash64(text)
+        is_regular = read["mismatch"].isNull() & ends_at_mark & ~has_lookalike
         return F.when(is_regular, F.transform(read["pair"][0]["results"], restore_quotes))
 
-    pair = f"pair array<struct<results array<struct<{schema}>>, {_MARK} boolean>>, mismatch string"
-    wrapped = F.concat(F.lit('{"pair":'), _marked(text), F.lit("}"))
-    return let(F.from_json(wrapped, pair, _STANDARD_JSON), results_if_regular)
+    page_or_mark = f"struct<results array<struct<{schema}>>, {_MARK} bigint>"
+    return let(_read_marked(text, page_or_mark), results_if_regular)
 
 
-def _marked(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
+def _mark(text: Column | str) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
 
 
-def _structure(text: Column | str) -> Column:
-    """The text as a variant, null unless the whole of it is one valid JSON value."""
+def _read_marked(text: Column | str, element_type: str) -> Column:
+    """The ``pair`` of the text's value and the mark, and a ``mismatch`` if they are malformed."""
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(","), _mark(text), F.lit("]}"))
+    return F.from_json(wrapped, f"pair array<{element_type}>, mismatch string", _STANDARD_JSON)
 
-    def first_if_marked(pair: Column) -> Column:
-        is_marked = F.try_variant_get(pair, f"$[1].{_MARK}", "boolean")
-        return F.when(is_marked, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return let(F.try_parse_json(_marked(text)), first_if_marked)
+def _results(text: Column | str) -> Column:
+    return F.when(is_json(text), F.from_json(text, "results array<string>")["results"])
 
 
 def _member(json: Column | str, name: str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rulescope.functions.expressions import zero_if_null
 from rulescope.functions.payloads import result_count
 from rulescope.operators.rollup import GOLD_KEY
-from rulescope.reports.audits import repeated_keys
 from rulescope.storage.scratch import local_frame
 from rulescope.storage.tables import BRONZE, GOLD, LANDING, SILVER, TableError
 from rulescope.storage.warehouse import Warehouse
@@ -23,7 +22,7 @@ def reconcile_layers(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
         "silver": (SILVER, warehouse.read(SILVER), F.lit(1)),
         "gold": (GOLD, warehouse.read(GOLD), F.col("regulation_count")),
     }
-    if repeats := repeated_keys(warehouse.read(GOLD), [*GOLD_KEY, "part"]).take(1):
+    if repeats := _repeated_groups(warehouse.read(GOLD)).take(1):
         raise TableError(f"A key repeats in {GOLD.name}: {repeats[0].asDict()}")
 
     totals = {
@@ -35,3 +34,10 @@ def reconcile_layers(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
         "layer string, row_count bigint, document_count bigint, matches_raw boolean",
         [(layer, *t, t.documents == totals["raw"].documents) for layer, t in totals.items()],
     )
+
+
+def _repeated_groups(gold: DataFrame) -> DataFrame:
+    """The keys that have some part twice, or are stored both whole (as part 0) and in parts."""
+    rows = F.count("*")
+    repeats = (rows > F.count_distinct("part")) | (rows > 1) & (F.min("part") == 0)
+    return gold.groupBy(*GOLD_KEY).agg(repeats.alias("repeats")).where("repeats").drop("repeats")

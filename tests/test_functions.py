@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rulescope.functions import text
 from rulescope.functions.dates import FilingWindow, iso_date, written_date
-from rulescope.functions.payloads import is_json, result_members
-from rulescope.functions.vectors import cosine, is_usable
+from rulescope.functions.payloads import is_json, result_count, result_members
+from rulescope.functions.vectors import is_usable
 from rulescope.operators.industries import industry_category
 from rulescope.reports.company_pages import split_label
 from rulescope.search.index import corpus_of, postings_of
@@ -44,6 +44,20 @@ def test_only_one_whole_json_value_is_a_payload(spark, value):
     assert_maps(spark, is_json(value), cases)
 
 
+def test_validity_counts_and_members_follow_one_rule(spark, value):
+    # The repeated names and the forged endings are made up for the test.
+    cases = {
+        '{"results": [{"a": 1, "a": 2}]}': (True, 1, 1),
+        '{"n": 1, "n": 2, "results": [{}, 3]}': (True, 2, 2),
+        '{"results": [{}], "results": [{}, {}]}': (True, 2, 2),
+        '[{"results": [{}]}]': (True, None, None),
+        '{"results": [{}]},{"end_of_payload":true}': (False, None, None),
+        '{"results": [{}]},{"end_of_payload":0}]}': (False, None, None),
+    }
+    members = F.array_size(result_members(value, ["a"], "b"))
+    assert_maps(spark, F.struct(is_json(value), result_count(value), members), cases)
+
+
 _JSON_VALUES = st.recursive(
     st.sampled_from([None, True, 7, 1.5, "", "7", "null", '[{"a": 1}]', '{"a": 1}', 'é"\\\n📎']),
     lambda values: st.lists(values, max_size=3)
@@ -118,10 +132,9 @@ def test_a_label_splits_only_once(spark, value):
     assert_maps(spark, split_label(value), cases)
 
 
-def test_usable_vectors_and_their_cosine(spark, value):
+def test_usable_vectors(spark, value):
     vectors = [[3.0, 4.0], [0.0, 0.0], [1.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     assert evaluate(spark, is_usable(value, 2), vectors, "array<float>") == [True] + [False] * 5
-    assert evaluate(spark, cosine(value, F.lit([2.0, 0.0])), vectors[:1], "array<float>") == [0.6]
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -83,9 +83,10 @@ def test_verification_notices_lost_rows_and_repeated_keys(spark, warehouse, awkw
     matches = dict(rows_of(reconcile_layers(landing, warehouse), "layer", "matches_raw"))
     assert matches == {"raw": True, "bronze": True, "silver": False, "gold": True}
 
-    warehouse.replace(tables.GOLD, gold.union(gold))
-    with pytest.raises(TableError, match="A key repeats in gold_rollup"):
-        reconcile_layers(landing, warehouse)
+    for second_part in (0, 1):
+        warehouse.replace(tables.GOLD, gold.union(gold.withColumn("part", F.lit(second_part))))
+        with pytest.raises(TableError, match="A key repeats in gold_rollup"):
+            reconcile_layers(landing, warehouse)
 
 
 def test_single_pages_show_their_part_of_the_full_reports(built, awkward):
