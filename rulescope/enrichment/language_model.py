@@ -1,6 +1,6 @@
 """Enrichment by the caller's language model: three prompts for each distinct abstract."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +37,10 @@ def summary_prompt() -> Column:
 class ModelEnricher:
     """An enricher that asks ``model`` once per distinct abstract, so equal abstracts always agree.
 
-    A reply that isn't JSON leaves the entities null. The topic is the first of ``topics``, which
-    are lower-case words, that the reply names, else 'other'. With ``tolerate_failures``, a prompt
-    that fails is treated likewise and gives an empty summary.
+    The entity reply is kept whole as ``entities_json``; one that isn't JSON leaves the entities
+    null. The topic is the one of ``topics``, which are lower-case words, that the reply names; it
+    is 'other' if the reply names none or several. With ``tolerate_failures``, a prompt that fails
+    is treated likewise and gives an empty summary.
     """
 
     model: Model
@@ -52,43 +53,49 @@ class ModelEnricher:
 
         The model is called here and its answers are checkpointed; reading the result calls nothing.
         """
-        key = F.coalesce(F.sha2("abstract", 256), F.lit("missing"))
-        keyed = materialize(rows.withColumn("_text_key", key))
-        abstracts = deal(keyed.select("_text_key", "abstract").distinct(), "_text_key")
-        answers = self._interpret(self._ask(abstracts))
-        return join_lookup(keyed, answers, ["_text_key"]).drop("_text_key")
-
-    def _ask(self, abstracts: DataFrame) -> DataFrame:
-        topic_instruction = TOPIC_INSTRUCTION.format(labels=", ".join(self.topics))
-        prompts = {
-            "summary": summary_prompt(),
-            "entities": _prompt(ENTITY_INSTRUCTION, MISSING_ENTITY_INPUT),
-            "topic": _prompt(topic_instruction, MISSING_TOPIC_INPUT),
+        return _per_abstract(rows, self._summarize, self._extract_entities, self._classify)
+
+    def with_entities(self, rows: DataFrame) -> DataFrame:
+        """Add only the entities, which takes one prompt per abstract."""
+        return _per_abstract(rows, self._extract_entities)
+
+    def _summarize(self, abstracts: DataFrame) -> DataFrame:
+        summary = text.collapse_whitespace(F.coalesce(self._reply(summary_prompt()), F.lit("")))
+        return abstracts.withColumn("summary", summary)
+
+    def _extract_entities(self, abstracts: DataFrame) -> DataFrame:
+        reply = self._reply(_prompt(ENTITY_INSTRUCTION, MISSING_ENTITY_INPUT))
+        json = "entities_json"
+        stated = text.fold(member_text(json, "compliance_deadline"))
+        entities = {
+            "industry": member_text(json, "industry"),
+            "affected_parties": member_text(json, "affected_parties"),
+            "compliance_deadline": let(text.first_group(stated, f"({WRITTEN_DATE})"), written_date),
         }
-        return abstracts.withColumns(
-            {
-                name: completion(prompt, self.model, self.tolerate_failures, self.prompts_per_call)
-                for name, prompt in prompts.items()
-            }
-        )
-
-    def _interpret(self, outcomes: DataFrame) -> DataFrame:
-        replies = outcomes.select(
-            "_text_key",
-            F.col("summary.reply").alias("summary"),
-            F.when(is_json("entities.reply"), F.col("entities.reply")).alias("entities"),
-            F.array_intersect(text.tokens("topic.reply"), F.lit(list(self.topics))).alias("labels"),
-        )
-        stated = text.fold(member_text("entities", "compliance_deadline"))
-        deadline = let(text.first_group(stated, f"({WRITTEN_DATE})"), written_date)
-        return replies.select(
-            "_text_key",
-            text.collapse_whitespace(F.coalesce("summary", F.lit(""))).alias("summary"),
-            member_text("entities", "industry").alias("industry"),
-            member_text("entities", "affected_parties").alias("affected_parties"),
-            deadline.alias("compliance_deadline"),
-            F.coalesce(F.get("labels", 0), F.lit(OTHER_TOPIC)).alias("primary_topic"),
-        )
+        replied = abstracts.withColumn(json, reply)
+        return replied.withColumn(json, F.when(is_json(json), F.col(json))).withColumns(entities)
+
+    def _classify(self, abstracts: DataFrame) -> DataFrame:
+        instruction = TOPIC_INSTRUCTION.format(labels=", ".join(self.topics))
+        reply = self._reply(_prompt(instruction, MISSING_TOPIC_INPUT))
+        labels = F.array_intersect(text.tokens(reply), F.lit(list(self.topics)))
+        topic = F.when(F.array_size("_labels") == 1, F.get("_labels", 0)).otherwise(OTHER_TOPIC)
+        labelled = abstracts.withColumn("_labels", labels)
+        return labelled.withColumn("primary_topic", topic).drop("_labels")
+
+    def _reply(self, prompt: Column) -> Column:
+        outcome = completion(prompt, self.model, self.tolerate_failures, self.prompts_per_call)
+        return outcome["reply"]
+
+
+def _per_abstract(rows: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply the steps to each distinct abstract, and give every row the columns that they add."""
+    key = F.coalesce(F.sha2("abstract", 256), F.lit("missing"))
+    keyed = materialize(rows.withColumn("_text_key", key))
+    answers = deal(keyed.select("_text_key", "abstract").distinct(), "_text_key")
+    for step in steps:
+        answers = step(answers)
+    return join_lookup(keyed, answers.drop("abstract"), ["_text_key"]).drop("_text_key")
 
 
 def _prompt(instruction: str, fallback: str) -> Column:

@@ -13,7 +13,8 @@ from rulescope.storage.tables import DOCUMENTS, SILVER
 from rulescope.taxonomy import OTHER_CATEGORY, TOPIC_CATEGORIES
 
 # Adds summary, industry, affected_parties, compliance_deadline and primary_topic to any rows that
-# have an abstract.
+# have an abstract. One that asks a model also adds its whole reply about entities, as
+# entities_json.
 Enricher = Callable[[DataFrame], DataFrame]
 
 # The latest landing wins. Content breaks ties, so the order of arrival never matters.
@@ -39,7 +40,10 @@ SILVER_NAMES = {document: silver for silver, document in DOCUMENT_NAMES.items()}
 
 def enrich_documents(bronze: DataFrame, enricher: Enricher) -> DataFrame:
     """The silver rows: every bronze row with its lead agency, summary, entities and topic."""
-    return enricher(with_lead_agency(bronze)).select(*SILVER.columns)
+    enriched = enricher(with_lead_agency(bronze))
+    if "entities_json" not in enriched.columns:
+        enriched = enriched.withColumn("entities_json", F.lit(None).cast("string"))
+    return enriched.select(*SILVER.columns)
 
 
 def current_versions(versions: DataFrame, *tie_breaks: str) -> DataFrame:

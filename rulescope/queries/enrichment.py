@@ -32,7 +32,7 @@ def summarize_abstracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_entities(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
     """The industry, affected parties and deadline in each abstract, by patterns or by a model."""
-    extract = rules.with_entities if model is None else ModelEnricher(model)
+    extract = rules.with_entities if model is None else ModelEnricher(model).with_entities
     return extract(Lineage(spark, folder).current).select("document_number", *rules.ENTITY_PATTERNS)
 
 
@@ -80,7 +80,7 @@ def topic_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def embed_abstracts(spark: SparkSession, folder: str) -> DataFrame:
     """A vector for each abstract, learned from the corpus, next to the label to judge it by."""
     lineage = Lineage(spark, folder)
-    vectors = learn_embeddings(Warehouse.scratch(spark), lineage.current)
+    vectors = learn_embeddings(Warehouse.scratch(spark), lineage.abstracts).drop("abstract_sha256")
     return with_labels(vectors, lineage.inputs.read(tables.TOPIC_LABELS))
 
 

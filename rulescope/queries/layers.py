@@ -20,7 +20,7 @@ def bronze_documents(spark: SparkSession, folder: str) -> DataFrame:
 def silver_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table: every bronze row with its lead agency, summary, entities and topic."""
     silver = Warehouse.scratch(spark).replace(tables.SILVER, Lineage(spark, folder).silver)
-    return silver.drop("agencies_json")
+    return silver.drop("agencies_json", "entities_json")
 
 
 def gold_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,9 +106,30 @@ def test_model_enrichment_asks_once_per_abstract_and_survives_odd_replies(spark,
     assert len(calls.values()) == len(set(calls.values())) == 12
 
 
+def test_entities_take_one_prompt_and_are_kept_whole(spark, tmp_path):
+    calls, reply = CallLog(tmp_path / "calls"), '{"compliance_deadline": "90 days from now"}'
+
+    def model(prompts):
+        calls.add(*prompts)
+        return [reply] * len(prompts)
+
+    extracted = ModelEnricher(model).with_entities(abstracts(spark, "text"))
+    assert rows_of(extracted, "entities_json", "compliance_deadline") == [(reply, None)]
+    assert calls.values() == [ENTITY_INSTRUCTION + "text"]
+
+
+def test_a_reply_that_names_several_topics_gives_other(spark):
+    def echo(prompts):
+        return [prompt.rpartition(": ")[2] for prompt in prompts]
+
+    enriched = ModelEnricher(echo)(abstracts(spark, "Not finance; this is labor.", "Labor, labor"))
+    assert rows_of(enriched, "id", "primary_topic") == [(0, "other"), (1, "labor")]
+
+
 def test_silver_from_a_model_keeps_every_bronze_row(spark, awkward, built):
     silver = enrich_with_language_model(spark, awkward)
     bronze = built.read(tables.BRONZE).drop("agencies_json")
     assert_same(silver.select(*bronze.columns), bronze)
     assert silver.where(F.isnull("summary") | ~F.col("primary_topic").isin(*TOPICS)).isEmpty()
     assert ("retail banking",) in rows_of(silver, "industry")
+    assert silver.where(F.isnull("entities_json")).isEmpty()
