@@ -34,6 +34,12 @@ def translate(key: Column | str, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(constant(dict(mapping), "map<string,string>"), key)
 
 
+def in_order(key: str, value: Column) -> Column:
+    """Aggregate a small group's non-null values into a list ordered by ``key``."""
+    entry = F.when(value.isNotNull(), F.struct(key, value.alias("value")))
+    return F.sort_array(F.collect_list(entry))["value"]
+
+
 def zero_if_null(count: Column | str) -> Column:
     """A count as a 64-bit integer, 0 where an outer join or an empty sum left it null."""
     return F.coalesce(count, F.lit(0)).cast("bigint")

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TOKEN_FEATURES = 1 << 18
+
 _TOKEN = r"[\p{L}\p{N}]+"
 # A lone space is already in its final form; not matching it saves a replacement per word.
 _IRREGULAR_SPACE = r"[ \t\n\r\f]{2,}|[\t\n\r\f]"
@@ -13,9 +15,14 @@ _IRREGULAR_SPACE = r"[ \t\n\r\f]{2,}|[\t\n\r\f]"
 _SENTENCE = r"(?=[^.!?]) ?([^.!?]*[.!?]*)"
 
 
+def single_spaced(text: Column | str) -> Column:
+    """Turn each run of ASCII white space into one space."""
+    return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
+
+
 def collapse_whitespace(text: Column | str) -> Column:
-    """Turn each run of ASCII white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
+    """The ``single_spaced`` text with its ends trimmed."""
+    return F.trim(single_spaced(text))
 
 
 def fold(text: Column | str) -> Column:
@@ -33,6 +40,11 @@ def distinct_tokens(text: Column | str) -> Column:
     return F.array_distinct(tokens(text))
 
 
+def hashed_tokens(text: Column | str) -> Column:
+    """Each token as one of ``TOKEN_FEATURES`` numbers, which bounds the model of any corpus."""
+    return F.transform(tokens(text), lambda token: F.pmod(F.hash(token), F.lit(TOKEN_FEATURES)))
+
+
 def has_token(text: Column | str) -> Column:
     """Whether the text has any token; cheaper than extracting them all."""
     return F.rlike(text, F.lit(_TOKEN))

@@ -1,7 +1,7 @@
 """A topic classifier learned from hand labels: complement naive Bayes over term counts.
 
 The complement form (Rennie et al., 2003) holds up when some topics have few examples, and it trains
-in one pass.
+in one pass. Tokens are hashed into a fixed space, so none is dropped however many a corpus has.
 """
 
 import logging
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.enrichment.rules import with_entities, with_summary
@@ -21,7 +21,6 @@ from rulescope.storage.tables import CLASSIFIER_ACCURACY, CLASSIFIER_TOPICS, TOP
 from rulescope.storage.warehouse import Warehouse
 from rulescope.taxonomy import OTHER_TOPIC
 
-VOCABULARY_SIZE = 100_000
 # Documents whose number ends in one of these digits are held out, so the split never shifts.
 TEST_ENDINGS = ("0", "5")
 
@@ -43,9 +42,10 @@ class TopicClassifier:
         topics = [topic for topic, _ in counts]
         if len(topics) > 1:
             position = F.array_position(F.lit(topics), F.col("label")) - 1
-            encoded = examples.withColumns({"_tokens": text.tokens("abstract"), "label": position})
+            encoded = examples.withColumns({"_tokens": _features(), "label": position})
+            # There is room for every feature. Numbering only those in use keeps smoothing in scale.
             vectorizer = CountVectorizer(
-                inputCol="_tokens", outputCol="features", vocabSize=VOCABULARY_SIZE
+                inputCol="_tokens", outputCol="features", vocabSize=text.TOKEN_FEATURES
             ).fit(encoded)
             model = NaiveBayes(modelType="complement").fit(vectorizer.transform(encoded))
             vectorizer.write().overwrite().save(_model_path(warehouse, "vocabulary"))
@@ -68,7 +68,7 @@ class TopicClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted_topic`` of each row's abstract; 'other' if it has no token."""
-        tokenized = rows.withColumn("_tokens", text.tokens(F.coalesce("abstract", F.lit(""))))
+        tokenized = rows.withColumn("_tokens", _features())
         if self.model is None:
             scored = tokenized.withColumn("prediction", F.lit(0))
         else:
@@ -114,5 +114,9 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _features() -> Column:
+    return text.hashed_tokens(F.coalesce("abstract", F.lit(""))).cast("array<string>")
+
+
 def _model_path(warehouse: Warehouse, part: str) -> str:
     return files.join(warehouse.root, "topic_classifier", part)

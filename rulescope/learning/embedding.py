@@ -2,6 +2,7 @@
 
 The leading singular vectors of the TF-IDF matrix are found by subspace iteration (Halko, Martinsson
 and Tropp, 2011). The matrix stays on the executors; each pass returns one short row per term.
+A term is a token hashed into a fixed space, so the model stays bounded and no token is dropped.
 """
 
 from collections.abc import Iterator
@@ -21,8 +22,6 @@ from rulescope.storage.scratch import materialize_with
 from rulescope.storage.tables import LEARNED_VECTORS, TERM_VECTORS
 from rulescope.storage.warehouse import Warehouse
 
-# The model keeps a vector for this many of the commonest terms, about 13 MB in all.
-VOCABULARY_SIZE = 50_000
 PASSES = 3
 _SPARE_DIRECTIONS = 16
 
@@ -34,56 +33,65 @@ class TextEmbedder:
     terms: pa.Array
     vectors: np.ndarray
 
+    @classmethod
+    def learn(
+        cls, warehouse: Warehouse, documents: DataFrame, dimensions: int = DIMENSIONS
+    ) -> "TextEmbedder":
+        """Learn from all abstracts that have a token; save the result and load it."""
+        abstracts = documents.where(text.has_token("abstract"))
+        corpus, totals = materialize_with(
+            abstracts.select(text.hashed_tokens("abstract").alias("tokens")), size=F.count("*")
+        )
+        terms, idf = _vocabulary(corpus, totals["size"])
+        basis = np.random.default_rng(0).normal(size=(len(terms), dimensions + _SPARE_DIRECTIONS))
+        for _ in range(PASSES if len(terms) else 0):
+            basis = np.linalg.svd(_gram_times(corpus, terms, idf, basis), full_matrices=False).U
+        leading = basis[:, :dimensions]
+        vectors = np.pad(leading, [(0, 0), (0, dimensions - leading.shape[1])]) * idf[:, None]
+
+        model = pa.table({"term": terms, "vector": to_column(vectors)})
+        warehouse.replace(TERM_VECTORS, warehouse.spark.createDataFrame(model))
+        return cls.load(warehouse, dimensions)
+
     @classmethod
     def load(cls, warehouse: Warehouse, dimensions: int = DIMENSIONS) -> "TextEmbedder":
-        """The model that ``learn_embeddings`` saved in a warehouse."""
-        stored = warehouse.read(TERM_VECTORS).toArrow()
+        """The model that ``learn`` saved in a warehouse."""
+        stored = warehouse.read(TERM_VECTORS).toArrow().sort_by("term")
         vectors = to_matrix(stored["vector"]).reshape(len(stored), dimensions)
         return cls(stored["term"].combine_chunks(), vectors)
 
     def embed(self, column: Column | str) -> Column:
-        """The embedding of a query or an abstract; all zero if none of its tokens is known."""
-        return self.embed_tokens(text.tokens(column))
-
-    def embed_tokens(self, column: Column | str) -> Column:
-        """Like ``embed``, for a text that is already split into tokens."""
+        """The embedding of a query or an abstract; all zero if none of its terms is known."""
 
         @F.arrow_udf("array<float>")
         def embedding(tokens: pa.Array) -> pa.Array:
             sums = _SparseRows.of(tokens, self.terms).times(self.vectors)
             return to_column(unit_rows(sums).astype(np.float32))
 
-        return embedding(column)
+        return embedding(text.hashed_tokens(column))
+
+    def embed_abstracts(self, documents: DataFrame) -> DataFrame:
+        """The vector, and the digest of the embedded text, of each abstract that has a token."""
+        return documents.where(text.has_token("abstract")).select(
+            "document_number",
+            F.sha2("abstract", 256).alias("abstract_sha256"),
+            self.embed("abstract").alias("embedding"),
+        )
 
 
 def learn_embeddings(
     warehouse: Warehouse, documents: DataFrame, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Learn and save a model of the abstracts that have a token; store and return their vectors."""
-    abstracts = documents.where(text.has_token("abstract"))
-    corpus, totals = materialize_with(
-        abstracts.select("document_number", text.tokens("abstract").alias("tokens")),
-        size=F.count("*"),
-    )
-    terms, idf = _vocabulary(corpus, totals["size"])
-    basis = np.random.default_rng(0).normal(size=(len(terms), dimensions + _SPARE_DIRECTIONS))
-    for _ in range(PASSES if len(terms) else 0):
-        basis = np.linalg.svd(_gram_times(corpus, terms, idf, basis), full_matrices=False).U
-    leading = basis[:, :dimensions]
-    vectors = np.pad(leading, [(0, 0), (0, dimensions - leading.shape[1])]) * idf[:, None]
-
-    model = pa.table({"term": terms, "vector": to_column(vectors)})
-    warehouse.replace(TERM_VECTORS, warehouse.spark.createDataFrame(model))
-    embedding = TextEmbedder.load(warehouse, dimensions).embed_tokens("tokens")
-    return warehouse.replace(LEARNED_VECTORS, corpus.withColumn("embedding", embedding))
+    """Learn and save a model of stored documents' abstracts; store and return their vectors."""
+    embedder = TextEmbedder.learn(warehouse, documents, dimensions)
+    return warehouse.replace(LEARNED_VECTORS, embedder.embed_abstracts(documents))
 
 
 def _vocabulary(corpus: DataFrame, corpus_size: int) -> tuple[pa.Array, np.ndarray]:
-    """The commonest terms and their inverse document frequencies."""
+    """All terms that occur, at most ``TOKEN_FEATURES``, and their inverse document frequencies."""
     held = corpus.select(F.explode(F.array_distinct("tokens")).alias("term"))
-    frequencies = held.groupBy("term").count()
-    kept = frequencies.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).toArrow()
-    return kept["term"].combine_chunks(), np.log((corpus_size + 1) / kept["count"].to_numpy())
+    found = held.groupBy("term").count().toArrow().sort_by("term")
+    return found["term"].combine_chunks(), np.log((corpus_size + 1) / found["count"].to_numpy())
 
 
 def _gram_times(

@@ -48,6 +48,11 @@ class Lineage:
         """The current bronze row of each document."""
         return current_versions(self.bronze)
 
+    @cached_property
+    def abstracts(self) -> DataFrame:
+        """Each current document's number and abstract; checkpointed, for jobs of several passes."""
+        return materialize(self.current.select("document_number", "abstract"))
+
     @cached_property
     def documents(self) -> DataFrame:
         """The document table. Versions are chosen first, so replaced ones are never enriched."""

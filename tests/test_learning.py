@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rulescope.learning import kmeans
 from rulescope.learning.classifier import TopicClassifier, train_and_classify
 from rulescope.learning.clusters import cluster_vectors
 from rulescope.learning.embedding import TextEmbedder, learn_embeddings
@@ -89,7 +90,8 @@ def test_learned_vectors_put_equal_labels_together(spark, data_root):
 
 def test_the_saved_embedder_gives_new_texts_comparable_vectors(spark, warehouse):
     texts = {"a": "Bank loan loan", "b": "bank, LOAN; loan", "c": "wage pay", "d": "", "e": None}
-    learned = dict(learn_embeddings(warehouse, abstracts(spark, texts)).collect())
+    stored = learn_embeddings(warehouse, abstracts(spark, texts))
+    learned = dict(rows_of(stored, "document_number", "embedding"))
     assert set(learned) == {"a", "b", "c"}
     assert learned["a"] == learned["b"]
 
@@ -101,6 +103,30 @@ def test_the_saved_embedder_gives_new_texts_comparable_vectors(spark, warehouse)
     assert found["unknown"] == found["none"] == [0.0] * 32
 
 
+def test_the_rarest_words_of_a_large_vocabulary_still_count(spark, warehouse):
+    def common(part: int) -> str:
+        return " ".join(f"w{n}" for n in range(part % 10, 110_000, 10))
+
+    texts = {f"{n}1": common(n) for n in range(20)} | {"r1": "zeolite zircon", "r2": "zeolite yam"}
+    labels = [(number, "labor" if "r" in number else "finance") for number in texts]
+    documents = abstracts(spark, texts)
+    train_and_classify(warehouse, documents, frame(spark, tables.TOPIC_LABELS, labels))
+    rare = TopicClassifier.load(warehouse).predict(abstracts(spark, {"new": "zircon yam"}))
+    assert rare.first().predicted_topic == "labor"
+
+    embedding = TextEmbedder.learn(warehouse, documents).embed("abstract")
+    probes = abstracts(spark, {"a": "zircon", "b": "zeolite zircon", "c": common(0)})
+    word, own_text, other_text = (np.array(v) for (v,) in probes.select(embedding).collect())
+    assert word @ own_text > 0.5 > abs(word @ other_text)
+
+
+def test_clusters_that_are_not_yet_stable_are_an_error(spark):
+    points = np.random.default_rng(0).normal(size=(300, 32)).tolist()
+    vectors = frame(spark, tables.ABSTRACT_VECTORS, [(str(n), p) for n, p in enumerate(points)])
+    with pytest.raises(RuntimeError, match="not stable after 2 passes"):
+        kmeans.divide(vectors, clusters=7, moved_share=0, max_passes=2)
+
+
 def test_generated_vectors_fall_into_seven_stable_clusters(spark, data_root):
     folder = str(data_root / "sf0.01")
     vectors = dict(Inputs(spark, folder).read(tables.ABSTRACT_VECTORS).collect())
