@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulescope.learning.embedding import learn_embeddings
+from rulescope.learning.labels import with_labels
 from rulescope.operators.documents import as_documents
 from rulescope.plans.lineage import Lineage
 from rulescope.reports.company_pages import tickers_of_hits
-from rulescope.search import hybrid
+from rulescope.search import hybrid, vector
 from rulescope.search.cells import CellIndex
 from rulescope.search.filters import without_filters
 from rulescope.search.index import SearchIndex, with_vectors
 from rulescope.search.keyword import search_by_words
 from rulescope.search.similar import similar_documents
-from rulescope.search.vector import search_by_meaning
+from rulescope.search.typed import search_typed_text
 from rulescope.storage import tables
 from rulescope.storage.warehouse import Warehouse
 
@@ -39,14 +41,14 @@ def filtered_search(spark: SparkSession, folder: str) -> DataFrame:
 def vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved search's ten closest documents by cosine, exactly, ignoring its filters."""
     lineage = Lineage(spark, folder)
-    return search_by_meaning(_corpus_vectors(lineage), without_filters(_requests(lineage)))
+    return vector.search_by_meaning(_corpus_vectors(lineage), without_filters(_requests(lineage)))
 
 
 def approx_vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly the ten closest documents of each saved search, through a stored vector index."""
     lineage = Lineage(spark, folder)
     index = CellIndex.write(Warehouse.scratch(spark), _corpus_vectors(lineage))
-    return index.search(_requests(lineage))
+    return index.search(without_filters(_requests(lineage)))
 
 
 def similar_regulations(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +61,15 @@ def search_regulations(spark: SparkSession, folder: str) -> DataFrame:
     return _hybrid_hits(Lineage(spark, folder))
 
 
+def search_by_meaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved search's ten closest documents from its text alone, by a model of the corpus."""
+    lineage, warehouse = Lineage(spark, folder), Warehouse.scratch(spark)
+    learn_embeddings(warehouse, lineage.abstracts)
+    hits = search_typed_text(warehouse, lineage.abstracts, _requests(lineage))
+    labelled = with_labels(hits, lineage.inputs.read(tables.TOPIC_LABELS))
+    return labelled.select(*hits.columns, "label")
+
+
 def search_company_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The tickers exposed to each saved search's hits, and how much they filed around them."""
     lineage = Lineage(spark, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rulescope.functions import text
 from rulescope.operators.joins import join_lookup
-from rulescope.search.filters import ATTRIBUTES, FILTERS, passes
+from rulescope.search.filters import ATTRIBUTES, filter_columns, passes
 
 
 def match_requests(silver: DataFrame, requests: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def match_requests(silver: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id",
         "wanted",
         F.array_max(by_length)["term"].alias("term"),
-        F.struct(*FILTERS).alias("filters"),
+        F.struct(*filter_columns(requests)[0]).alias("filters"),
     )
     versions = silver.where(F.isnotnull("document_number")).select(
         "document_number",

@@ -1,9 +1,11 @@
 """The ways of searching that SQL cannot check: block scoring and approximate neighbours."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rulescope.queries import search as queries
 from rulescope.queries.definitions import definition
@@ -65,6 +67,32 @@ def test_a_large_batch_of_requests_gets_the_same_hits(awkward, built, monkeypatc
     assert_defined(hits, "search_regulations", awkward)
 
 
+def test_pruning_by_score_bounds_loses_no_keyword_hit(spark, generated, monkeypatch):
+    monkeypatch.setattr(keyword, "JOINED_TERM_LIMIT", 0)
+    assert_defined(queries.filtered_search(spark, generated[0]), "filtered_search", generated[0])
+
+
+def test_typed_text_finds_documents_of_its_topic_by_the_learned_model(spark, generated):
+    folder = generated[0]
+    hits = queries.search_by_meaning(spark, folder).collect()
+    with_known_word = set(run_sql(folder, definition("keyword_search"))["request_id"].to_pylist())
+    assert sorted(hit[:2] for hit in hits) == [
+        (request_id, rank) for request_id in sorted(with_known_word) for rank in range(1, 11)
+    ]
+    products = [np.dot(hit.query_embedding, hit.embedding) for hit in hits]
+    assert [hit.score for hit in hits] == pytest.approx(products, abs=1e-5)
+
+    inputs = Inputs(spark, folder)
+    terms = rows_of(inputs.read(tables.TOPIC_TERMS))
+    topics = {
+        request_id: {t for term, t in terms if term in re.findall(r"\w+", str(text).lower())}
+        for request_id, text, *_ in inputs.read(tables.SEARCH_REQUESTS).collect()
+    }
+    judged = [hit for hit in hits if hit.label and len(topics[hit.request_id]) == 1]
+    assert len(judged) > 50
+    assert np.mean([hit.label in topics[hit.request_id] for hit in judged]) >= 0.7
+
+
 def test_exact_search_over_many_tied_vectors_equals_brute_force(spark):
     vectors = np.random.default_rng(0).choice([-1.0, 1.0], size=(3_000, 32))
     corpus = [(f"d{n:04}", vector) for n, vector in enumerate(vectors.tolist())]
@@ -98,6 +126,12 @@ def test_a_stored_index_probes_few_cells_of_clustered_vectors(spark, warehouse,
     assert stored.sizes.sum() == len(generated[1])
     assert stored.probes_for(0.9) <= len(stored.centres) / 4
 
+    def mean_probes(vectors) -> float:
+        rows = frame(spark, tables.ABSTRACT_VECTORS, [("", vector) for vector in vectors])
+        return rows.agg(F.avg(F.size(stored.cells_to_probe()))).first()[0]
+
+    assert mean_probes(generated[1].values()) < 0.7 * mean_probes(random_vectors(40))
+
 
 @pytest.mark.parametrize("clustered", [False, True])
 def test_requests_unlike_the_corpus_still_find_their_hits(spark, warehouse, generated, clustered):
