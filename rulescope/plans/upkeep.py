@@ -3,11 +3,12 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from rulescope.enrichment.rules import RuleEnricher
+from rulescope.learning.embedding import TextEmbedder
 from rulescope.operators.documents import Enricher
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from rulescope.storage.warehouse import Warehouse
-from rulescope.streaming.documents import keep_alerts, keep_documents, search_follower
+from rulescope.streaming import documents
 from rulescope.streaming.feed import Feed
 from rulescope.streaming.layers import keep_gold, keep_silver
 
@@ -16,20 +17,24 @@ def catch_up(inputs: Inputs, warehouse: Warehouse, enricher: Enricher | None = N
     """Take what has landed since the last run through silver to gold, documents, index and alerts.
 
     The later streams read the stored silver table, so a row is enriched once for all of them, and
-    they run side by side. Alerts are kept if there are saved searches among the inputs.
+    they run side by side. Alerts are kept if there are saved searches among the inputs, and
+    learned vectors if the warehouse has an embedder.
     """
     enricher = enricher or RuleEnricher(inputs.read(tables.TOPIC_TERMS))
     vectors = inputs.read_optional(tables.ABSTRACT_VECTORS)
     requests = inputs.read_optional(tables.SEARCH_REQUESTS)
     keep_silver(warehouse, Feed.of_input(inputs, tables.LANDING), enricher).awaitTermination()
 
+    followers = [documents.search_follower(vectors)]
+    if warehouse.has(tables.TERM_VECTORS):
+        followers.append(documents.vector_follower(TextEmbedder.load(warehouse)))
     silver = Feed.of_stored(warehouse, tables.SILVER)
     running: list[StreamingQuery] = []
     try:
         running.append(keep_gold(warehouse, silver))
-        running.append(keep_documents(warehouse, silver, [search_follower(vectors)]))
+        running.append(documents.keep_documents(warehouse, silver, followers))
         if requests is not None:
-            running.append(keep_alerts(warehouse, silver, requests))
+            running.append(documents.keep_alerts(warehouse, silver, requests))
         for query in running:
             query.awaitTermination()
     finally:

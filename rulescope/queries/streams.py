@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulescope.enrichment.rules import RuleEnricher
+from rulescope.learning.embedding import TextEmbedder
+from rulescope.learning.labels import with_labels
 from rulescope.operators.rollup import as_text
 from rulescope.plans.lineage import Lineage
 from rulescope.search.index import SearchIndex
@@ -25,7 +28,7 @@ def stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table, kept by enriching only newly landed rows."""
     warehouse, pages = Warehouse.scratch(spark), _feed(spark, folder, tables.LANDING)
     layers.keep_silver(warehouse, pages, Lineage(spark, folder).enricher).awaitTermination()
-    return warehouse.read(tables.SILVER).drop("agencies_json")
+    return warehouse.read(tables.SILVER).drop("agencies_json", "entities_json")
 
 
 def stream_gold_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +54,17 @@ def stream_company_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return _follow_documents(spark, folder, follower).read(tables.EXPOSURE)
 
 
+def stream_abstract_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors of a saved model, kept current as documents arrive and are corrected."""
+    lineage, warehouse = Lineage(spark, folder), Warehouse.scratch(spark)
+    follower = documents.vector_follower(TextEmbedder.learn(warehouse, lineage.current))
+    without_topics = RuleEnricher(warehouse.empty(tables.TOPIC_TERMS))
+    silver = layers.enriched_feed(_feed(spark, folder, tables.LANDING), without_topics)
+    documents.keep_documents(warehouse, silver, [follower]).awaitTermination()
+    labels = lineage.inputs.read(tables.TOPIC_LABELS)
+    return with_labels(warehouse.read(tables.LEARNED_VECTORS), labels)
+
+
 def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per saved search and arriving document that matches it."""
     warehouse = Warehouse.scratch(spark)

@@ -1,12 +1,13 @@
 """Streams keyed by document: the current versions, what is derived from them, and search alerts."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rulescope.learning.embedding import TextEmbedder
 from rulescope.operators.documents import (
     DOCUMENT_NAMES,
     SILVER_NAMES,
@@ -14,60 +15,83 @@ from rulescope.operators.documents import (
     current_versions,
     in_number_ranges,
 )
-from rulescope.operators.exposure import link_companies
-from rulescope.operators.joins import join_lookup
+from rulescope.operators.exposure import CATEGORY, link_companies
+from rulescope.operators.joins import join_large, join_lookup, select_wanted
 from rulescope.search.alerts import earliest_alerts, match_requests
 from rulescope.search.index import corpus_of, postings_of, statistics_of, with_vectors
 from rulescope.storage import tables
-from rulescope.storage.scratch import materialize
+from rulescope.storage.scratch import materialize, materialize_with
+from rulescope.storage.tables import Table
 from rulescope.storage.warehouse import Warehouse
 from rulescope.streaming.feed import Batch, Feed
 from rulescope.streaming.merge import (
-    NUMBER_RANGE,
     SLICE,
+    is_kept,
     merge,
+    number_ranges,
+    once_per_batch,
     read_slices,
     sliced,
     touched_slices,
 )
 
 # The landing time is stored too, since it decides whether a later arrival replaces the row.
-DOCUMENTS = sliced(tables.DOCUMENTS, NUMBER_RANGE, _ingested_at="timestamp_ntz")
-EXPOSURE = sliced(tables.EXPOSURE, NUMBER_RANGE)
-SEARCH_DOCUMENTS = sliced(tables.SEARCH_DOCUMENTS, NUMBER_RANGE)
-SEARCH_POSTINGS = sliced(tables.SEARCH_POSTINGS, NUMBER_RANGE)
-SEARCH_STATISTICS = sliced(tables.SEARCH_STATISTICS, SLICE, slice="int")
-SEARCH_ALERTS = sliced(tables.SEARCH_ALERTS, NUMBER_RANGE)
+_VERSIONS = Table(
+    tables.DOCUMENTS.name, {**tables.DOCUMENTS.types, "_ingested_at": "timestamp_ntz"}
+)
+_CHANGES = Table("document_changes", {**_VERSIONS.types, "changed": "array<string>"})
+
+# About how many narrow rows a document amounts to in each table, which sizes that table's slices.
+_ROWS_PER_DOCUMENT = {
+    tables.DOCUMENTS.name: 10,
+    tables.SEARCH_DOCUMENTS.name: 10,
+    tables.LEARNED_VECTORS.name: 10,
+    tables.SEARCH_POSTINGS.name: 50,
+    tables.EXPOSURE.name: 150,
+}
 
 
 @dataclass(frozen=True)
 class Revision:
-    """The current rows of the ``documents`` that arrived in one batch, after it was upserted.
+    """The new current rows of the ``documents`` that one batch has ``changed`` in some columns.
 
-    They are read back from the table rather than taken from the upsert, so that they are the same
-    when the batch is replayed.
+    A revision that ``is_whole`` holds all documents, and replaces whatever a table held before.
     """
 
     warehouse: Warehouse
     batch: Batch
-    slices: Sequence[int] | None
+    first_documents: int
     documents: DataFrame
+    is_whole: bool = False
+
+    def whole(self) -> "Revision":
+        """All current documents, to start a table with."""
+        return replace(self, documents=self.warehouse.read(_VERSIONS), is_whole=True)
+
+    def of_columns(self, *columns: str) -> "Revision":
+        """Only the documents that are new, or changed in one of these columns."""
+        if self.is_whole:
+            return self
+        matters = F.arrays_overlap("changed", F.lit(["document_number", *columns]))
+        return replace(self, documents=self.documents.where(matters))
+
+    def layout(self, table: Table) -> tuple[Table, Sequence[int] | None]:
+        """The table as the stream slices it, and the slices that hold these documents."""
+        kept = sliced(table, number_ranges(_ROWS_PER_DOCUMENT[table.name], self.first_documents))
+        return kept, None if self.is_whole else touched_slices(kept, self.documents, self.batch)
 
-    def replace_rows(self, table: tables.Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Delete all that a derived table holds for these documents, and insert ``rows``."""
+    def replace_rows(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+        """Delete all that a table holds for these documents, and insert ``rows``."""
 
         def swap(stored: DataFrame) -> DataFrame:
-            if self.batch.is_first:
+            if self.is_whole:
                 return rows
             numbers = self.documents.select("document_number")
-            kept = join_lookup(stored, numbers, ["document_number"], "left_anti")
-            return kept.unionByName(rows.select(*table.columns))
+            others = join_lookup(stored, numbers, ["document_number"], "left_anti")
+            return others.unionByName(rows.select(*table.columns))
 
-        merge(self.warehouse, table, self.batch, self.slices, swap, clustered)
-
-    def replace_slices(self, table: tables.Table, rows: DataFrame) -> None:
-        """Replace the whole of these documents' slices in a derived table by ``rows``."""
-        merge(self.warehouse, table, self.batch, self.slices, lambda _: rows)
+        kept, slices = self.layout(table)
+        merge(self.warehouse, kept, self.batch, slices, swap, clustered)
 
 
 # Keeps a table that is derived from the current documents in step with them.
@@ -79,25 +103,22 @@ def keep_documents(
 ) -> StreamingQuery:
     """Upsert arriving versions into the document table, then let each follower catch up.
 
-    A version replaces the stored one only if it wins by the usual order, so an older one that comes
-    later changes nothing. Pass the same followers on every run, from the first.
+    A version replaces the stored one only if it wins by the usual order. One that loses, or is a
+    mere repeat, rewrites nothing. Pass the same followers on every run, from the first.
     """
 
     def handle(batch: Batch) -> None:
-        arrived = materialize(as_documents(batch.rows).select(*DOCUMENTS.columns))
-        slices = touched_slices(DOCUMENTS, arrived, batch)
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(arrived).withColumnsRenamed(SILVER_NAMES)
-            return current_versions(versions).withColumnsRenamed(DOCUMENT_NAMES)
-
-        merge(warehouse, DOCUMENTS, batch, slices, upsert)
-        revised = read_slices(warehouse, DOCUMENTS, slices)
-        if followers and not batch.is_first:
-            numbers = arrived.select("document_number").distinct()
-            revised = materialize(join_lookup(revised, numbers, ["document_number"], "left_semi"))
+        versions = as_documents(batch.rows).select(*_VERSIONS.columns)
+        arrived, seen = materialize_with(versions, rows=F.count("*"))
+        if batch.is_first:
+            warehouse.replace_with(tables.DOCUMENT_LAYOUT, [(seen["rows"],)])
+        (first_documents,) = warehouse.read(tables.DOCUMENT_LAYOUT).first()
+        revision = Revision(warehouse, batch, first_documents, _winners(arrived), batch.is_first)
+        if not batch.is_first:
+            revision = replace(revision, documents=_changes(revision))
+        revision.replace_rows(_VERSIONS, revision.documents)
         for follow in followers:
-            follow(Revision(warehouse, batch, slices, revised))
+            follow(revision.whole() if batch.is_first else revision)
 
     return silver.start(warehouse, "documents", handle)
 
@@ -106,7 +127,9 @@ def exposure_follower(members: DataFrame) -> Follower:
     """Keeps the exposure table: a revised document's links give way to its new ones, if any."""
 
     def follow(revision: Revision) -> None:
-        revision.replace_rows(EXPOSURE, link_companies(revision.documents, members), clustered=True)
+        relinked = revision.of_columns("title", CATEGORY, "publication_date")
+        links = link_companies(relinked.documents, members)
+        relinked.replace_rows(tables.EXPOSURE, links, clustered=True)
 
     return follow
 
@@ -115,19 +138,43 @@ def search_follower(vectors: DataFrame | None = None) -> Follower:
     """Keeps the search index. Its statistics are stored per slice and renewed with their slice."""
 
     def follow(revision: Revision) -> None:
-        corpus = corpus_of(revision.documents)
-        revision.replace_rows(SEARCH_DOCUMENTS, with_vectors(corpus, vectors))
-        postings = postings_of(corpus_of(in_number_ranges(revision.documents)))
-        revision.replace_rows(SEARCH_POSTINGS, postings, clustered=True)
-        indexed = read_slices(revision.warehouse, SEARCH_DOCUMENTS, revision.slices)
-        statistics = statistics_of(indexed.withColumn(SLICE, F.expr(NUMBER_RANGE)), SLICE)
-        revision.replace_slices(SEARCH_STATISTICS, statistics)
+        columns = [DOCUMENT_NAMES.get(name, name) for name in tables.SEARCH_DOCUMENTS.columns]
+        shown = revision.of_columns(*columns)
+        described = with_vectors(corpus_of(shown.documents), vectors)
+        shown.replace_rows(tables.SEARCH_DOCUMENTS, described)
+
+        reworded = revision.of_columns("abstract")
+        postings = postings_of(corpus_of(in_number_ranges(reworded.documents)))
+        reworded.replace_rows(tables.SEARCH_POSTINGS, postings, clustered=True)
+
+        corpus, slices = reworded.layout(tables.SEARCH_DOCUMENTS)
+        indexed = read_slices(revision.warehouse, corpus, slices)
+        placed = indexed.withColumn(SLICE, F.expr(corpus.partition_by[SLICE]))
+        statistics = statistics_of(placed, SLICE)
+        per_slice = sliced(tables.SEARCH_STATISTICS, SLICE, slice="int")
+        merge(revision.warehouse, per_slice, revision.batch, slices, lambda _: statistics)
+
+    return follow
+
+
+def vector_follower(embedder: TextEmbedder) -> Follower:
+    """Keeps the learned vectors, embedding only new and changed abstracts.
+
+    It may join a running stream, and starts over if the vectors have been learned anew since.
+    """
+
+    def follow(revision: Revision) -> None:
+        if not is_kept(revision.warehouse, tables.LEARNED_VECTORS):
+            revision = revision.whole()
+        reworded = revision.of_columns("abstract")
+        reworded.replace_rows(tables.LEARNED_VECTORS, embedder.embed_abstracts(reworded.documents))
 
     return follow
 
 
 def keep_alerts(warehouse: Warehouse, silver: Feed, requests: DataFrame) -> StreamingQuery:
     """Raise one alert per saved search and matching document. No later version withdraws it."""
+    alerts = sliced(tables.SEARCH_ALERTS, number_ranges(rows_per_document=2))
 
     def handle(batch: Batch) -> None:
         raised = materialize(match_requests(batch.rows, requests))
@@ -135,6 +182,33 @@ def keep_alerts(warehouse: Warehouse, silver: Feed, requests: DataFrame) -> Stre
         def add(stored: DataFrame) -> DataFrame:
             return earliest_alerts(stored.unionByName(raised))
 
-        merge(warehouse, SEARCH_ALERTS, batch, touched_slices(SEARCH_ALERTS, raised, batch), add)
+        merge(warehouse, alerts, batch, touched_slices(alerts, raised, batch), add)
 
     return silver.start(warehouse, "alerts", handle)
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    winning = current_versions(versions.withColumnsRenamed(SILVER_NAMES))
+    return winning.withColumnsRenamed(DOCUMENT_NAMES)
+
+
+def _changes(arrivals: Revision) -> DataFrame:
+    """The arrivals that beat the stored version, each with the names of its ``changed`` columns.
+
+    They are saved before any table is touched, since a replayed batch would find nothing changed.
+    """
+    warehouse, batch = arrivals.warehouse, arrivals.batch
+    if not is_kept(warehouse, _VERSIONS):
+        raise batch.lost_table(_VERSIONS)
+
+    def compare() -> DataFrame:
+        nearby = read_slices(warehouse, *arrivals.layout(_VERSIONS))
+        stored = select_wanted(nearby, arrivals.documents, "document_number")
+        winners = _winners(stored.unionByName(arrivals.documents))
+        before = stored.select("document_number", F.struct("*").alias("before"))
+        differing = [F.when(~F.col(c).eqNullSafe(F.col("before")[c]), c) for c in _VERSIONS.columns]
+        compared = join_large(winners, before, ["document_number"], "left")
+        changed = compared.withColumn("changed", F.array_compact(F.array(*differing)))
+        return changed.where(F.size("changed") > 0)
+
+    return once_per_batch(warehouse, _CHANGES, batch, compare).read(_CHANGES)

@@ -13,11 +13,27 @@ from rulescope.streaming.feed import Batch
 
 SLICE = "slice"
 
-# Documents are numbered in sequence, so runs of 10,000 numbers share a slice. A day's new documents
-# then touch a few slices, where a hash of the whole number would touch them all.
-NUMBER_RANGE = "pmod(hash(left(document_number, length(document_number) - 4)), 4096)"
 PUBLICATION_MONTH = "coalesce(year(publication_date) * 100 + month(publication_date), 0)"
 
+ROWS_PER_SLICE = 20_000
+MAX_SLICES = 16_384
+
+_SERIAL_DIGITS = 5
+_OWNER_MARK = "_KEPT_BY_STREAM"
+
+
+def number_ranges(rows_per_document: int, documents: int = 0) -> str:
+    """An expression that gives runs of consecutive document numbers one slice.
+
+    Documents are numbered in sequence, so a day's new ones then touch a few slices, where a hash of
+    the whole number would touch them all. A run holds about ``ROWS_PER_SLICE`` rows of its table,
+    or more if so many ``documents`` would otherwise need over ``MAX_SLICES``.
+    """
+    run = max(ROWS_PER_SLICE // rows_per_document, documents // MAX_SLICES, 1)
+    series = f"left(document_number, length(document_number) - {_SERIAL_DIGITS})"
+    serial = f"try_cast(right(document_number, {_SERIAL_DIGITS}) AS int)"
+    return f"pmod(hash({series}, {serial} div {run}), {MAX_SLICES})"
+
 
 def sliced(table: Table, expression: str, **more_types: str) -> Table:
     """The table as a stream keeps it: partitioned by an integer that never changes for a key."""
@@ -58,23 +74,36 @@ def merge(
     ``clustered`` says that each task's rows already fall in few slices, which spares the first and
     largest batch a shuffle.
     """
-    owner_mark = files.join(warehouse.path(table), "_KEPT_BY_STREAM")
     if slices is None:
         rows = combine(warehouse.empty(table))
         warehouse.replace(table, rows if clustered else _by_slice(table, rows))
-        files.touch(warehouse.spark, owner_mark)
+        files.touch(warehouse.spark, files.join(warehouse.path(table), _OWNER_MARK))
         return
-    if not files.exists(warehouse.spark, owner_mark):
+    if not is_kept(warehouse, table):
         raise batch.lost_table(table)
-    if not slices:
-        return
 
+    def combined() -> DataFrame:
+        return _by_slice(table, combine(read_slices(warehouse, table, slices)))
+
+    if slices:
+        _publish(once_per_batch(warehouse, table, batch, combined), warehouse, table, slices)
+
+
+def is_kept(warehouse: Warehouse, table: Table) -> bool:
+    """Whether a stream started this table, and nothing else has replaced it since."""
+    return files.exists(warehouse.spark, files.join(warehouse.path(table), _OWNER_MARK))
+
+
+def once_per_batch(
+    warehouse: Warehouse, table: Table, batch: Batch, compute: Callable[[], DataFrame]
+) -> Warehouse:
+    """The place beside the checkpoint that holds what ``compute`` first gave for this batch."""
     pending = Warehouse(warehouse.spark, files.join(batch.checkpoint, "pending"))
     mark = files.join(pending.path(table), f"_BATCH_{batch.number}")
     if not files.exists(warehouse.spark, mark):
-        pending.replace(table, _by_slice(table, combine(read_slices(warehouse, table, slices))))
+        pending.replace(table, compute())
         files.touch(warehouse.spark, mark)
-    _publish(pending, warehouse, table, slices)
+    return pending
 
 
 def _by_slice(table: Table, rows: DataFrame) -> DataFrame:

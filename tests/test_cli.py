@@ -49,7 +49,7 @@ def test_a_new_deployment(spark, tmp_path, capsys):
 def test_watching_a_folder_lands_each_response_once(spark, tmp_path):
     responses, inputs = tmp_path / "responses", tmp_path / "in"
     responses.mkdir()
-    for name, text in (("a b.json", "[\n1]"), ("more.bundle", "[2]\x1e[3]\x1e")):
+    for name, text in (("a b.json", "[\n1]"), ("none", ""), ("more.bundle", "[2]\x1e[3]\x1e")):
         (responses / name).write_text(text)
         main(["watch", str(responses), "--inputs", str(inputs)])
     landed = Inputs(spark, str(inputs)).read(tables.LANDING).dropna()
@@ -58,6 +58,8 @@ def test_watching_a_folder_lands_each_response_once(spark, tmp_path):
         ("[3]", "more.bundle"),
         ("[\n1]", "a b.json"),
     ]
+    set_aside = Inputs(spark, str(inputs)).read(tables.QUARANTINE)
+    assert rows_of(set_aside, "raw_json", "_source_file") == [("", "none")]
 
 
 def test_learned_models_stand_in_for_outside_services(spark, warehouse, tmp_path):
@@ -81,6 +83,10 @@ def test_learned_models_stand_in_for_outside_services(spark, warehouse, tmp_path
     assert hits.count() == 4
     assert hits.select("document_number", "score").first() == ("1", pytest.approx(2 / 61))
 
+    write_inputs(tmp_path / "in", {tables.LANDING: [page(document("7", abstract="credit"))]})
+    main(["catch-up", *both])
+    assert ("7",) in rows_of(warehouse.read(tables.LEARNED_VECTORS), "document_number")
+
 
 @pytest.mark.parametrize(
     ("arguments", "shown"),

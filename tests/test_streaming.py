@@ -9,6 +9,7 @@ import pytest
 from rulescope.enrichment.dry_run import extractive_model
 from rulescope.enrichment.language_model import ModelEnricher
 from rulescope.enrichment.rules import RuleEnricher
+from rulescope.learning.embedding import TextEmbedder, learn_embeddings
 from rulescope.operators.rollup import as_text
 from rulescope.plans.upkeep import catch_up
 from rulescope.search import hybrid
@@ -19,7 +20,16 @@ from rulescope.storage import tables
 from rulescope.streaming import companies, documents, layers, merge
 from rulescope.streaming.feed import Feed
 from tests.awkward import TOPIC_TERMS, awkward_tables
-from tests.support import CallLog, assert_defined, document, frame, page, rows_of, write_inputs
+from tests.support import (
+    CallLog,
+    assert_defined,
+    assert_same,
+    document,
+    frame,
+    page,
+    rows_of,
+    write_inputs,
+)
 
 LATER = datetime(2025, 1, 1)
 
@@ -78,7 +88,7 @@ def test_silver_gold_documents_index_and_alerts(warehouse, inputs, awkward):
     index = SearchIndex.read(warehouse)
     results = {
         "bronze_documents": warehouse.read(tables.BRONZE),
-        "silver_documents": warehouse.read(tables.SILVER).drop("agencies_json"),
+        "silver_documents": warehouse.read(tables.SILVER).drop("agencies_json", "entities_json"),
         "gold_rollup": as_text(warehouse.read(tables.GOLD)),
         "document_gold": warehouse.read(tables.DOCUMENTS),
         "search_index": index.entries(),
@@ -153,6 +163,59 @@ def test_a_correction_withdraws_the_last_links_and_terms(spark, warehouse, input
     assert counts_after(page(document("2024-1", abstract=None), at=LATER)) == (0, 0, (0, 0))
 
 
+def test_a_batch_rewrites_only_what_it_changes(spark, warehouse, inputs):
+    member = {"regulatory_category": "Financial Services", "primary_ticker": "T"}
+    members = frame(spark, tables.LISTED_MEMBERS, [member])
+    followers = [documents.exposure_follower(members), documents.search_follower()]
+    derived = (tables.EXPOSURE, tables.SEARCH_POSTINGS, tables.SEARCH_DOCUMENTS)
+
+    def rewritten_shares(*pages) -> list[float]:
+        before = [data_files(warehouse, table) for table in derived]
+        deliver(inputs, tables.LANDING, *pages)
+        documents.keep_documents(warehouse, silver_feed(inputs), followers).awaitTermination()
+        gone = [old - data_files(warehouse, table) for old, table in zip(before, derived)]
+        return [len(lost) / max(len(old), 1) for lost, old in zip(gone, before)]
+
+    corpus = [document(f"2024-{n}") for n in range(40_000, 43_000)]
+    rewritten_shares(page(*corpus))
+    older = page(document("2024-40001", abstract="Draft"), at=datetime(2020, 1, 1))
+    assert rewritten_shares(page(*corpus[:9]), page(*corpus[::99], at=LATER), older) == [0, 0, 0]
+    correction = document("2024-40001", abstract="wage")
+    exposure, postings, _ = rewritten_shares(page(correction, at=LATER))
+    assert 0 < exposure < 0.1 and 0 < postings < 0.25
+
+
+def test_vectors_follow_the_current_abstracts_and_a_model_learned_anew(spark, warehouse, inputs):
+    known = frame(spark, tables.DOCUMENTS, [{"abstract": t} for t in ("bank loan", "wage pay")])
+    TextEmbedder.learn(warehouse, known)
+    embedded = []
+
+    class CountingEmbedder(TextEmbedder):
+        def embed_abstracts(self, rows):
+            embedded.append("".join(number for (number,) in rows_of(rows, "document_number")))
+            return TextEmbedder(self.terms, self.vectors).embed_abstracts(rows)
+
+    def numbers_after(*pages) -> str:
+        if pages:
+            deliver(inputs, tables.LANDING, *pages)
+        follower = documents.vector_follower(CountingEmbedder.load(warehouse))
+        documents.keep_documents(warehouse, silver_feed(inputs), [follower]).awaitTermination()
+        stored, current = map(warehouse.read, (tables.LEARNED_VECTORS, tables.DOCUMENTS))
+        assert_same(stored, TextEmbedder.load(warehouse).embed_abstracts(current))
+        return "".join(number for (number,) in rows_of(stored, "document_number"))
+
+    first = [document(number, abstract="bank") for number in "abcd"]
+    assert numbers_after(page(*first)) == "abcd"
+    changes = [document("b", abstract="pay"), document("c", abstract="?")]
+    changes.append({**first[0], "title": "New"})
+    assert numbers_after(page(*changes, first[3], at=LATER)) == "abd"
+    forget_last_batches(warehouse)
+    assert numbers_after() == "abd"
+    learn_embeddings(warehouse, warehouse.read(tables.DOCUMENTS))
+    assert numbers_after(page(first[2], document("e", abstract="pay"))) == "abde"
+    assert embedded == ["abcd", "bc", "bc", "abcde"]
+
+
 def test_gold_rewrites_only_touched_months_and_recovers_from_a_stop(warehouse, inputs, monkeypatch):
     def run():
         layers.keep_gold(warehouse, silver_feed(inputs)).awaitTermination()
