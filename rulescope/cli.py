@@ -5,21 +5,20 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescope.assistant.file_model import answer_with_model
-from rulescope.assistant.replies import Assistant
 from rulescope.enrichment.language_model import ModelEnricher
 from rulescope.learning.classifier import TopicClassifier, train_and_classify
 from rulescope.learning.embedding import learn_embeddings
 from rulescope.operators.documents import Enricher
 from rulescope.operators.filings import Market
 from rulescope.plans import build, pages, upkeep
+from rulescope.plans.questions import answer_logs
 from rulescope.plans.verify import reconcile_layers
 from rulescope.queries.catalog import named_queries
 from rulescope.reports.market_metrics import summarize_exposure, summarize_filings
@@ -36,8 +35,7 @@ from rulescope.sources.inputs import Inputs
 from rulescope.storage import files, tables
 from rulescope.storage.scratch import local_frame
 from rulescope.storage.warehouse import Warehouse
-from rulescope.streaming.feed import Feed
-from rulescope.streaming.layers import keep_landing
+from rulescope.streaming.layers import watch_folder
 
 Results = dict[str, DataFrame]
 
@@ -89,8 +87,7 @@ class Commands:
 
     def watch(self) -> Results:
         """Land the response files that appear in a folder, each exactly once."""
-        arrivals = Feed.of_responses(self.spark, self.options.folder, self.options.every)
-        keep_landing(self._landing_area, arrivals).awaitTermination()
+        watch_folder(self._landing_area, self.options.folder, self.options.every).awaitTermination()
         return {}
 
     def fetch(self) -> Results:
@@ -164,16 +161,12 @@ class Commands:
         return {"hits": hits.orderBy("request_id", "rank")}
 
     def ask(self) -> Results:
-        """Have the assistant reply to every question in the log."""
+        """Have the assistant reply to every logged question."""
         if self.options.store:
             store = FolderStore(self.spark, self.options.store)
         else:
             store = TableStore(self._inputs.read(tables.REGULATION_FILES))
-        assistant = Assistant.of_warehouse(self._warehouse, store)
-        if self.options.model:
-            read_files = partial(answer_with_model, model=self.options.model)
-            assistant = replace(assistant, read_files=read_files)
-        return {"replies": assistant.answer(self._inputs.read(tables.USER_QUESTIONS))}
+        return {"replies": answer_logs(self._inputs, self._warehouse, store, self.options.model)}
 
     def metrics(self) -> Results:
         """Count regulations, exposure or filings by dimensions of your choice."""

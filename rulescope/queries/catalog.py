@@ -12,6 +12,7 @@ from rulescope.queries import (
     enrichment,
     layers,
     metrics,
+    questions,
     search,
     sources,
     steps,
@@ -29,6 +30,7 @@ _MODULES = (
     streams,
     search,
     assistant,
+    questions,
     metrics,
     dashboard,
 )

@@ -1,3 +1,4 @@
+-- uses: tool_cues
 WITH asked AS (
     SELECT DISTINCT question_id,
         coalesce(doc_number, nullif(regexp_extract(question, '\d{4}-\d{5,}'), '')) AS doc_number,
@@ -11,9 +12,5 @@ SELECT question_id,
     ) AS tool,
     doc_number
 FROM asked
-LEFT JOIN (VALUES
-    (1, 'get_related_filings', 'what did they file|10-k|8-k|filings'),
-    (2, 'get_industry_impact', 'which companies|who is affected|what tickers'),
-    (3, 'analyze_trends', 'how many|count|trends|compare agencies')
-) routes (priority, tool, cues) ON regexp_matches(folded, '[^a-z0-9](' || cues || ')[^a-z0-9]')
+LEFT JOIN tool_cues ON regexp_matches(folded, '[^a-z0-9](' || cues || ')[^a-z0-9]')
 GROUP BY question_id, doc_number

@@ -25,6 +25,20 @@ TOPIC_TERMS = [
     ("wage", "labor"),
     ("meeting", "no such topic"),
 ]
+QUESTION_TERMS = [
+    ("financial", "topics", "finance"),
+    ("health care", "topics", "healthcare"),
+    ("proposed rules", "types", "Proposed Rule"),
+    ("final rules", "types", "Rule"),
+    ("8-k", "forms", "8-K"),
+    ("10-q", "forms", "10-Q"),
+    ("after", "intents", "after"),
+    ("help me", "intents", "help"),
+    *[(f"by {name}", "intents", name) for name in ("month", "agency", "topic", "type")],
+    *[(word, "filler", "") for word in "how many which companies filings rules in air 7".split()],
+    (" ", "topics", "labor"),
+    ("§", "no such slot", "x"),
+]
 NUMBERS = [f"{2023 + n % 2}-{40000 + n}" for n in range(90)]
 NUMBERS += ["", "2023-40000 ", "C1-2024-40001", "2024-4'; --", "../2023-40000", "é-1", "📎-1"]
 
@@ -111,6 +125,9 @@ def awkward_tables(seed: int = 7) -> dict[tables.Table, list[tuple]]:
             (draw.choice(NUMBERS), draw.choice([*TOPICS, "Finance", None])) for _ in range(90)
         ],
         tables.SEARCH_REQUESTS: [_request(draw, n) for n in range(30)],
+        tables.QUESTION_TERMS: QUESTION_TERMS,
+        tables.ANALYST_QUESTIONS: _analyst_questions(draw, moments),
+        tables.QUESTION_VECTORS: [(n, _vector(draw)) for n in range(100, 600)],
     }
 
 
@@ -177,6 +194,21 @@ def _questions(draw: random.Random, moments: list[datetime]) -> list[tuple]:
     return asked + asked[:10]
 
 
+def _analyst_questions(draw: random.Random, moments: list[datetime]) -> list[tuple]:
+    phrases = [term for term, _, _ in QUESTION_TERMS] + ["AIR\n board", "Ledger Bureau"] * 2
+    phrases += ["ticker aa", "ticker T1A.b", "ticker AA.", "in 2024", "since 2024", "after 2023"]
+    phrases += ["before 2024", "last year", "in 2023-40002", "in 20245", "before 0000"]
+    phrases += ["after 9999"]
+    phrases += ["capital", "privacy", "sector wage", "éfinancialé", "air boards", "after", "8-k"]
+
+    def question() -> str:
+        opening = draw.choice(["How many", "Which companies", "Filings", "Filings", "", ""])
+        return " ".join([opening, *draw.choices(phrases, k=draw.randint(0, 3))])
+
+    asked = [(n, draw.choice(moments), None, question()) for n in range(150, 650)]
+    return asked + asked[-10:]
+
+
 def _vector(draw: random.Random) -> list[float] | None:
     unusable = [None, [0.0] * 32, [1.0] * 31, [math.nan] * 32, [math.inf] * 32, [None] + [1.0] * 31]
     shared = [[1.0] * 32, [2.0] * 32]

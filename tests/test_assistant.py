@@ -3,26 +3,46 @@
 All questions and file contents here are made up for the tests.
 """
 
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from rulescope.assistant.discovery import find_regulations
 from rulescope.assistant.file_model import answer_with_model
 from rulescope.assistant.passages import answer_from_text
 from rulescope.assistant.replies import EXPLANATIONS, Assistant
+from rulescope.assistant.scope import SLOTS, known_phrases, with_scope
+from rulescope.assistant.vocabulary import default_terms
+from rulescope.assistant.wording import HELP
 from rulescope.enrichment.dry_run import quoting_model
 from rulescope.plans.build import build_all
 from rulescope.queries import assistant as queries
+from rulescope.queries.definitions import definition
+from rulescope.queries.questions import answer_search_questions
+from rulescope.search.cells import CellIndex
 from rulescope.sources.document_store import TableStore
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from rulescope.storage.warehouse import Warehouse
 from tests.awkward import TOPIC_TERMS
-from tests.support import CallLog, assert_same, document, frame, page, rows_of, write_inputs
+from tests.support import (
+    CallLog,
+    assert_defined,
+    assert_same,
+    document,
+    frame,
+    page,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 FULL_TEXT = "Head. § 1 Scope. This is for banks. § 2 Dates. The deadline is May 1, 2026.".encode()
+MORE_DATES = " § 3 Reports. A report is required by 2027-01-31.".encode()
 
 
 def store_of(spark, **contents: bytes) -> TableStore:
@@ -41,22 +61,38 @@ def in_order(answers, *columns):
 
 @pytest.fixture(scope="module")
 def assistant(spark, tmp_path_factory):
-    air_board = {"agencies": [{"name": "Air Board"}], "abstract": "Limits on emissions."}
+    def air_notice(number: str, abstract: str) -> dict:
+        members = {"agencies": [{"name": "Air Board"}], "type": "Notice", "abstract": abstract}
+        return document(number, title=None, publication_date=f"{number[:4]}-02-01", **members)
+
+    # Ozone is only a part of its topic, and lenders are the subject of two categories.
     documents = [
         document("2024-10001"),
-        document("2024-10002", type="Notice", **air_board),
-        document("2023-10003", type="Notice", publication_date="2023-02-01", **air_board),
+        air_notice("2024-10002", "Ozone emissions."),
+        air_notice("2023-10003", "Ozone emissions of lenders."),
+        air_notice("2025-10004", "Ozone emissions again."),
+        air_notice("2025-10005", "Dust emissions."),
     ]
+    filed = [("8-K", date(2024, 6, 3)), ("10-K", date(2024, 4, 1)), ("10-Q", date(2024, 6, 3))]
     contents = {
-        tables.LANDING: [page(*documents)],
+        tables.LANDING: [page(*documents), page(documents[1])],
         tables.TOPIC_TERMS: TOPIC_TERMS,
-        tables.COMPANY_INDEX: [("c", "Acme", "ACME", "NYSE", "0000000001")],
-        tables.COMPANY_CHARACTERISTICS: [("c", "sec_industry_group", "Banking")],
-        tables.REPORT_INDEX: [("1", "Acme", "8-K", date(2024, 6, 3), 2024, "Q2")],
+        tables.COMPANY_INDEX: [("a", "", "ACME", "", "0000000001"), ("b", "", "BRINE", "", None)],
+        tables.COMPANY_CHARACTERISTICS: [
+            ("a", "sec_industry_group", "Banking"),
+            ("b", "sec_industry_group", "Chemicals"),
+        ],
+        tables.REPORT_INDEX: [("1", "Acme", *filing, 2024, "Q2") for filing in filed],
     }
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("assistant")))
     build_all(Inputs(spark, write_inputs(tmp_path_factory.mktemp("inputs"), contents)), warehouse)
-    return Assistant.of_warehouse(warehouse, store_of(spark, **{"2024-10001": FULL_TEXT}))
+    store = store_of(spark, **{"2024-10001": FULL_TEXT + MORE_DATES})
+    return Assistant.of_warehouse(warehouse, store)
+
+
+def scoped(spark, assistant, *wordings):
+    questions = questions_of(spark, *[(None, wording) for wording in wordings])
+    return with_scope(questions, known_phrases(default_terms(spark), assistant.documents))
 
 
 def test_the_caller_can_supply_the_text_extractor(spark):
@@ -99,30 +135,64 @@ def test_the_stand_in_model_cites_the_section_and_marks_the_deadline(spark):
     assert answers.first().answer == "See § 2: The deadline is **May 1, 2026**."
 
 
-def test_the_assistant_uses_each_tool_and_cites_documents(spark, assistant):
-    air = "Most active: Air Board"
+def test_a_question_is_read_by_its_longest_phrases(spark, assistant):
+    expected = {
+        "Proposed  RULES of air\nboard": {"types": ["Proposed Rule"], "agencies": ["air board"]},
+        "8-Ks of ticker B.B. after 2022": {"forms": ["8-K"], "tickers": ["b.b"], "year_from": 2023},
+        "after 2024-10001": {"intents": ["after"]},
+        "last year, since 2020, before 2030": {"year_from": 2024, "year_to": 2024},
+        "in 2024-5 18-K air boards": {"subject": ["18", "2024", "5", "air", "boards", "k"]},
+        None: {},
+    }
+    columns = (*SLOTS, "year_from", "year_to", "subject")
+    found = in_order(scoped(spark, assistant, *expected), *columns)
+    assert [{c: v for c, v in zip(columns, row) if v} for row in found] == list(expected.values())
+
+
+def test_the_assistant_answers_what_was_asked_and_cites_documents(spark, assistant):
     expected = {
-        "Find rules about lenders": "Best matches: 2024-10001 (Title of 2024-10001).",
-        "Emissions in 2023": "Best matches: 2023-10003 (Title of 2023-10003).",
-        "What is the deadline in 2024-10001?": "From 2024-10001: The deadline is May 1, 2026.",
-        "Which companies deal in capital?": (
-            "Listed companies affected by 2024-10001: 1. First tickers: ACME."
+        "Find rules about capital": (
+            "Best matches about capital:\n"
+            "2024-10001 (Title of 2024-10001): New capital rules for lenders."
+        ),
+        "Emissions in 2023": (
+            "Best matches about emissions in 2023:\n2023-10003: Ozone emissions of lenders."
+        ),
+        "Show me recent environmental regulations since 2025": (
+            "Newest regulations on the topic environment from 2025:\n"
+            "2025-10004: Ozone emissions again.\n2025-10005: Dust emissions."
+        ),
+        "Is 2024-10001 for banks?": "From 2024-10001: This is for banks.",
+        "What are the deadlines in 2024-10001?": (
+            "From 2024-10001: Deadlines\n2026-05-01 (§ 2): The deadline is May 1, 2026.\n"
+            "2027-01-31 (§ 3): A report is required by 2027-01-31."
         ),
-        "Any filings near 2024-10001?": (
-            "Filings related to 2024-10001: 1. Newest: 8-K by ACME on 2024-06-03."
+        "Which companies deal with lenders?": (
+            "Listed companies affected by regulations about lenders: 2. "
+            "By ticker: ACME (1); BRINE (1). Newest regulations: 2024-10001; 2023-10003."
         ),
-        "How many emissions notices came out last year?": (
-            "Regulations on the topic environment of type Notice published in 2024: 1. "
-            f"Over time: 2024 (1). {air} (1). Newest: 2024-10002."
+        "Any 8-K or 10-K reports around rule 2024-10001?": (
+            "Filings of form 10-K or 8-K related to 2024-10001: 2. By ticker: ACME (2)."
         ),
-        "Count by month for the AIR board": (
-            "Regulations led by Air Board: 2. "
-            f"Over time: 2023-02 (1); 2024-05 (1). {air} (2). Newest: 2024-10002; 2023-10003."
+        "Any 10-K of ticker ACME after 2024-10001?": (
+            "Filings of form 10-K with ticker ACME following 2024-10001: 0."
         ),
-        "Proposals from the Air Board, please": (
-            "Regulations of type Proposed Rule led by Air Board: 0."
+        "How many regulations about ozone?": (
+            "Regulations about ozone: 3. Newest: 2025-10004; 2024-10002; 2023-10003."
         ),
+        "Plot trends in ozone notices published since 2024": (
+            "Regulations about ozone of type Notice from 2024: 2. "
+            "By month: 2024-02 (1); 2025-02 (1). Newest: 2025-10004; 2024-10002."
+        ),
+        "How many financial regulations, by agency?": (
+            "Regulations on the topic finance: 1. By agency: Ledger Bureau (1). Newest: 2024-10001."
+        ),
+        "Count proposals from the AIR board last year": (
+            "Regulations of type Proposed Rule led by Air Board in 2024: 0."
+        ),
+        "What can you help me with?": HELP,
         "Who is affected by 2020-99999?": EXPLANATIONS["unknown_document"],
+        "Who is affected by zebras?": EXPLANATIONS["no_match"],
         "Explain 2024-10002": EXPLANATIONS["missing_file"],
         "Is there a zebra in 2024-10001?": EXPLANATIONS["no_match"],
         "Rules about zebras": EXPLANATIONS["no_match"],
@@ -132,7 +202,30 @@ def test_the_assistant_uses_each_tool_and_cites_documents(spark, assistant):
     found = in_order(answers, "reply", "cited")
     assert [reply for reply, _ in found] == list(expected.values())
     for reply, cited in found:
-        assert cited == [n for n in ("2024-10001", "2024-10002", "2023-10003") if n in reply]
+        assert cited == list(dict.fromkeys(re.findall(r"20\d\d-1000\d", reply)))
+
+
+def test_meaning_alone_can_find_a_document(spark, assistant, warehouse):
+    near, far = [1.0] * 32, [-1.0] * 32
+    vectors = [("2024-10002", far), ("2025-10005", near), ("2024-10001", near)]
+    cells = CellIndex.write(warehouse, frame(spark, tables.ABSTRACT_VECTORS, vectors))
+    added = {"tool": F.lit("search_regulations"), "embedding": F.lit(near).cast("array<float>")}
+    question = scoped(spark, assistant, "Notices on soot").withColumns(added).checkpoint()
+    hits = find_regulations(question, assistant.index, cells)
+    assert rows_of(hits, "rank", "document_number") == [(1, "2025-10005"), (2, "2024-10002")]
+
+
+def test_search_questions_over_a_few_awkward_documents_get_their_exact_hits(spark, awkward):
+    assert_defined(answer_search_questions(spark, awkward), "exact_question_hits", awkward)
+
+
+def test_generated_search_questions_get_nearly_all_their_exact_hits(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    exact = run_sql(folder, definition("exact_question_hits")).to_pydict()
+    expected = set(zip(exact["question_id"], exact["document_number"], strict=True))
+    found = set(rows_of(answer_search_questions(spark, folder), "question_id", "document_number"))
+    assert Counter(question for question, _ in found) == Counter(exact["question_id"])
+    assert len(found & expected) >= 0.95 * len(expected)
 
 
 def test_without_company_data_the_assistant_says_what_is_missing(spark, assistant):
