@@ -268,7 +268,7 @@ VECTOR_MEMBERS = Table(
 )
 VECTOR_RECALL = Table(
     "vector_recall",
-    {"is_stray": "boolean", "probes": "int", "recall": "double", "least_closeness": "double"},
+    {"is_stray": "boolean", "probes": "int", "recall": "double", "top_closeness": "double"},
 )
 
 # Learned from the corpus
