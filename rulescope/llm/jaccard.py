@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents, by an exact Jaccard join on word shingles.
 
-1. A census counts every pigeonhole signature (see ``signatures``) over the corpus. By those costs
-   each document allocates its probes. One whose probes all meet empty lists has no partner.
-2. Of the rest, equal texts are linked and go on as one. Probes are joined to the index, and the
-   documents on a probed list are sent to the cell of its smallest id.
+1. A census counts the segment subsets (see ``signatures``) over the corpus. A document with enough
+   subsets of its own has no partner. Of the rest, equal texts are linked and go on as one.
+2. A second census also counts their one-deletion neighbourhoods, and by these costs each document
+   allocates its probes. Probes are joined to the index, and the documents on a probed list are sent
+   to the cell of its smallest id.
 3. Cells are packed into blocks, where candidates are verified exactly (see ``block_join``). A cell
    beyond one block is cut into overlapping parts, which connect any large group of near copies at a
    cost in proportion to its size.
@@ -11,6 +12,7 @@
    block. So no link that could join two classes is missed, and no pair ever becomes a row.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,9 +28,9 @@ from rulescope.llm.census import Census, Lookup, Measures
 from rulescope.llm.checkpoints import checkpointed
 from rulescope.llm.components import connected_components
 from rulescope.llm.groups import evenly_grouped, group_count, hashed_below, with_group_totals
-from rulescope.llm.shingles import hashed_shingles
+from rulescope.llm.shingles import Sets, hashed_shingles
 from rulescope.llm.signatures import Keys, Signatures
-from rulescope.llm.texts import SLICE_BYTES, text_slices, whole_text
+from rulescope.llm.texts import SLICE_BYTES, whole_text
 from rulescope.operators.joins import join_large
 
 SHINGLE_WORDS = 5
@@ -38,7 +40,8 @@ BLOCK_BYTES = 1 << 20
 _CHUNK_BYTES = 4 << 20
 # What a document weighs beyond its text. This also bounds the number of documents in a block.
 _DOCUMENT_BYTES = 256
-_SCREENED = "doc_id long, n_shingles long, text string, probed array<long>, listed array<long>"
+_SCREENED = "doc_id bigint, n_shingles bigint, text string"
+_ALLOCATED = "doc_id bigint, text string, probed array<bigint>, listed array<bigint>"
 
 
 def near_duplicate_classes(
@@ -90,11 +93,11 @@ class _Join:
 
     def run(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The screened documents, and a link from each duplicate to the least id of its class."""
-        screened = self._screen(docs)
-        suspects = screened.where(F.col("text").isNotNull())
-        copies, originals = self._link_copies(suspects)
+        screened, size = self._screen(docs)
+        copies, originals = self._link_copies(screened.where(F.col("text").isNotNull()))
+        suspects = self._allocate(originals, size)
         members, totals = checkpointed(
-            self._cell_members(originals),
+            self._cell_members(suspects),
             size=F.zeroifnull(F.sum(F.col("size") * F.least("parts", F.lit(2)))),
             crowded=F.count_if(F.col("parts") > 1),
         )
@@ -112,51 +115,65 @@ class _Join:
             links = connected_components(checkpointed(links.union(more_links).distinct())[0])
         return screened, links
 
-    def _screen(self, docs: DataFrame) -> DataFrame:
-        """Each document's set size and, only if it may have a partner, its text and its lists."""
+    def _screen(self, docs: DataFrame) -> tuple[DataFrame, int]:
+        """Each document's set size and, if it may have a partner, its text; and their weight."""
         texts = docs.where(F.col("doc_id").isNotNull()).select(
             F.col("doc_id").cast("bigint").alias("doc_id"), whole_text("text").alias("text")
         )
-        size = texts.agg(F.zeroifnull(F.sum(_weight("text")))).first()[0]
+
+        def declare(chunk: pa.Table) -> tuple[np.ndarray, Measures]:
+            subsets = np.concatenate([signed.subsets for _, _, signed in self._signed(chunk)])
+            return subsets, {"sets": np.ones(len(subsets), bool)}
+
+        def screen(chunk: pa.Table, look_up: Lookup) -> pa.Table:
+            screened = []
+            for part, sets, signed in self._signed(chunk):
+                rows = np.arange(len(part))
+                suspects = signed.lacking_free_steps(look_up(signed.subsets)["sets"] == 0)
+                text = part["text"].take(pa.array(rows, mask=~np.isin(rows, suspects)))
+                columns = {"doc_id": part["doc_id"], "n_shingles": sets.sizes, "text": text}
+                screened.append(pa.table(columns))
+            return pa.concat_tables(screened)
+
+        weight = F.zeroifnull(F.sum(_weight("text")))
+        chunks = group_count(docs.sparkSession, texts.agg(weight).first()[0], 2 * _CHUNK_BYTES)
+        census = Census(chunks, {"sets": np.add}, wanted=lambda totals: totals["sets"] > 1)
+        screened = census.run(texts, declare, screen, _SCREENED)
+        digest = F.unhex(F.sha2("text", 256))
+        screened, totals = checkpointed(screened.withColumn("digest", digest), weight=weight)
+        return screened, totals["weight"]
+
+    def _allocate(self, docs: DataFrame, weight: int) -> DataFrame:
+        """The documents that still may have a partner, with the lists that they probe and are on."""
+
+        def declare(chunk: pa.Table) -> tuple[np.ndarray, Measures]:
+            signed = [signatures for _, _, signatures in self._signed(chunk)]
+            hashes = np.concatenate([s.subsets for s in signed] + [s.deletions for s in signed])
+            is_whole = np.arange(len(hashes)) < sum(len(s.subsets) for s in signed)
+            return hashes, {"whole": is_whole, "deleted": ~is_whole}
+
+        def allocate(chunk: pa.Table, look_up: Lookup) -> pa.Table:
+            suspects = []
+            for part, _, signed in self._signed(chunk):
+                probed, listed = signed.allocate(lambda sought: tuple(look_up(sought).values()))
+                lists = {"probed": _per_row(probed, part), "listed": _per_row(listed, part)}
+                allocated = pa.table({"doc_id": part["doc_id"], "text": part["text"], **lists})
+                suspects.append(allocated.take(np.unique(probed.sets)))
+            return pa.concat_tables(suspects)
+
         census = Census(
-            group_count(docs.sparkSession, size, _CHUNK_BYTES),
+            group_count(docs.sparkSession, weight, _CHUNK_BYTES),
             measures={"whole": np.add, "deleted": np.add},
             wanted=lambda n: (n["whole"] > 1) | (n["whole"] > 0) & (n["deleted"] > 0),
         )
-        screened = census.run(texts, self._declare_signatures, self._allocate_probes, _SCREENED)
-        identified = {"digest": F.unhex(F.sha2("text", 256)), "size": _weight("text")}
-        return checkpointed(screened.withColumns(identified))[0]
-
-    def _declare_signatures(self, chunk: pa.Table) -> tuple[np.ndarray, Measures]:
-        signed = [
-            Signatures.of(hashed_shingles(texts, self.width), self.threshold)
-            for texts in text_slices(chunk["text"].combine_chunks())
-        ]
-        hashes = np.concatenate([s.subsets for s in signed] + [s.deletions for s in signed])
-        is_whole = np.arange(len(hashes)) < sum(len(s.subsets) for s in signed)
-        return hashes, {"whole": is_whole, "deleted": ~is_whole}
-
-    def _allocate_probes(self, chunk: pa.Table, look_up: Lookup) -> pa.Table:
-        def list_lengths(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            totals = look_up(signatures)
-            return totals["whole"], totals["deleted"]
-
-        def screen(docs: pa.Table) -> pa.Table:
-            sets = hashed_shingles(docs["text"].combine_chunks(), self.width)
-            probed, listed = Signatures.of(sets, self.threshold).allocate(list_lengths)
-            is_suspect = np.bincount(probed.sets, minlength=len(docs)) > 0
-            return pa.table(
-                {
-                    "doc_id": docs["doc_id"],
-                    "n_shingles": sets.sizes,
-                    "text": docs["text"].take(pa.array(np.arange(len(docs)), mask=~is_suspect)),
-                    "probed": _key_lists(probed, is_suspect),
-                    "listed": _key_lists(listed, is_suspect),
-                }
-            )
-
-        sizes = pc.binary_length(chunk["text"]).to_numpy()
-        return pa.concat_tables(screen(chunk[rows]) for rows in slices_of(sizes, SLICE_BYTES))
+        suspects = census.run(docs.select("doc_id", "text"), declare, allocate, _ALLOCATED)
+        return checkpointed(suspects.withColumn("size", _weight("text")))[0]
+
+    def _signed(self, chunk: pa.Table) -> Iterator[tuple[pa.Table, Sets, Signatures]]:
+        """The chunk in slices, each with its shingle sets and their signatures."""
+        for rows in slices_of(pc.binary_length(chunk["text"]).to_numpy(), SLICE_BYTES):
+            sets = hashed_shingles(chunk["text"][rows].combine_chunks(), self.width)
+            yield chunk[rows], sets, Signatures.of(sets, self.threshold)
 
     def _link_copies(self, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Links from each exact copy to the first document with its text, and those first ones."""
@@ -233,10 +250,9 @@ def _weight(text: str) -> Column:
     return F.octet_length(text).cast("bigint") + _DOCUMENT_BYTES
 
 
-def _key_lists(keys: Keys, is_wanted: np.ndarray) -> pa.ListArray:
-    kept = is_wanted[keys.sets]
-    offsets = offsets_of(np.bincount(keys.sets[kept], minlength=len(is_wanted)))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys.keys[kept].view(np.int64))
+def _per_row(keys: Keys, rows: pa.Table) -> pa.ListArray:
+    offsets = offsets_of(np.bincount(keys.sets, minlength=len(rows)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys.keys.view(np.int64))
 
 
 def _with_components(docs: DataFrame, links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rulescope.llm.arrays import offsets_of, owners_of, ragged_range, scramble
+from rulescope.llm.arrays import offsets_of, owners_of, ragged_range, scramble, sums_between
 from rulescope.llm.shingles import Sets
 
 # For signatures, how many sets have each as a whole subset, and how many after one deletion.
@@ -73,6 +73,11 @@ class Signatures:
         np.add.at(subsets, homes, members)
         return cls(visit_sets, steps, segments, subsets, subsets[homes] - members, homes)
 
+    def lacking_free_steps(self, is_unshared: np.ndarray) -> np.ndarray:
+        """The sets that cannot spend all their steps on subsets that no other set has."""
+        free_steps = sums_between(is_unshared, offsets_of(self.visit_segments))
+        return self.visit_sets[free_steps < self.visit_steps]
+
     def allocate(self, list_lengths: ListLengths) -> tuple[Keys, Keys]:
         """The lists that each set probes, and those on which it may be found by another.
 
