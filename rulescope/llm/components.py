@@ -10,7 +10,7 @@ from rulescope.llm.groups import with_group_totals
 def connected_components(links: DataFrame) -> DataFrame:
     """From links of a ``node`` to a smaller ``root``, link each to the least node it can reach.
 
-    The least node of a component has no row. Every round about halves the longest path and ends in
+    The least node of a component has no row. Every step about halves the longest path and ends in
     a checkpoint. A root with a third of all nodes is salted like any other.
     """
     while True:

@@ -30,7 +30,7 @@ _STEM_LETTERS = (6, 5, 4)
 _STEM_MARK = "*"
 _FEWEST_WORDS_PER_STEM = 3
 _FALSE_DISCOVERY_CHANCE = 0.05
-_BLAME_ROUNDS = 100
+_BLAME_STEPS = 100
 _LEAST_BLAME = 0.05
 _UNEXPLAINED_TOXICITY = 0.01
 
@@ -121,7 +121,7 @@ def _blamed(evidence: pd.DataFrame) -> list[str]:
     uses, is_toxic = np.bincount(entry_of), evidence["label"].to_numpy() == 1
     entry_of, text_of = entry_of[is_toxic], text_of[is_toxic]
     chances = np.bincount(entry_of, minlength=len(entries)) / uses
-    for _ in range(_BLAME_ROUNDS):
+    for _ in range(_BLAME_STEPS):
         harmless = np.full(len(texts), 1 - _UNEXPLAINED_TOXICITY)
         np.multiply.at(harmless, text_of, 1 - chances[entry_of])
         blame = np.bincount(entry_of, chances[entry_of] / (1 - harmless[text_of]), len(entries))

@@ -4,7 +4,7 @@
    subsets of its own has no partner. Of the rest, equal texts are linked and go on as one.
 2. A second census also counts their one-deletion neighbourhoods, and by these costs each document
    allocates its probes. Probes are joined to the index, and the documents on a probed list are sent
-   to the cell of its smallest id.
+   to the cell of its smallest id. Cells that mostly overlap are merged.
 3. Cells are packed into blocks, where candidates are verified exactly (see ``block_join``). A cell
    beyond one block is cut into overlapping parts, which connect any large group of near copies at a
    cost in proportion to its size.
@@ -31,7 +31,7 @@ from rulescope.llm.groups import evenly_grouped, group_count, hashed_below, with
 from rulescope.llm.shingles import Sets, hashed_shingles
 from rulescope.llm.signatures import Keys, Signatures
 from rulescope.llm.texts import SLICE_BYTES, whole_text
-from rulescope.operators.joins import join_large
+from rulescope.operators.joins import join_large, join_lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -96,18 +96,22 @@ class _Join:
         screened, size = self._screen(docs)
         copies, originals = self._link_copies(screened.where(F.col("text").isNotNull()))
         suspects = self._allocate(originals, size)
-        members, totals = checkpointed(
-            self._cell_members(suspects),
-            size=F.zeroifnull(F.sum(F.col("size") * F.least("parts", F.lit(2)))),
-            crowded=F.count_if(F.col("parts") > 1),
+        members, all_cells = checkpointed(
+            _merge_cells(self._cell_members(suspects)), size=F.zeroifnull(F.sum("size"))
         )
-        links = self._verify(self._overlapping_parts(members), totals["size"], suspects)
-        links = connected_components(checkpointed(links.union(copies))[0])
-        if not totals["crowded"]:
+        cells = members.groupBy("cell").agg(F.sum("size").alias("cell_size"))
+        crowded = cells.where(F.col("cell_size") > self.block_bytes)
+        crowded, large_cells = checkpointed(crowded, size=F.zeroifnull(F.sum("cell_size")))
+        members = join_lookup(members, crowded, ["cell"], "left")
+
+        size = all_cells["size"] + large_cells["size"]
+        links = self._verify(self._overlapping_parts(members), size, suspects)
+        links = connected_components(checkpointed(links.union(copies).distinct())[0])
+        if not large_cells["count"]:
             return screened, links
 
         meetings, totals = checkpointed(
-            self._remaining_meetings(_with_components(members.where("parts > 1"), links)),
+            self._remaining_meetings(_with_components(members.dropna(subset="cell_size"), links)),
             size=F.sum(F.col("size") * F.size("blocks")),
         )
         if totals["count"]:
@@ -144,7 +148,7 @@ class _Join:
         return screened, totals["weight"]
 
     def _allocate(self, docs: DataFrame, weight: int) -> DataFrame:
-        """The documents that still may have a partner, with the lists that they probe and are on."""
+        """The documents that still may have a partner, with the lists they probe and are on."""
 
         def declare(chunk: pa.Table) -> tuple[np.ndarray, Measures]:
             signed = [signatures for _, _, signatures in self._signed(chunk)]
@@ -184,7 +188,7 @@ class _Join:
         return copies.select(F.col("doc_id").alias("node"), "root"), originals
 
     def _cell_members(self, suspects: DataFrame) -> DataFrame:
-        """Join probes to the index: ``cell``, ``doc_id``, ``size`` and the cell's ``parts``."""
+        """Join probes to the index: each ``cell`` with its members' ``doc_id`` and ``size``."""
         keys = F.posexplode(F.concat("probed", F.array_except("listed", "probed")))
         entries = suspects.select(
             "doc_id", "size", F.size("probed").alias("probes"), keys.alias("place", "key")
@@ -197,14 +201,11 @@ class _Join:
             last=(F.max, "doc_id"),
             is_probed=(F.max, F.col("place") < F.col("probes")),
         )
-        members = entries.where("is_probed AND cell < last").select("cell", "doc_id", "size")
-        members, _ = checkpointed(members.distinct())
-        members = with_group_totals(members, ["cell"], "doc_id", cell_size=(F.sum, "size"))
-        return members.withColumn("parts", F.ceil(F.col("cell_size") / self.block_bytes))
+        return entries.where("is_probed AND cell < last").select("cell", "doc_id", "size")
 
     def _overlapping_parts(self, members: DataFrame) -> DataFrame:
         """A crowded cell's members each go to two random parts, which ties all parts together."""
-        parts = F.when(F.col("parts") > 1, 2 * F.col("parts")).otherwise(1)
+        parts = F.coalesce(F.ceil(2 * F.col("cell_size") / self.block_bytes), F.lit(1))
         drawn = [hashed_below(parts, "cell", "doc_id", F.lit(draw)) for draw in range(2)]
         blocks = F.array(*[F.xxhash64("cell", part) for part in drawn])
         return members.withColumns({"component_id": F.col("doc_id"), "blocks": blocks})
@@ -246,6 +247,20 @@ class _Join:
         )
 
 
+def _merge_cells(members: DataFrame) -> DataFrame:
+    """Move a cell into the one that is the first cell of at least half of its members.
+
+    A large group of near copies shares many lists, and would otherwise be compared once for each.
+    """
+    home = F.min("cell").over(Window.partitionBy("doc_id"))
+    members, _ = checkpointed(members.repartition("doc_id").distinct().withColumn("home", home))
+    favourite = F.min_by("home", F.struct(-F.col("count"), "home"))
+    target = F.when(2 * F.max("count") >= F.sum("count"), favourite).alias("target")
+    moves = members.groupBy("cell", "home").count().groupBy("cell").agg(target)
+    moved = join_lookup(members, moves.where("target < cell"), ["cell"], "left")
+    return moved.select(F.coalesce("target", "cell").alias("cell"), "doc_id", "size").distinct()
+
+
 def _weight(text: str) -> Column:
     return F.octet_length(text).cast("bigint") + _DOCUMENT_BYTES
 

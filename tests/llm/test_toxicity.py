@@ -48,7 +48,7 @@ def test_a_clause_is_weighed_by_its_context(spark):
         "You are not an idiot.": 0.2,
         "Not clever but stupid.": 1,
         "Not that anyone asked, the plan is stupid.": 1,
-        "The witness said the driver was a moron.": 0.1,
+        "The witness said the cyclist was a moron.": 0.1,
         'The sign read "Stop. Idiot." in red.': 0.1,
         'An open " quote\nMoron': 1,
         "I’ll kill you.": 4,
