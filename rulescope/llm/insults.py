@@ -98,8 +98,9 @@ def _weigh(evidence: pd.DataFrame, base_rate: float) -> dict[str, float]:
     starts from that as from one more use, so a harmless word under a bad stem is cleared.
     """
     blamed = _blamed(evidence)
-    # A stem's own words may have taken all its blame.
-    blamed_words = evidence[evidence["word"].isin(blamed)].groupby("entry")["word"].nunique()
+    # A stem's own words and longer stems may have taken all its blame.
+    covered = evidence["word"].isin(evidence["word"][evidence["entry"].isin(blamed)])
+    blamed_words = evidence[covered].groupby("entry")["word"].nunique()
     entries = {*blamed, *blamed_words.index[blamed_words > 1], *SEED_INSULTS}
     kept = evidence[evidence["entry"].isin(entries)]
     per_word = kept.groupby(["entry", "word"])["label"].agg(["sum", "count", "mean"])
