@@ -2,19 +2,24 @@
 
 Documents are dealt into chunks of bounded size. Each chunk sums up its own keys and sends them to
 their buckets, packed into one row per bucket. A bucket totals what it receives and answers each
-chunk about the few keys that turn out to matter. A key that a third of the corpus holds therefore
-costs its bucket one entry per chunk, and a key that matters to nobody travels only once.
+chunk about the few keys that turn out to matter, so a key that matters to nobody never returns.
+
+With more chunks than ``FAN_OUT``, such rows would be nearly empty, and a key that every chunk holds
+would swamp its bucket. Keys then pass through relays, each of which sums up a share of the keys of
+some chunks. So at any size a group exchanges rows with about ``FAN_OUT`` others at most.
 
 Keys are shortened on the way, so unequal keys may be totalled as one. Callers must use totals only
 to decide what to compare, where an overestimate costs time and never changes a result.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from rulescope.llm.arrays import flat_bytes, owners_of, pack, runs_of
 from rulescope.llm.groups import evenly_grouped, hashed_below
@@ -22,17 +27,23 @@ from rulescope.llm.groups import evenly_grouped, hashed_below
 Measures = dict[str, np.ndarray]
 Lookup = Callable[[np.ndarray], Measures]
 
+FAN_OUT = 8_192
+
 _HALF = np.uint64(32)
 _LARGEST_MEASURE = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
 class Census:
-    """How keys are totalled: by a ufunc per measure, and which totals are ``wanted`` back."""
+    """How keys are totalled: by a ufunc per measure, and which totals are ``wanted`` back.
+
+    ``fan_out`` is 2 or more, and decides only the way that keys travel.
+    """
 
     chunks: int
     measures: Mapping[str, np.ufunc]
     wanted: Callable[[Measures], np.ndarray]
+    fan_out: int = FAN_OUT
 
     def run(
         self,
@@ -47,34 +58,57 @@ class Census:
         ``resolve`` makes the result, and can look up any declared hash: the measures are totals
         over all chunks, or zero if they were not wanted.
         """
+        digits = next(n for n in itertools.count(1) if self.fan_out**n >= self.chunks)
+        radix = math.ceil(self.chunks ** (1 / digits))
+        hops = [_Hop(radix**digit, tuple(self.measures)) for digit in reversed(range(digits))]
+
+        def shortened(hashes: np.ndarray) -> np.ndarray:
+            buckets = ((hashes >> _HALF) * np.uint64(radix**digits)) >> _HALF
+            return (buckets << _HALF) | hashes.astype(np.uint32)
 
         def send(key: tuple, chunk: pa.Table) -> pa.Table:
             hashes, measures = declare(chunk)
-            keys, totals, _ = self._total(self._shortened(hashes), measures)
-            return self._packed(keys, np.full(len(keys), key[0].as_py(), np.int32), totals)
-
-        def answer(bucket: pa.Table) -> pa.Table:
-            keys, senders, measures = self._unpacked(bucket)
-            _, totals, places = self._total(keys, measures)
-            wanted = self.wanted(totals)[places]
-            answers = {name: values[places[wanted]] for name, values in totals.items()}
-            return self._packed(keys[wanted], senders[wanted], answers)
+            return self._send(hops[0], key[0].as_py(), shortened(hashes), measures)
 
         def receive(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-            return resolve(chunk, self._lookup(answers))
+            look_up = hops[0].lookup(answers)
+            return resolve(chunk, lambda hashes: look_up(shortened(hashes)))
 
-        packed = ", ".join(f"{name} binary" for name in ["fingerprints", *self.measures])
-        message = f"bucket int, chunk int, {packed}"
         chunked = rows.withColumn("chunk", hashed_below(self.chunks, "doc_id"))
         chunks = evenly_grouped(chunked, "chunk")
-        buckets = evenly_grouped(chunks.applyInArrow(send, message), "bucket")
-        answers = evenly_grouped(buckets.applyInArrow(answer, message), "chunk")
+        answers = self._answers(chunks.applyInArrow(send, hops[0].schema), *hops)
         return chunks.cogroup(answers).applyInArrow(receive, schema)
 
-    def _shortened(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys that hold a bucket in their upper half and a fingerprint in the lower."""
-        buckets = ((hashes >> _HALF) * np.uint64(self.chunks)) >> _HALF
-        return (buckets << _HALF) | hashes.astype(np.uint32)
+    def _answers(self, messages: DataFrame, hop: "_Hop", *further: "_Hop") -> GroupedData:
+        """For each sender of messages, the corpus-wide totals of its wanted keys."""
+
+        def answer(received: pa.Table) -> pa.Table:
+            keys, senders, measures = hop.unpack(received)
+            _, totals, places = self._total(keys, measures)
+            wanted = self.wanted(totals)[places]
+            return hop.pack(keys[wanted], senders[wanted], _select(totals, places[wanted]))
+
+        def pass_on(key: tuple, received: pa.Table) -> pa.Table:
+            keys, _, measures = hop.unpack(received)
+            return self._send(further[0], key[0].as_py(), keys, measures)
+
+        def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, senders, _ = hop.unpack(received)
+            totals = further[0].lookup(answers)(keys)
+            wanted = self.wanted(totals)
+            return hop.pack(keys[wanted], senders[wanted], _select(totals, wanted))
+
+        receivers = evenly_grouped(messages, "receiver")
+        if further:
+            relayed = self._answers(receivers.applyInArrow(pass_on, hop.schema), *further)
+            replies = receivers.cogroup(relayed).applyInArrow(pass_back, hop.schema)
+        else:
+            replies = receivers.applyInArrow(answer, hop.schema)
+        return evenly_grouped(replies, "sender")
+
+    def _send(self, hop: "_Hop", sender: int, keys: np.ndarray, measures: Measures) -> pa.Table:
+        keys, totals, _ = self._total(keys, measures)
+        return hop.pack(keys, np.full(len(keys), sender, np.int32), totals)
 
     def _total(
         self, keys: np.ndarray, measures: Measures
@@ -90,30 +124,60 @@ class Census:
             totals[name] = np.minimum(total, _LARGEST_MEASURE).astype(np.int32)
         return keys[order[starts]], totals, places
 
-    def _packed(self, keys: np.ndarray, chunks: np.ndarray, measures: Measures) -> pa.Table:
-        buckets = (keys >> _HALF).astype(np.int32)
-        starts, lengths = runs_of(buckets, chunks)
-        columns = {"fingerprints": keys.astype(np.uint32), **measures}
-        packed = {name: pack(values, lengths) for name, values in columns.items()}
-        return pa.table({"bucket": buckets[starts], "chunk": chunks[starts], **packed})
 
-    def _unpacked(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, Measures]:
-        fingerprints, offsets = flat_bytes(messages["fingerprints"])
-        lengths = np.diff(offsets) // 4
-        buckets = np.repeat(messages["bucket"].to_numpy().astype(np.uint64), lengths)
-        keys = (buckets << _HALF) | fingerprints.view(np.uint32)
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle of keys, which hold a bucket in their upper half and a fingerprint in the lower.
+
+    A key goes to the group whose number has the digits of its bucket down to ``stride``, and below
+    that those of its sender. At stride 1 that is the bucket, so the fingerprint alone travels.
+    """
+
+    stride: int
+    measures: tuple[str, ...]
+
+    @property
+    def schema(self) -> str:
+        """The columns of a message. An answer keeps the ``sender`` and ``receiver`` that it had."""
+        packed = ", ".join(f"{name} binary" for name in ("keys", *self.measures))
+        return f"receiver int, sender int, {packed}"
+
+    def pack(self, keys: np.ndarray, senders: np.ndarray, measures: Measures) -> pa.Table:
+        """One message per sender and receiver, given each sender's keys together and in order."""
+        receivers = (keys >> _HALF).astype(np.int32)
+        if self.stride == 1:
+            keys = keys.astype(np.uint32)
+        else:
+            receivers += senders % self.stride - receivers % self.stride
+        starts, lengths = runs_of(receivers, senders)
+        columns = {"keys": keys, **measures}
+        packed = {name: pack(values, lengths) for name, values in columns.items()}
+        return pa.table({"receiver": receivers[starts], "sender": senders[starts], **packed})
+
+    def unpack(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, Measures]:
+        """The keys of some messages, with their senders and measures."""
+        packed, offsets = flat_bytes(messages["keys"])
+        keys = packed.view(np.uint32 if self.stride == 1 else np.uint64)
+        lengths = np.diff(offsets) // keys.itemsize
+        if self.stride == 1:
+            buckets = np.repeat(messages["receiver"].to_numpy().astype(np.uint64), lengths)
+            keys = (buckets << _HALF) | keys
         measures = {name: flat_bytes(messages[name])[0].view(np.int32) for name in self.measures}
-        return keys, np.repeat(messages["chunk"].to_numpy(), lengths), measures
+        return keys, np.repeat(messages["sender"].to_numpy(), lengths), measures
 
-    def _lookup(self, answers: pa.Table) -> Lookup:
-        keys, _, totals = self._unpacked(answers.sort_by("bucket"))
+    def lookup(self, answers: pa.Table) -> Lookup:
+        """Finds the totals of keys in the answers to one sender, or zeros."""
+        keys, _, totals = self.unpack(answers.sort_by("receiver"))
         keys = np.append(keys, np.uint64(2**64 - 1))
         totals = {name: np.append(values, np.int32(0)) for name, values in totals.items()}
 
-        def look_up(hashes: np.ndarray) -> Measures:
-            sought = self._shortened(hashes)
+        def look_up(sought: np.ndarray) -> Measures:
             places = np.searchsorted(keys, sought)
             places[keys[places] != sought] = -1
-            return {name: values[places] for name, values in totals.items()}
+            return _select(totals, places)
 
         return look_up
+
+
+def _select(measures: Measures, which: np.ndarray) -> Measures:
+    return {name: values[which] for name, values in measures.items()}
