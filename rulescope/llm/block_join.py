@@ -1,5 +1,6 @@
 """The exact Jaccard join of one bounded block of documents, inside a task."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -19,21 +20,10 @@ def link_block(block: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     has fewer rows than the block, however many of its pairs are similar.
     """
     sets = numbered_shingles(block["text"].combine_chunks(), width)
-    probed, listed = _allocate_within(Sets(scramble(sets.members), sets.sizes), threshold)
-    order = np.argsort(listed.keys)
-    keys, holders = listed.keys[order], listed.sets[order]
-    firsts = np.searchsorted(keys, probed.keys)
-    lengths = np.searchsorted(keys, probed.keys, "right") - firsts
-
     verifier = _Verifier(sets, threshold)
     components = dense_ids(block["component_id"].to_numpy())
-    for start, count in zip(*runs_of(probed.sets)):
-        own, probes = probed.sets[start], slice(start, start + count)
-        is_candidate = np.zeros(len(block), bool)
-        is_candidate[holders[ragged_range(firsts[probes], lengths[probes])]] = True
-        # Each of two similar sets finds the other, so looking ahead is enough.
-        is_open = is_candidate[own:] & (components[own:] != components[own])
-        similar = verifier.similar(own, own + is_open.nonzero()[0])
+    for own, others in _candidates(sets, threshold):
+        similar = verifier.similar(own, others[components[others] != components[own]])
         if len(similar):
             absorbed = np.zeros(len(block), bool)
             absorbed[components[similar]] = True
@@ -46,6 +36,41 @@ def link_block(block: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     return pa.table({"node": doc_ids[linked], "root": roots[components][linked]})
 
 
+def count_block(block: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    """Each text's ``digest`` and its ``n_links`` to the rows of the part that it ``meets``.
+
+    The block has distinct texts, each standing for some ``copies`` and seated once per meeting of
+    its ``part`` of a class with another. Its own copies count where its part meets itself.
+    """
+    sets = numbered_shingles(block["text"].combine_chunks(), width)
+    verifier = _Verifier(sets, threshold)
+    part, meets, copies = (block[name].to_numpy() for name in ("part", "meets", "copies"))
+    links = np.where(part == meets, copies - 1, 0)
+    for own, others in _candidates(sets, threshold):
+        is_opposite = (part[others] == meets[own]) & (meets[others] == part[own])
+        similar = verifier.similar(own, others[is_opposite])
+        links[own] += copies[similar].sum()
+        links[similar] += copies[own]
+    return pa.table({"digest": block["digest"], "n_links": links})
+
+
+def _candidates(sets: Sets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with the later ones on the lists that it probes.
+
+    Each of two similar sets finds the other, so looking ahead is enough.
+    """
+    probed, listed = _allocate_within(Sets(scramble(sets.members), sets.sizes), threshold)
+    order = np.argsort(listed.keys)
+    keys, holders = listed.keys[order], listed.sets[order]
+    firsts = np.searchsorted(keys, probed.keys)
+    lengths = np.searchsorted(keys, probed.keys, "right") - firsts
+    for start, count in zip(*runs_of(probed.sets)):
+        own, probes = probed.sets[start], slice(start, start + count)
+        is_candidate = np.zeros(len(sets.sizes), bool)
+        is_candidate[holders[ragged_range(firsts[probes], lengths[probes])]] = True
+        yield own, own + 1 + is_candidate[own + 1 :].nonzero()[0]
+
+
 def _allocate_within(sets: Sets, threshold: Fraction) -> tuple[Keys, Keys]:
     """Allocate probes by the lengths that the lists have among these sets alone."""
     signatures = Signatures.of(sets, threshold)

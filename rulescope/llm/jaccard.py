@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulescope.llm.arrays import offsets_of, slices_of
-from rulescope.llm.block_join import link_block
+from rulescope.llm.block_join import count_block, link_block
 from rulescope.llm.census import Census, Lookup, Measures
 from rulescope.llm.checkpoints import checkpointed
 from rulescope.llm.components import connected_components
@@ -63,6 +63,27 @@ def near_duplicate_classes(
     return _with_components(screened.select("doc_id", "n_shingles"), links)
 
 
+def near_duplicate_links(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``near_duplicate_classes`` with ``n_links``: how many other rows reach the threshold.
+
+    Repeated rows count each other, and a text without words has 0. Exact copies cost nothing, but
+    the different texts of a class all meet, block by block, so the work grows with the square of
+    their number. Ask for the classes alone where they are enough.
+    """
+    join = _Join.of(shingle_words, threshold, block_bytes)
+    screened, links = join.run(docs)
+    counts = join.count_links(_with_components(screened.dropna(subset="text"), links))
+    classes = _with_components(screened.drop("text"), links)
+    counted = join_lookup(classes, counts, ["digest"], "left")
+    n_links = F.zeroifnull("n_links").alias("n_links")
+    return counted.select("doc_id", "n_shingles", "component_id", n_links)
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -119,6 +140,28 @@ class _Join:
             links = connected_components(checkpointed(links.union(more_links).distinct())[0])
         return screened, links
 
+    def count_links(self, suspects: DataFrame) -> DataFrame:
+        """The ``n_links`` per ``digest``. Each class is cut into parts, and any two meet once."""
+        texts, _ = checkpointed(
+            suspects.groupBy("component_id", "digest")
+            .agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
+            .withColumn("size", _weight("text"))
+        )
+        sized = with_group_totals(texts, ["component_id"], "digest", class_size=(F.sum, "size"))
+        parts = F.ceil(2 * F.col("class_size") / self.block_bytes)
+        sized, totals = checkpointed(sized, size=F.zeroifnull(F.sum(F.col("size") * parts)))
+        seats = sized.withColumn("part", hashed_below(parts, "digest"))
+        seats = seats.withColumn("meets", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+        shards = group_count(suspects.sparkSession, totals["size"], self.block_bytes)
+        meeting = "component_id", F.least("part", "meets"), F.greatest("part", "meets")
+        seated = evenly_grouped(seats.withColumn("shard", hashed_below(shards, *meeting)), "shard")
+        counts = seated.applyInArrow(
+            lambda block: count_block(block, self.width, self.threshold),
+            "digest binary, n_links bigint",
+        )
+        return counts.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
     def _screen(self, docs: DataFrame) -> tuple[DataFrame, int]:
         """Each document's set size and, if it may have a partner, its text; and their weight."""
         texts = docs.where(F.col("doc_id").isNotNull()).select(

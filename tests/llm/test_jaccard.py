@@ -12,19 +12,23 @@ from rulescope.llm import jaccard, queries
 from rulescope.llm.block_join import link_block
 from rulescope.llm.components import connected_components
 from rulescope.llm.definitions import definition
-from rulescope.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from rulescope.llm.jaccard import drop_near_duplicates, near_duplicate_classes, near_duplicate_links
 from rulescope.storage.scratch import local_frame
 from tests.llm.support import ODD_TEXTS, corpus, failing_once, numbered, prose, with_clashes
 from tests.support import CallLog, assert_same, rows_of, run_sql
 
 
-def brute_force(texts: list[str | None], width: int, threshold: Fraction) -> list[tuple]:
+def shingle_sets(texts: list[str | None], width: int) -> list[set]:
     sets = []
     for text in texts:
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[at : at + width]) for at in starts})
-    roots = list(range(len(texts)))
+    return sets
+
+
+def brute_force(texts: list[str | None], width: int, threshold: Fraction) -> list[tuple]:
+    sets, roots = shingle_sets(texts, width), list(range(len(texts)))
     for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2):
         if roots[a] != roots[b] and one and len(one & other) >= threshold * len(one | other):
             low, high = sorted([roots[a], roots[b]])
@@ -73,6 +77,30 @@ def test_classes_equal_brute_force(spark, width, threshold, block_bytes):
     assert sorted(classes.collect()) == brute_force(texts, width, Fraction(threshold))
 
 
+def test_links_are_counted_like_brute_force_across_parts_and_copies(spark):
+    draw, original = random.Random(4), prose(60, seed=4)
+    crowd = [edited(original, draw.randrange(4), draw) for _ in range(120)]
+    texts = [*ODD_TEXTS, *families(0), *crowd, *ODD_TEXTS]
+    docs = with_clashes(corpus(spark, texts), "n_links", "digest", "part")
+    found = near_duplicate_links(docs, 3, 0.8, block_bytes=12_000)
+
+    sets, threshold = shingle_sets(texts, 3), Fraction(4, 5)
+    links = [
+        sum(len(one & other) >= threshold * len(one | other) for other in sets) - 1 if one else 0
+        for one in sets
+    ]
+    classes = brute_force(texts, 3, threshold)
+    assert sorted(found.collect()) == [(*row, count) for row, count in zip(classes, links)]
+
+
+def test_repeated_rows_count_each_other_and_rows_without_an_id_do_not(spark):
+    rows = [(5, "twice"), (5, "twice"), (5, "other"), (6, "OTHER"), (None, "twice"), (7, None)]
+    counted = near_duplicate_links(numbered(spark, rows))
+    found = rows_of(counted, "doc_id", "component_id", "n_links")
+    assert found == [(5, 5, 1)] * 3 + [(6, 5, 1), (7, 7, 0)]
+    assert near_duplicate_links(corpus(spark, [])).isEmpty()
+
+
 def test_a_huge_group_of_near_copies_is_compared_in_bounded_blocks(spark, monkeypatch, tmp_path):
     sizes = CallLog(tmp_path / "sizes")
 
