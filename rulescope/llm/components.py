@@ -20,6 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
 
 
+def with_leaves(components: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add to finished components the nodes whose only link is to a smaller ``root``.
+
+    Leaves cannot join two components, so however many there are, they stay out of the iteration.
+    """
+    hubs = components.withColumn("hub", F.col("node"))
+    spokes = leaves.withColumn("hub", F.col("root"))
+    placed = with_group_totals(hubs.unionByName(spokes), ["hub"], "node", least=(F.min, "root"))
+    return placed.select("node", F.col("least").alias("root"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its least neighbour."""
     ends = [

@@ -26,7 +26,7 @@ from rulescope.llm.arrays import offsets_of, slices_of
 from rulescope.llm.block_join import count_block, link_block
 from rulescope.llm.census import Census, Lookup, Measures
 from rulescope.llm.checkpoints import checkpointed
-from rulescope.llm.components import connected_components
+from rulescope.llm.components import connected_components, with_leaves
 from rulescope.llm.groups import evenly_grouped, group_count, hashed_below, with_group_totals
 from rulescope.llm.shingles import Sets, hashed_shingles
 from rulescope.llm.signatures import Keys, Signatures
@@ -115,7 +115,7 @@ class _Join:
     def run(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The screened documents, and a link from each duplicate to the least id of its class."""
         screened, size = self._screen(docs)
-        copies, originals = self._link_copies(screened.where(F.col("text").isNotNull()))
+        leaves, copies, originals = self._link_copies(screened.where(F.col("text").isNotNull()))
         suspects = self._allocate(originals, size)
         members, all_cells = checkpointed(
             _merge_cells(self._cell_members(suspects)), size=F.zeroifnull(F.sum("size"))
@@ -129,7 +129,7 @@ class _Join:
         links = self._verify(self._overlapping_parts(members), size, suspects)
         links = connected_components(checkpointed(links.union(copies).distinct())[0])
         if not large_cells["count"]:
-            return screened, links
+            return screened, with_leaves(links, leaves)
 
         meetings, totals = checkpointed(
             self._remaining_meetings(_with_components(members.dropna(subset="cell_size"), links)),
@@ -138,7 +138,7 @@ class _Join:
         if totals["count"]:
             more_links = self._verify(meetings, totals["size"], suspects)
             links = connected_components(checkpointed(links.union(more_links).distinct())[0])
-        return screened, links
+        return screened, with_leaves(links, leaves)
 
     def count_links(self, suspects: DataFrame) -> DataFrame:
         """The ``n_links`` per ``digest``. Each class is cut into parts, and any two meet once."""
@@ -222,13 +222,19 @@ class _Join:
             sets = hashed_shingles(chunk["text"][rows].combine_chunks(), self.width)
             yield chunk[rows], sets, Signatures.of(sets, self.threshold)
 
-    def _link_copies(self, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Links from each exact copy to the first document with its text, and those first ones."""
+    def _link_copies(self, suspects: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Two kinds of link from exact copies to the first document with their text, and those.
+
+        Most copies are leaves, with no other link. One whose id has more rows may join classes.
+        """
         named = suspects.select("doc_id", "digest")
         firsts = with_group_totals(named, ["digest"], "doc_id", root=(F.min, "doc_id"))
-        copies, _ = checkpointed(firsts.where("doc_id > root"))
+        is_leaf = F.count("*").over(Window.partitionBy("doc_id")) == 1
+        copies, _ = checkpointed(firsts.withColumn("is_leaf", is_leaf).where("doc_id > root"))
         originals = join_large(suspects, copies, ["doc_id", "digest"], "left_anti")
-        return copies.select(F.col("doc_id").alias("node"), "root"), originals
+        link = F.col("doc_id").alias("node"), "root"
+        leaves, others = copies.where("is_leaf"), copies.where("NOT is_leaf")
+        return leaves.select(*link), others.select(*link), originals
 
     def _cell_members(self, suspects: DataFrame) -> DataFrame:
         """Join probes to the index: each ``cell`` with its members' ``doc_id`` and ``size``."""

@@ -126,6 +126,20 @@ def test_one_row_of_each_class_stays_whole_even_when_tasks_fail(spark):
     assert rows_of(kept, "doc_id", "node") == [(n, "node") for n in (-2, 3, 4, 5, 9, None)]
 
 
+def test_copies_follow_their_original_and_only_shared_ids_are_iterated(spark, monkeypatch):
+    iterated = []
+
+    def measured_components(links):
+        iterated.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(jaccard, "connected_components", measured_components)
+    text, other = prose(90, seed=6), prose(90, seed=7)
+    rows = [(0, text + " more"), (1, other), (99, other), *((n, text) for n in range(2, 100))]
+    assert rows_of(near_duplicate_classes(numbered(spark, rows)), "component_id") == [(0,)] * 101
+    assert iterated == [3]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(corpus(spark, [])).isEmpty()
 
