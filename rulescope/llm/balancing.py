@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.llm.arrays import offsets_of
-from rulescope.llm.checkpoints import checkpointed
-from rulescope.llm.mixing import Marginal, Mixture
+from rulescope.llm.tempering import TemperedMixture
 from rulescope.llm.texts import Words, map_texts
 
 TOPICS = 8
@@ -37,14 +36,12 @@ def balanced_draw(
     budget: float = BUDGET,
     seed: int = 0,
 ) -> DataFrame:
-    """Every row of ``with_keyword_topics``, drawn by ``Mixture.draw`` to tempered targets.
+    """Every row of ``with_keyword_topics``, drawn by ``TemperedMixture.draw``.
 
-    Null sources, languages and topics count with the rare ones. An empty table stays empty.
+    Each source, language and topic has its own target, null included. An empty table stays empty.
     """
     profiled = with_keyword_topics(docs)
-    cells, _ = checkpointed(profiled.groupBy(*exponents).agg(F.sum("n_tokens").alias("n_tokens")))
-    marginals = [Marginal.tempered(cells, *dimension) for dimension in exponents.items()]
-    return Mixture.fit(cells, marginals, budget).draw(profiled, seed)
+    return TemperedMixture.fit(profiled, exponents, budget).draw(profiled, seed)
 
 
 def _profile(texts: pa.Array) -> pa.Array:

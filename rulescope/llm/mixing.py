@@ -20,10 +20,10 @@ from rulescope.llm.groups import hashed_fraction
 
 MAX_CELLS = 4_000_000
 
-_TOLERANCE = 1e-9
-_MOST_SWEEPS = 2_000
+TOLERANCE = 1e-9
+MOST_SWEEPS = 2_000
 # Keeps the factor of a cell finite while a target asks for more tokens than there are.
-_HIGHEST_FACTOR = 1e12
+HIGHEST_FACTOR = 1e12
 
 
 @dataclass(frozen=True)
@@ -41,23 +41,6 @@ class Marginal:
         if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.rest)):
             raise ValueError(f"The weights of {self.column} must be finite and not negative")
 
-    @classmethod
-    def tempered(
-        cls, docs: DataFrame, column: str, exponent: float, own_share: float = 0.002
-    ) -> "Marginal":
-        """Targets that follow each value's ``n_tokens`` to a power: 1 keeps the mix, 0 levels it.
-
-        Only a value with ``own_share`` of the tokens or more gets its own target, which bounds
-        them.
-        """
-        total = docs.agg(F.zeroifnull(F.sum(_tokens()))).first()[0]
-        per_value = docs.groupBy(F.col(column).cast("string")).agg(F.sum(_tokens()).alias("total"))
-        large = per_value.dropna().where(F.col("total") >= max(own_share * total, 1))
-        tokens = dict(sorted(large.collect()))
-        weights = {value: float(count) ** exponent for value, count in tokens.items()}
-        rest = total - sum(tokens.values())
-        return cls(column, weights, float(rest) ** exponent if rest else 0.0)
-
     def position(self) -> Column:
         """The number of a row's value among the targets, from 1, or 0 for the rest."""
         values = F.lit(list(self.weights)).cast("array<string>")
@@ -86,7 +69,7 @@ class Mixture:
         shape = [len(marginal.weights) + 1 for marginal in marginals]
         if not marginals or math.prod(shape) > MAX_CELLS or not 0 < budget <= 1:
             raise ValueError(f"Give 1 to {MAX_CELLS} cells, and a budget above 0 and up to 1")
-        counts = docs.groupBy(_cell(marginals).alias("cell")).agg(F.sum(_tokens()))
+        counts = docs.groupBy(_cell(marginals).alias("cell")).agg(F.sum(row_tokens()))
         cells, tokens = (column.to_numpy() for column in counts.toArrow().sort_by("cell").columns)
         weights = [np.array([marginal.rest, *marginal.weights.values()]) for marginal in marginals]
         probabilities, deviation = rake(tokens, np.unravel_index(cells, shape), weights, budget)
@@ -100,10 +83,15 @@ class Mixture:
         """
         rows = docs.select(_cell(self.marginals).alias("cell"), F.struct("*").alias("row"))
         cells = F.broadcast(docs.sparkSession.createDataFrame(self.cells))
-        probability = F.coalesce("probability", F.lit(0.0))
-        sampled = hashed_fraction(F.lit(f"mixture {seed}"), "row.doc_id") < probability
-        row = F.col("row").withField("probability", probability).withField("sampled", sampled)
-        return rows.join(cells, "cell", "left").select(row.alias("row")).select("row.*")
+        return draw_rows(rows.join(cells, "cell", "left"), seed)
+
+
+def draw_rows(rows: DataFrame, seed: int) -> DataFrame:
+    """Unpack each ``row`` with its ``probability``, 0 if null, and whether it is ``sampled``."""
+    probability = F.coalesce("probability", F.lit(0.0))
+    sampled = hashed_fraction(F.lit(f"mixture {seed}"), "row.doc_id") < probability
+    row = F.col("row").withField("probability", probability).withField("sampled", sampled)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def rake(
@@ -127,19 +115,21 @@ def rake(
     def drawn(position: np.ndarray, values: int) -> np.ndarray:
         return np.bincount(position, tokens * np.minimum(factors, 1), values)
 
-    for _ in range(_MOST_SWEEPS):
+    for _ in range(MOST_SWEEPS):
         before = np.minimum(factors, 1)
         for position, target in zip(positions, targets):
             current = drawn(position, len(target))
             correction = np.divide(target, current, out=np.ones(len(target)), where=current > 0)
-            factors = np.minimum(factors * correction[position], _HIGHEST_FACTOR)
-        if np.abs(np.minimum(factors, 1) - before).max(initial=0) < _TOLERANCE:
+            factors = np.minimum(factors * correction[position], HIGHEST_FACTOR)
+        # A cell without tokens has no bearing on any target, and its factor may never settle.
+        if np.abs(np.minimum(factors, 1) - before)[tokens > 0].max(initial=0) < TOLERANCE:
             break
     misses = [np.abs(drawn(at, len(aim)) - aim).max() for at, aim in zip(positions, targets)]
     return np.minimum(factors, 1), float(max(misses) / (wanted or 1))
 
 
-def _tokens() -> Column:
+def row_tokens() -> Column:
+    """A row's ``n_tokens``, with null and negative counts read as 0."""
     return F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rulescope.llm import queries
 from rulescope.llm.balancing import BUDGET, EXPONENTS, balanced_draw, with_keyword_topics
 from rulescope.llm.mixing import Marginal, Mixture, rake
+from rulescope.llm.tempering import TemperedMixture
 from rulescope.storage.scratch import local_frame
 from tests.llm.support import corpus, values_of, with_clashes
 from tests.support import plan_of, rows_of
@@ -72,9 +73,55 @@ def test_the_sample_has_the_target_shares_and_no_document_is_shuffled(spark):
     assert values_of(mixture.draw(docs, seed=1).where("sampled"), "doc_id") != chosen
 
 
-def test_rare_values_share_one_target_so_that_cells_stay_bounded(spark):
+def test_a_hot_source_is_damped_beside_a_thousand_small_ones(spark):
+    docs = spark.range(3_000).selectExpr(
+        "id AS doc_id",
+        "if(id < 1000, 'hot', string(id % 1000)) AS source",
+        "'en' AS lang",
+        "'ozone' AS text",
+    )
+    found = dict(balanced_draw(docs).select("source", "probability").collect())
+    scale = BUDGET * 3_000 / (1_000**0.5 + 1_000 * 2**0.5)
+    assert found.pop("hot") == pytest.approx(scale / 1_000**0.5)
+    assert list(found.values()) == pytest.approx([scale / 2**0.5] * 1_000)
+
+
+def test_every_rare_source_and_language_meets_its_own_target(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id",
+        "if(id < 6000, -1, nullif(int(sqrt(id * 40)), 700)) AS source",
+        "if(id % 2 = 0, -1, nullif(int(sqrt(pmod(hash(id), 90000))), 200)) AS lang",
+        "'ozone' AS text",
+    )
+    drawn = balanced_draw(docs, budget=0.05).toPandas()
+    drawn["expected"] = drawn["n_tokens"] * drawn["probability"]
+    for column, exponent in EXPONENTS.items():
+        totals = drawn.groupby(column, dropna=False)[["n_tokens", "expected"]].sum()
+        weights = totals["n_tokens"].to_numpy() ** exponent
+        assert totals["expected"].to_numpy() == pytest.approx(1_000 * weights / weights.sum())
+
+
+def test_cells_too_many_to_broadcast_give_the_same_draw(spark, request):
+    docs = spark.range(900, numPartitions=2).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id < 3 THEN id - 9 WHEN id < 300 THEN -1 ELSE nullif(id % 25, 7) END AS source",
+        "if(id % 2 = 0, 'en', NULL) AS lang",
+        "least(id, 2) AS n_tokens",
+    )
+    exponents = {"source": 0.5, "lang": 0.7}
+    in_memory = TemperedMixture.fit(docs, exponents, 0.3)
+    expected = rows_of(in_memory.draw(docs), "doc_id", "sampled", "probability")
+    request.getfixturevalue("no_broadcasts")
+    in_tasks = TemperedMixture.fit(docs, exponents, 0.3)
+    found = rows_of(in_tasks.draw(docs), "doc_id", "sampled", "probability")
+    assert found == [(doc_id, drawn, pytest.approx(chance)) for doc_id, drawn, chance in expected]
+    assert len(found) == 900 and max(chance for *_, chance in found) == 1
+    assert in_tasks.deviation == pytest.approx(in_memory.deviation)
+    assert TemperedMixture.fit(docs.where("doc_id < 0"), exponents, 0.3).cells.isEmpty()
+
+
+def test_stated_targets_with_too_many_cells_are_refused(spark):
     docs = spark.range(9_000).selectExpr("if(id < 3000, -1, id) AS source", "1 AS n_tokens")
-    assert Marginal.tempered(docs, "source", 1) == Marginal("source", {"-1": 3_000}, rest=6_000)
     with pytest.raises(ValueError, match="cells"):
         Mixture.fit(docs, [Marginal("source", dict.fromkeys(map(str, range(3_000)), 1))] * 2, 0.5)
 
