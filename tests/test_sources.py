@@ -7,10 +7,13 @@ import os
 import urllib.error
 import urllib.request
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from rulescope.operators.bronze import parse_documents
+from rulescope.sources import folders
 from rulescope.sources.api import Listing, fetch_listing, listed_documents
 from rulescope.sources.document_store import FolderStore, write_listing
 from rulescope.sources.downloads import sync_files
@@ -249,3 +252,24 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     with pytest.raises(TypeError):
         folder.write("a.pdf", 5)
     assert [path.read_bytes() for path in (tmp_path / "store").iterdir()] == [b"old"]
+
+
+def test_all_tasks_share_describing_the_files_of_a_mounted_folder(spark, tmp_path, monkeypatch):
+    contents = {f"{start}{n}.pdf": b"x" * n for start in ("", ".", "_", "a:") for n in range(15)}
+    store, log = tmp_path / "store", CallLog(tmp_path / "calls")
+    fill(store, contents)
+    (store / "subfolder").mkdir()
+    (store / "dangling").symlink_to(tmp_path / "nothing")
+
+    class WatchedFolder(TaskFolder):
+        def describe(self, name):
+            log.add(str(TaskContext.get().partitionId()))
+            return super().describe(name)
+
+    functions = {name: value for name, value in vars(files).items() if callable(value)}
+    watched = SimpleNamespace(**functions | {"TaskFolder": WatchedFolder})
+    monkeypatch.setattr(folders, "files", watched)
+    expected = [(name, len(contents[name]), (store / name).stat().st_mtime_ns) for name in contents]
+    assert rows_of(folders.list_folder(spark, str(store))) == sorted(expected, key=repr)
+    assert len(log.values()) == len(contents) + 2
+    assert set(log.values()) == {"0", "1", "2"}
