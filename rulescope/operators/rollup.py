@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulescope.operators.joins import join_lookup, stack
+from rulescope.operators.joins import join_lookup, stack, task_count
 from rulescope.storage.scratch import materialize_with
 from rulescope.storage.tables import GOLD
 
@@ -61,21 +61,37 @@ def listed_entries(gold: DataFrame) -> DataFrame:
 def as_text(gold: DataFrame) -> DataFrame:
     """Gold for flat exports: one row per group, its entries as sorted, tab-separated lines.
 
-    Only the parts of oversized groups are shuffled, to be joined into the one value asked for.
+    Only the lines of oversized groups are shuffled. They are sorted across tasks, so that the task
+    that makes the one value asked for only joins ordered pieces.
     """
-
-    def line(entry: Column) -> Column:
-        return F.concat_ws("\t", *[F.coalesce(entry[name], F.lit("")) for name in ENTRY_FIELDS])
-
-    lines = gold.withColumn("lines", F.transform("regulations", line))
+    text = F.array_join(F.sort_array(_lines()), "\n").alias("regulations")
+    whole = gold.where(F.col("part") == 0).select(*GOLD_KEY, "regulation_count", text)
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))
     rejoined = (
-        lines.where(F.col("part") > 0)
+        sorted_pieces(gold.where(F.col("part") > 0))
         .groupBy(*GOLD_KEY)
         .agg(
             F.sum("regulation_count").alias("regulation_count"),
-            F.flatten(F.collect_list("lines")).alias("lines"),
+            F.array_join(in_order["text"], "\n").alias("regulations"),
         )
     )
-    text = F.array_join(F.sort_array("lines"), "\n").alias("regulations")
-    groups = stack(lines.where(F.col("part") == 0), rejoined)
-    return groups.select(*GOLD_KEY, "regulation_count", text)
+    return stack(whole, rejoined)
+
+
+def sorted_pieces(gold: DataFrame) -> DataFrame:
+    """Each group's sorted lines as stretches of ``text``, which follow each other by ``piece``."""
+    lines = gold.select(*GOLD_KEY, "part", F.explode(_lines()).alias("line"))
+    # The part breaks ties, so that the copies of one line can also go to several tasks.
+    ranged = lines.repartitionByRange(task_count(gold.sparkSession), *GOLD_KEY, "line", "part")
+    numbered = ranged.withColumn("piece", F.spark_partition_id())
+    return numbered.groupBy(*GOLD_KEY, "piece").agg(
+        F.count("*").alias("regulation_count"),
+        F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("text"),
+    )
+
+
+def _lines() -> Column:
+    def line(entry: Column) -> Column:
+        return F.concat_ws("\t", *[F.coalesce(entry[name], F.lit("")) for name in ENTRY_FIELDS])
+
+    return F.transform("regulations", line)

@@ -12,7 +12,7 @@ from rulescope.operators.documents import current_documents, current_versions
 from rulescope.operators.filings import Market, link_filings
 from rulescope.operators.impact import with_market_impact
 from rulescope.storage import tables
-from tests.support import assert_same, document, frame, page, rows_of
+from tests.support import assert_same, document, frame, page, plan_of, rows_of
 
 FINANCE = "Financial Services"
 
@@ -116,3 +116,16 @@ def test_an_oversized_gold_group_is_listed_in_parts_without_loss(spark):
     assert len(sizes) == 21
     assert all(count == listed <= 40 for count, listed in sizes)
     assert_same(rollup.as_text(parts), rollup.as_text(rollup.roll_up(silver)))
+
+
+def test_the_text_of_an_oversized_gold_group_is_sorted_across_tasks(spark):
+    numbers = ["5"] * 300 + [str(n) for n in range(100)] + ["5\n0", "5\x01", "\xe9", None]
+    silver = frame(spark, tables.SILVER, [{"document_number": number} for number in numbers])
+    parts = rollup.roll_up(silver, entries_per_row=20)
+
+    text = rollup.as_text(parts)
+    expected = "\n".join(sorted(f"{number or ''}\t\t\t" for number in numbers))
+    assert rows_of(text, "regulation_count", "regulations") == [(len(numbers), expected)]
+    assert "rangepartitioning" in plan_of(text)
+    sizes = [size for (size,) in rows_of(rollup.sorted_pieces(parts), "regulation_count")]
+    assert sum(sizes) == len(numbers) and max(sizes) < len(numbers) / 2
