@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from rulescope.queries import search as queries
 from rulescope.queries.definitions import definition
-from rulescope.search import blocks, hybrid, index, keyword
+from rulescope.search import blocks, cells, hybrid, index, keyword
 from rulescope.search.cells import CellIndex
 from rulescope.search.filters import without_filters
+from rulescope.search.hits import rank_hits
+from rulescope.search.shortlists import rank_shortlists
 from rulescope.search.similar import similar_documents
 from rulescope.search.vector import search_by_meaning
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
-from tests.support import assert_defined, frame, rows_of, run_sql
+from rulescope.storage.scratch import local_frame
+from tests.support import CallLog, assert_defined, assert_same, frame, rows_of, run_sql
 
 
 def recall(hits, queries: dict, candidates: dict, skip_self: bool = False) -> float:
@@ -151,3 +154,70 @@ def test_neighbours_among_few_or_equal_vectors(spark, distinct, copies):
     rows = [*corpus.items(), ("zero", [0.0] * 32), ("none", None)]
     neighbours = similar_documents(frame(spark, tables.ABSTRACT_VECTORS, rows))
     assert recall(neighbours, corpus, corpus, skip_self=True) >= 0.9
+
+
+def logging_matcher(matcher, log: CallLog, count):
+    """The matcher, noting ``count`` of the requests and the contenders of every call."""
+
+    def for_block(documents):
+        match = matcher(documents)
+
+        def logged(requests, block_filter, limit):
+            found = match(requests, block_filter, limit)
+            log.add(count(requests, found[0]))
+            return found
+
+        return logged
+
+    return for_block
+
+
+def test_requests_that_differ_in_rare_words_share_one_scan(spark, warehouse, tmp_path, monkeypatch):
+    corpus = [
+        {
+            "document_number": f"d{n:03}",
+            "abstract": f"town{n % 200} town{n % 199} " + "ozone " * (n % 3) + "rule " * (n % 7),
+        }
+        for n in range(600)
+    ]
+    stored = index.SearchIndex.write(warehouse, frame(spark, tables.DOCUMENTS, corpus))
+    asked = [(n, f"ozone town{n} town{n + 1}") for n in range(200)]
+    requests = local_frame(spark, "request_id long, query_text string", asked)
+    expected = keyword.search_by_words(stored, requests).toArrow()
+
+    scanned = CallLog(tmp_path / "scanned")
+    matcher = logging_matcher(keyword._term_matcher, scanned, lambda requests, _: len(requests))
+    monkeypatch.setattr(keyword, "_term_matcher", matcher)
+    monkeypatch.setattr(keyword, "JOINED_TERM_LIMIT", 0)
+    assert_same(keyword.search_by_words(stored, requests), expected)
+    assert set(scanned.values()) == {1}
+
+
+def test_further_cells_give_only_rivals_of_the_nearest(spark, warehouse, tmp_path, monkeypatch):
+    centres = np.tile(random_vectors(10, seed=2), (80, 1))
+    vectors = (centres + 0.3 * np.array(random_vectors(800))).tolist()
+    corpus = [(f"d{n}", vector) for n, vector in enumerate(vectors + vectors[:30])]
+    stored = CellIndex.write(warehouse, frame(spark, tables.ABSTRACT_VECTORS, corpus))
+    asked = [{"request_id": n, "embedding": vectors[n]} for n in range(40)]
+    requests = without_filters(frame(spark, tables.SEARCH_REQUESTS, asked))
+
+    found = CallLog(tmp_path / "found")
+    matcher = logging_matcher(cells.cosine_matcher, found, lambda _, contenders: len(contenders))
+    monkeypatch.setattr(cells, "cosine_matcher", matcher)
+    monkeypatch.setattr(cells, "ONE_PASS_HIT_LIMIT", 0)
+    hits = stored.search(requests, probes=len(stored.centres))
+    assert_same(hits, search_by_meaning(stored.members, requests))
+    assert sum(found.values()) < 2 * 10 * len(asked)
+
+
+def test_shortlists_merge_across_batches_with_ties_going_by_number(spark):
+    request, part = F.nullif(F.col("id") % 2, F.lit(0)), F.col("id").cast("string")
+    scores = spark.range(30_000).select(
+        request.alias("request_id"),
+        F.concat(F.when(F.col("id") % 3 == 0, "é").otherwise("z"), part).alias("document_number"),
+        (F.col("id") % 1_001 / 1_000 - 0.5 + F.col("id") % 7 * 1e-8).alias("score"),
+    )
+    shortlists = scores.selectExpr(
+        "request_id", "array(document_number) AS documents", "array(score) AS scores"
+    )
+    assert_same(rank_shortlists(shortlists, 20), rank_hits(scores, 20))
