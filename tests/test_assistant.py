@@ -11,11 +11,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rulescope.assistant import wording
 from rulescope.assistant.discovery import find_regulations
 from rulescope.assistant.file_model import answer_with_model
 from rulescope.assistant.passages import answer_from_text
 from rulescope.assistant.replies import EXPLANATIONS, Assistant
 from rulescope.assistant.scope import SLOTS, known_phrases, with_scope
+from rulescope.assistant.selections import Subjects
 from rulescope.assistant.vocabulary import default_terms
 from rulescope.assistant.wording import HELP
 from rulescope.enrichment.dry_run import quoting_model
@@ -27,6 +29,7 @@ from rulescope.search.cells import CellIndex
 from rulescope.sources.document_store import TableStore
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
+from rulescope.storage.scratch import local_frame
 from rulescope.storage.warehouse import Warehouse
 from tests.awkward import TOPIC_TERMS
 from tests.support import (
@@ -241,3 +244,31 @@ def test_every_awkward_question_gets_exactly_one_reply(spark, awkward):
 
     by_model = queries.ask_documents_with_model(spark, awkward).select("question_id", "doc_number")
     assert_same(by_model, queries.ask_documents(spark, awkward).select(*by_model.columns))
+
+
+def test_a_repeated_question_is_counted_and_listed_once(spark, assistant, monkeypatch):
+    listed = {}
+
+    def record(name):
+        to_lists = getattr(wording, name)
+        monkeypatch.setattr(wording, name, lambda rows: to_lists(listed.setdefault(name, rows)))
+
+    record("ticker_lists")
+    record("count_lists")
+    asked = [(None, "Which companies deal with lenders?"), (None, "How many rules about ozone?")]
+    answers = assistant.answer(questions_of(spark, *asked * 40))
+    assert sorted(Counter(rows_of(answers, "status", "reply")).values()) == [40, 40]
+    sizes = {name: rows.count() for name, rows in listed.items()}
+    assert sizes == {"ticker_lists": 2, "count_lists": 1}
+
+
+def test_an_abstract_is_stored_once_however_many_subjects_it_holds(spark):
+    held = ["a", "b", "a b", "b c", "a b c"]
+    asked = [(subject.split(),) for subject in [*held, "a d", "a z", "a b d", "a b c d"]]
+    texts = [("A b, c",), ("A b, c",), ("d",), ("d e",), ("",), (None,)]
+    abstracts = local_frame(spark, "abstract string", texts)
+    subjects = Subjects.find(local_frame(spark, "subject array<string>", asked), abstracts)
+    assert subjects.holders.count() == 1
+    assert sorted(key for (key,) in subjects.spread(abstracts).collect()) == sorted(
+        held * 2 + [""] * len(texts)
+    )
