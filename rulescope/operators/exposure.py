@@ -5,12 +5,12 @@ Only ``link_companies`` spells the product out. Counts and lists are computed on
 then attached to the documents, so their cost is the sum of the factors rather than their product.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescope.functions.expressions import zero_if_null
 from rulescope.operators.documents import in_number_ranges
-from rulescope.operators.joins import fan_out, join_lookup
+from rulescope.operators.joins import fan_out, join_lookup, sort_before_join
 from rulescope.operators.ranking import top_per_group
 from rulescope.storage.tables import EXPOSURE
 
@@ -44,14 +44,17 @@ def documents_per_category(documents: DataFrame) -> DataFrame:
     return documents.groupBy(CATEGORY).agg(F.count("*").alias("documents"))
 
 
-def link_companies(documents: DataFrame, members: DataFrame) -> DataFrame:
+def link_companies(
+    documents: DataFrame, members: DataFrame, stored_by: Column | str = CATEGORY
+) -> DataFrame:
     """The exposure table: one row per document and listed member of its category.
 
     Each task takes an equal range of document numbers, since the categories are too few to
     partition by. The linked rows are never shuffled, and a lookup by number can skip most files.
+    They come in the order of ``stored_by``, which gives a document's folder in the stored table.
     """
     ranges = in_number_ranges(headings(documents))
-    ordered = ranges.sortWithinPartitions(CATEGORY, "document_number")
+    ordered = sort_before_join(ranges, stored_by, "document_number")
     return join_lookup(ordered, members, [CATEGORY]).select(*EXPOSURE.columns)
 
 

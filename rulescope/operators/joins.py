@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescope.storage.scratch import materialize, materialize_sized, materialize_with
@@ -57,6 +57,15 @@ def deal(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*(columns or rows.columns)))
 
 
+def sort_before_join(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort each task's rows, so that a broadcast join hands that order on to all rows it makes.
+
+    A partitioned write then finds its folders in order, and doesn't sort the multiplied rows.
+    """
+    # Spark drops a sort below a join, unless a filter that it must leave in place lies between.
+    return rows.sortWithinPartitions(*order).where(F.spark_partition_id() >= 0)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -75,9 +75,13 @@ class Revision:
         matters = F.arrays_overlap("changed", F.lit(["document_number", *columns]))
         return replace(self, documents=self.documents.where(matters))
 
+    def slicing(self, table: Table) -> str:
+        """The expression that gives a document's slice of the table."""
+        return number_ranges(_ROWS_PER_DOCUMENT[table.name], self.first_documents)
+
     def layout(self, table: Table) -> tuple[Table, Sequence[int] | None]:
         """The table as the stream slices it, and the slices that hold these documents."""
-        kept = sliced(table, number_ranges(_ROWS_PER_DOCUMENT[table.name], self.first_documents))
+        kept = sliced(table, self.slicing(table))
         return kept, None if self.is_whole else touched_slices(kept, self.documents, self.batch)
 
     def replace_rows(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
@@ -128,7 +132,8 @@ def exposure_follower(members: DataFrame) -> Follower:
 
     def follow(revision: Revision) -> None:
         relinked = revision.of_columns("title", CATEGORY, "publication_date")
-        links = link_companies(relinked.documents, members)
+        stored_by = F.expr(revision.slicing(tables.EXPOSURE))
+        links = link_companies(relinked.documents, members, stored_by)
         relinked.replace_rows(tables.EXPOSURE, links, clustered=True)
 
     return follow

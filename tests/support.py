@@ -97,6 +97,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def write_plan_of(spark, path: str) -> str:
+    """The steps that the last write to a folder went through, with the final one on top."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    plan = next(plan for plan in plans if f"Arguments: file:{path}," in plan)
+    return plan.partition("== Initial Plan ==")[0]
+
+
 class CallLog:
     """Records values from any process, in a file, so that a test can count calls made in tasks."""
 

@@ -29,6 +29,7 @@ from tests.support import (
     page,
     rows_of,
     write_inputs,
+    write_plan_of,
 )
 
 LATER = datetime(2025, 1, 1)
@@ -263,3 +264,13 @@ def test_a_continuous_stream_takes_later_arrivals(warehouse, inputs):
     finally:
         query.stop()
     assert warehouse.read(tables.LANDING).count() == 2
+
+
+def test_exposure_rows_reach_their_slices_without_being_sorted(spark, warehouse, inputs, built):
+    deliver(inputs, tables.LANDING, page(*[document(f"2024-{n}0001") for n in range(1, 10)]))
+    follower = documents.exposure_follower(built.read(tables.LISTED_MEMBERS))
+    documents.keep_documents(warehouse, silver_feed(inputs), [follower]).awaitTermination()
+    plan = write_plan_of(spark, warehouse.path(tables.EXPOSURE))
+    above_join, below_join = plan.split("BroadcastHashJoin")
+    assert "Sort" not in above_join
+    assert "Sort" in below_join
