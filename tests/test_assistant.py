@@ -11,7 +11,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rulescope.assistant import wording
+from rulescope.assistant import market, wording
 from rulescope.assistant.discovery import find_regulations
 from rulescope.assistant.file_model import answer_with_model
 from rulescope.assistant.passages import answer_from_text
@@ -24,14 +24,14 @@ from rulescope.enrichment.dry_run import quoting_model
 from rulescope.plans.build import build_all
 from rulescope.queries import assistant as queries
 from rulescope.queries.definitions import definition
-from rulescope.queries.questions import answer_search_questions
+from rulescope.queries.questions import answer_market_questions, answer_search_questions
 from rulescope.search.cells import CellIndex
 from rulescope.sources.document_store import TableStore
 from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from rulescope.storage.scratch import local_frame
 from rulescope.storage.warehouse import Warehouse
-from tests.awkward import TOPIC_TERMS
+from tests.awkward import TOPIC_TERMS, awkward_tables
 from tests.support import (
     CallLog,
     assert_defined,
@@ -272,3 +272,27 @@ def test_an_abstract_is_stored_once_however_many_subjects_it_holds(spark):
     assert sorted(key for (key,) in subjects.spread(abstracts).collect()) == sorted(
         held * 2 + [""] * len(texts)
     )
+
+
+def test_documents_of_one_category_and_day_share_their_market_counts(spark, tmp_path, monkeypatch):
+    days = {f"2024-{20_000 + n}": f"2024-05-{30 + n % 2}" for n in range(40)}
+    asked = [(number, text) for number in days for text in ("What tickers?", "Any filings?")]
+    own = {
+        tables.LANDING: [page(*[document(n, publication_date=day) for n, day in days.items()])],
+        tables.USER_QUESTIONS: [(n, datetime(2025, 3, 1), *pair) for n, pair in enumerate(asked)],
+        tables.ANALYST_QUESTIONS: [],
+    }
+    folder = write_inputs(tmp_path, awkward_tables() | own)
+    worked = {}
+
+    def record(name):
+        count = getattr(market, name)
+        monkeypatch.setattr(market, name, lambda r, *more: count(worked.setdefault(name, r), *more))
+
+    record("_count_companies")
+    record("_count_filings")
+    answers = answer_market_questions(spark, folder)
+    assert_defined(answers, "answer_market_questions", folder)
+    assert answers.select("question_id").distinct().count() == len(asked)
+    sizes = {name: requests.count() for name, requests in worked.items()}
+    assert sizes == {"_count_companies": 1, "_count_filings": 2}
