@@ -109,7 +109,7 @@ def join_window(
     ).withColumn("_month", F.explode(F.array(*months)))
     by_month = filings.withColumn("_month", F.trunc("filed_date", "month"))
     return (
-        fan_out(by_window, by_month, [*keys, "_month"])
+        fan_out(by_window, by_month, [*keys, "_month"], ordered=True)
         .where(F.col("filed_date").between(F.col("_start"), F.col("_end")))
         .drop("_month", "_start", "_end")
     )

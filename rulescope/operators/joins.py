@@ -165,14 +165,17 @@ class HotKeys:
         return join_large(*sides, keys, how).drop("_salt")
 
 
-def fan_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], ordered: bool = False
+) -> DataFrame:
     """An inner ``join_lookup`` for a lookup that has many partners for each of the ``rows``.
 
     Sizing tasks by their input would leave each with far too much output, and the keys are too few
-    to partition by. So the rows are dealt evenly over all tasks, and sorted by the first key and
-    then by their own columns. The result inherits that order and is never shuffled or sorted.
+    to partition by. So the rows are dealt evenly over all tasks. If ``ordered``, they are sorted by
+    the keys. With a broadcast lookup the result inherits that order, and is not sorted again.
     """
-    return join_lookup(deal(rows).sortWithinPartitions(on[0], *rows.columns), lookup, on)
+    dealt = deal(rows)
+    return join_lookup(sort_before_join(dealt, *on) if ordered else dealt, lookup, on)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rulescope.operators.exposure import link_companies
 from rulescope.operators.filings import Market, link_filings, with_filing_counts
 from rulescope.operators.joins import join_lookup, salted_join, spread_scan
 from rulescope.operators.ranking import count_earlier, number_rows
+from rulescope.plans.build import build_company_tables
 from rulescope.reports.audits import repeated_filings
 from rulescope.reports.company_pages import filings_by_ticker
 from rulescope.reports.regulation_pages import newest_filings
@@ -24,7 +25,7 @@ from rulescope.sources.inputs import Inputs
 from rulescope.storage import tables
 from rulescope.storage.scratch import local_frame, materialize_sized, shared_folder
 from tests.awkward import TOPIC_TERMS
-from tests.support import assert_same, frame, plan_of, rows_of, write_inputs
+from tests.support import assert_same, frame, plan_of, rows_of, write_inputs, write_plan_of
 
 MERGING = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -146,6 +147,16 @@ def test_linked_rows_are_never_shuffled(built):
         assert "abstract" not in below_join
 
 
+def test_linked_rows_are_stored_without_being_sorted(spark, awkward, built, warehouse):
+    company_data = Inputs(spark, awkward).company_data()
+    build_company_tables(warehouse, built.read(tables.DOCUMENTS), company_data)
+    for table in (tables.EXPOSURE, tables.RELATED_FILINGS):
+        plan = write_plan_of(spark, warehouse.path(table))
+        above_join, below_join = plan.split("BroadcastHashJoin")
+        assert "Sort" not in above_join
+        assert "Sort" in below_join
+
+
 def test_reports_count_ten_billion_related_rows_without_making_them(spark):
     def copies(table, row):
         return frame(spark, table, [row]).select("*", F.expr("explode(sequence(1, 100000))"))
