@@ -100,16 +100,20 @@ def join_window(
     """Pair each publication with the filings that share its ``keys`` and fall in its window.
 
     A publication is repeated for each month that its window touches. That turns the date range into
-    an equality on the month, which few pairs pass in vain.
+    an equality on the month, which few pairs pass in vain. Its months stay in one task, so a stored
+    file holds few distinct publications, and Parquet can keep their texts in its dictionaries.
     """
     own_month = F.trunc("publication_date", "month")
     months = [F.add_months(own_month, n) for n in range(-window.months, window.months + 1)]
-    by_window = publications.withColumns(
-        {"_start": window.start("publication_date"), "_end": window.end("publication_date")}
-    ).withColumn("_month", F.explode(F.array(*months)))
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {"_start": window.start("publication_date"), "_end": window.end("publication_date")}
+        ).withColumn("_month", F.explode(F.array(*months)))
+
     by_month = filings.withColumn("_month", F.trunc("filed_date", "month"))
     return (
-        fan_out(by_window, by_month, [*keys, "_month"], ordered=True)
+        fan_out(publications, by_month, [*keys, "_month"], ordered=True, expand=by_window)
         .where(F.col("filed_date").between(F.col("_start"), F.col("_end")))
         .drop("_month", "_start", "_end")
     )

@@ -1,6 +1,6 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -166,15 +166,22 @@ class HotKeys:
 
 
 def fan_out(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], ordered: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    ordered: bool = False,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """An inner ``join_lookup`` for a lookup that has many partners for each of the ``rows``.
 
     Sizing tasks by their input would leave each with far too much output, and the keys are too few
     to partition by. So the rows are dealt evenly over all tasks. If ``ordered``, they are sorted by
     the keys. With a broadcast lookup the result inherits that order, and is not sorted again.
+
+    ``expand`` repeats each row for the several keys that it looks up. It comes after the dealing,
+    so a row is shuffled once and its copies stay in one task.
     """
-    dealt = deal(rows)
+    dealt = expand(deal(rows)) if expand else deal(rows)
     return join_lookup(sort_before_join(dealt, *on) if ordered else dealt, lookup, on)
 
 

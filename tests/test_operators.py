@@ -67,6 +67,23 @@ def test_filings_are_related_within_three_calendar_months(spark):
     assert rows_of(related, "cik", "filed_date") == [("42", days[1]), ("42", days[2])]
 
 
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_repeats_multiply_related_filings_and_null_keys_match_none(spark, request, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("no_broadcasts")
+    day = date(2024, 6, 1)
+    reports = [report(day), report(day), report(None), report(day, cik=None)]
+    market = Market(
+        frame(spark, tables.LISTED_MEMBERS, [member("c", "T"), member("d", "U", cik=None)]),
+        frame(spark, tables.REPORT_INDEX, reports),
+    )
+    rows = [regulation("twice"), regulation("twice"), regulation(None)]
+    rows += [regulation("undated", published=None), regulation("no category", category=None)]
+    related = link_filings(frame(spark, tables.DOCUMENTS, rows), market)
+    assert dict(related.groupBy("document_number").count().collect()) == {"twice": 4, None: 2}
+    assert link_filings(frame(spark, tables.DOCUMENTS, []), market).isEmpty()
+
+
 def test_a_company_in_two_groups_counts_once_but_its_filings_twice(spark):
     members = [member("c", "T00"), member("c", "T00", "Insurance")]
     members += [member(f"c{n}", f"T{n:02}", cik=None) for n in range(1, 12)]

@@ -147,6 +147,23 @@ def test_linked_rows_are_never_shuffled(built):
         assert "abstract" not in below_join
 
 
+def test_a_document_is_shuffled_once_for_all_months_of_its_window(spark, wide_shuffles):
+    category = {"regulatory_category": "Healthcare"}
+    filed = [{"cik": "1", "form_type": "8-K", "filed_date": date(2024, n, 15)} for n in range(2, 9)]
+    market = Market(
+        frame(spark, tables.LISTED_MEMBERS, [{**category, "cik": "0000000001"}]),
+        frame(spark, tables.REPORT_INDEX, filed),
+    )
+    published = {**category, "publication_date": date(2024, 5, 15)}
+    rows = [{**published, "document_number": str(n)} for n in range(120)]
+    links = link_filings(frame(spark, tables.DOCUMENTS, rows), market)
+    assert "Exchange" not in plan_of(links).partition("Generate")[0]
+
+    placed = links.groupBy("document_number", F.spark_partition_id().alias("task")).count()
+    assert rows_of(placed, "count") == [(7,)] * 120
+    assert len(set(rows_of(placed, "task"))) == 12
+
+
 def test_linked_rows_are_stored_without_being_sorted(spark, awkward, built, warehouse):
     company_data = Inputs(spark, awkward).company_data()
     build_company_tables(warehouse, built.read(tables.DOCUMENTS), company_data)
