@@ -254,6 +254,45 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
     assert [path.read_bytes() for path in (tmp_path / "store").iterdir()] == [b"old"]
 
 
+@pytest.mark.skipif(not hasattr(os, "O_TMPFILE"), reason="Only Linux has unnamed files")
+def test_a_new_file_is_complete_before_it_has_any_name(tmp_path, monkeypatch):
+    link, seen = os.link, []
+
+    def watched_link(source, target, **options):
+        seen.append((os.listdir(tmp_path), os.stat(source).st_size))
+        link(source, target, **options)
+
+    monkeypatch.setattr(os, "link", watched_link)
+    TaskFolder(f"file:{tmp_path}").write("a.pdf", b"whole")
+    assert seen == [([], 5)]
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
+@pytest.mark.parametrize("may_link", [True, False])
+def test_odd_and_repeated_files_are_written_with_or_without_links(tmp_path, monkeypatch, may_link):
+    refused = []
+
+    def refuse(source, target, **options):
+        refused.append(target)
+        raise OSError("A refusal made up for the test")
+
+    if not may_link:
+        monkeypatch.setattr(os, "link", refuse)
+    store = tmp_path / "store"
+    folder = TaskFolder(f"file:{fill(store, {'old.pdf': b''})}")
+    written = [("a.pdf", b"first"), ("a.pdf", b"last"), ("old.pdf", b"new"), (".\u00e9 .gz", b"")]
+    for name, content in written:
+        folder.write(name, content)
+    assert len(refused) <= 1
+    with pytest.raises(TypeError):
+        folder.write("null.pdf", None)
+    with pytest.raises(OSError):
+        folder.write("n" * 300, b"a name too long")
+
+    assert {path.name: path.read_bytes() for path in store.iterdir()} == dict(written)
+    assert len({path.stat().st_mode for path in store.iterdir()}) == 1
+
+
 def test_all_tasks_share_describing_the_files_of_a_mounted_folder(spark, tmp_path, monkeypatch):
     contents = {f"{start}{n}.pdf": b"x" * n for start in ("", ".", "_", "a:") for n in range(15)}
     store, log = tmp_path / "store", CallLog(tmp_path / "calls")
